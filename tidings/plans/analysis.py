@@ -20,7 +20,7 @@ from tidings.functions.dates import after_date_token, date_token, day_bucket, pa
 from tidings.functions.text import clean_text, clean_text_alnum, join_tokens, letter_words, raw_words
 from tidings.operators import preprocess as pp
 from tidings.operators import sentiment as sn
-from tidings.operators import terms, tfidf
+from tidings.operators import sketches, terms, tfidf
 from tidings.sources import dictionaries as dic
 from tidings.sources import text_files as tf
 from tidings.sources.tables import read_table, spread
@@ -331,3 +331,9 @@ def tfidf_by_bucket_job(spark: SparkSession, counts_path: str, output_dir: str,
     counts = tf.read_term_counts(spark, counts_path, doc_type="int").withColumn("file_name", F.lit(""))
     weights = tfidf_by_bucket(counts, n_docs).select("doc", "word", "tfidf")
     tf.write_results(weights, output_dir)
+
+
+def run_approx_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(file_name, word, est_n)``: each file's frequent preprocessed tokens, by sketch."""
+    pre, _ = _preprocessed(spark, base_dir)
+    return sketches.frequent_words(pre, "tokens", by=("file_name",))

@@ -1,0 +1,34 @@
+"""Python functions that run inside stateful streaming tasks.
+
+This module is pickled by value, so executors need not have the package
+installed to run them; keep it free of imports from the rest of the package.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+
+def first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit a status the first time it is seen: its earliest record in that micro-batch."""
+    if state.exists:
+        return
+    best = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        cand = pdf.loc[[pdf["received_at"].idxmin()]]
+        if best is None or cand["received_at"].iloc[0] < best["received_at"].iloc[0]:
+            best = cand
+    if best is not None:
+        state.update((True,))
+        yield best
+
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
