@@ -107,9 +107,11 @@ def read_capture(spark: SparkSession, csv_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- first arrival of each status
 
+# Nullable ids travel as strings: pandas would turn a nullable bigint column
+# into floats and lose digits.
 _FLAT_SCHEMA = (
-    "status_id bigint, created_at timestamp, received_at timestamp, user_present boolean, user_id bigint, "
-    "user_screen_name string, text string, lang string, rt_present boolean, rt_id bigint, rt_screen_name string"
+    "status_id bigint, created_at timestamp, received_at timestamp, user_present boolean, user_id string, "
+    "user_screen_name string, text string, lang string, rt_present boolean, rt_id string, rt_screen_name string"
 )
 
 
@@ -119,12 +121,12 @@ def _flatten_status(stream: DataFrame) -> DataFrame:
         "created_at",
         "received_at",
         F.col("user").isNotNull().alias("user_present"),
-        F.col("user.id").alias("user_id"),
+        F.col("user.id").cast("string").alias("user_id"),
         F.col("user.screen_name").alias("user_screen_name"),
         "text",
         "lang",
         F.col("retweeted_status").isNotNull().alias("rt_present"),
-        F.col("retweeted_status.id").alias("rt_id"),
+        F.col("retweeted_status.id").cast("string").alias("rt_id"),
         F.col("retweeted_status.screen_name").alias("rt_screen_name"),
     )
 
@@ -134,10 +136,10 @@ def _unflatten_status(flat: DataFrame) -> DataFrame:
         "status_id",
         "created_at",
         "received_at",
-        F.when(F.col("user_present"), F.struct(F.col("user_id").alias("id"), F.col("user_screen_name").alias("screen_name"))).alias("user"),
+        F.when(F.col("user_present"), F.struct(F.col("user_id").cast("bigint").alias("id"), F.col("user_screen_name").alias("screen_name"))).alias("user"),
         "text",
         "lang",
-        F.when(F.col("rt_present"), F.struct(F.col("rt_id").alias("id"), F.col("rt_screen_name").alias("screen_name"))).alias("retweeted_status"),
+        F.when(F.col("rt_present"), F.struct(F.col("rt_id").cast("bigint").alias("id"), F.col("rt_screen_name").alias("screen_name"))).alias("retweeted_status"),
     )
 
 
@@ -167,7 +169,7 @@ def start_dedup(stream: DataFrame, table_dir: str, checkpoint_dir: str, availabl
 
 def daily_sentiment_updates(stream: DataFrame, tracked: DataFrame, vocab: pp.Vocabulary) -> DataFrame:
     """Running ``(topic, date, label, n)`` over tracked originals, each status counted once."""
-    kept = po.keep_tracked(po.drop_retweets(stream), tracked).dropDuplicates(["status_id"])
+    kept = first_arrivals(po.keep_tracked(stream.filter(F.col("retweeted_status").isNull()), tracked))
     per_topic = po.match_topics(kept, tracked)
     flat = per_topic.select("topic", "status_id", "created_at", flatten_newlines("text").alias("flat"))
     tokens = pp.preprocess(flat.filter(F.col("flat") != ""), vocab, "flat")
