@@ -11,8 +11,8 @@ a constant expression that each task evaluates locally:
   ``pmod(xxhash64(key), n_buckets)``, so each probe hashes once and
   compares against only a handful of keys.
 
-Callers check :meth:`Lookup.fits` (or get ``None`` from :func:`collect_lookup`)
-and use a broadcast join for dictionaries beyond the limit.
+Dictionaries beyond the size limit are not inlined (``collect_lookup`` gives
+``None``); callers then apply them with a join instead.
 """
 
 from __future__ import annotations
@@ -67,6 +67,36 @@ def membership(key: Column, values) -> Column:
     return key.isin(values)
 
 
+def dictionary_rows(
+    table: DataFrame, kind: str, key: str, text_value: str | None, int_value: str | None, limit: int
+) -> DataFrame:
+    """``(kind, k, s, i, h)`` rows of one dictionary, at most ``limit`` of them.
+
+    Several dictionaries in this shape can be unioned and collected in one
+    job; ``h`` is the Spark hash that places each key in its lookup bucket.
+    """
+    return (
+        table.filter(F.col(key).isNotNull())
+        .select(
+            F.lit(kind).alias("kind"),
+            F.col(key).cast("string").alias("k"),
+            (F.col(text_value).cast("string") if text_value else F.lit(None).cast("string")).alias("s"),
+            (F.col(int_value).cast("int") if int_value else F.lit(None).cast("int")).alias("i"),
+            F.xxhash64(F.col(key).cast("string")).alias("h"),
+        )
+        .limit(limit)
+    )
+
+
+def build_lookup(entries: list[tuple[str, object, int]], value_type: str) -> Lookup:
+    """A :class:`Lookup` from ``(key, value, spark_hash)`` triples with unique keys."""
+    n_buckets = max(1, len(entries) // KEYS_PER_BUCKET)
+    buckets: list[dict] = [{} for _ in range(n_buckets)]
+    for k, v, h in entries:
+        buckets[h % n_buckets][k] = v
+    return Lookup(value_type, n_buckets, buckets, frozenset(k for k, _, _ in entries))
+
+
 def collect_lookup(
     table: DataFrame,
     key: str,
@@ -74,21 +104,16 @@ def collect_lookup(
     value_type: str,
     max_entries: int = MAX_INLINE_ENTRIES,
 ) -> Lookup | None:
-    """Collect a dictionary with unique keys into a :class:`Lookup`.
+    """Collect one dictionary with unique keys into a :class:`Lookup`.
 
     Returns ``None`` when the dictionary holds more than ``max_entries`` keys,
-    so that the caller takes its join-based path.  The bucket of each key is
-    computed by Spark with the same hash the lookup expression uses.
+    so that the caller takes its join-based path.
     """
-    rows = table.select(F.col(key).alias("k"), F.col(value).alias("v"), F.xxhash64(F.col(key)).alias("h")) \
-        .filter(F.col("k").isNotNull()).limit(max_entries + 1).collect()
+    text_value, int_value = (value, None) if value_type == "string" else (None, value)
+    rows = dictionary_rows(table, "d", key, text_value, int_value, max_entries + 1).collect()
     if len(rows) > max_entries:
         return None
-    n_buckets = max(1, len(rows) // KEYS_PER_BUCKET)
-    buckets: list[dict] = [{} for _ in range(n_buckets)]
-    for r in rows:
-        buckets[r["h"] % n_buckets][r["k"]] = r["v"]
-    return Lookup(value_type, n_buckets, buckets, frozenset(r["k"] for r in rows))
+    return build_lookup([(r["k"], r["s"] if value_type == "string" else r["i"], r["h"]) for r in rows], value_type)
 
 
 def collect_word_set(table: DataFrame, word: str, max_entries: int = MAX_INLINE_ENTRIES) -> frozenset | None:

@@ -65,25 +65,43 @@ def collect_keywords(tracked: DataFrame, mode: str) -> list[Keyword] | None:
     return sorted((Keyword(**r.asDict()) for r in rows), key=lambda k: k.keyword_id)
 
 
+class Keywords:
+    """The tracked-keywords table, with each mode's rows collected once on first use."""
+
+    def __init__(self, table: DataFrame):
+        self.table = table
+        self._rows: dict[str, list[Keyword] | None] = {}
+
+    def rows(self, mode: str) -> list[Keyword] | None:
+        if mode not in self._rows:
+            self._rows[mode] = collect_keywords(self.table, mode)
+        return self._rows[mode]
+
+
+def as_keywords(tracked: DataFrame | Keywords) -> Keywords:
+    return tracked if isinstance(tracked, Keywords) else Keywords(tracked)
+
+
 def mentions(text: Column, keyword: str) -> Column:
     """Case-insensitive substring match; null text matches nothing."""
     return F.coalesce(F.lower(text).contains(keyword.lower()), F.lit(False))
 
 
-def _keyword_join(df: DataFrame, tracked: DataFrame, mode: str, text: str) -> DataFrame:
-    kw = tracked.filter(F.col("mode") == mode).select(
+def _keyword_join(df: DataFrame, tracked: Keywords, mode: str, text: str) -> DataFrame:
+    kw = tracked.table.filter(F.col("mode") == mode).select(
         "keyword_id", "topic", F.lower("keyword").alias("_kw"), "since", "until", "max_posts"
     )
     return df.join(F.broadcast(kw), F.lower(F.col(text)).contains(F.col("_kw"))).drop("_kw")
 
 
-def match_topics(df: DataFrame, tracked: DataFrame, text: str = "text") -> DataFrame:
+def match_topics(df: DataFrame, tracked: DataFrame | Keywords, text: str = "text") -> DataFrame:
     """One row per record and topic with a matching ``track`` keyword; adds ``topic``.
 
     A record naming both topics gives two rows; one matching several
     keywords of a topic gives one.
     """
-    keywords = collect_keywords(tracked, "track")
+    tracked = as_keywords(tracked)
+    keywords = tracked.rows("track")
     if keywords is None:
         return _keyword_join(df, tracked, "track", text).drop("keyword_id", "since", "until", "max_posts").distinct()
     topics: dict[str, list[str]] = {}
@@ -104,32 +122,36 @@ def _any(conds) -> Column:
     return out if out is not None else F.lit(False)
 
 
-def is_tracked(df: DataFrame, tracked: DataFrame, text: str = "text") -> Column | None:
+def is_tracked(df: DataFrame, tracked: DataFrame | Keywords, text: str = "text") -> Column | None:
     """True when the text mentions any ``track`` keyword (None when too many to inline)."""
-    keywords = collect_keywords(tracked, "track")
+    keywords = as_keywords(tracked).rows("track")
     if keywords is None:
         return None
     return _any(mentions(F.col(text), k.keyword) for k in keywords)
 
 
-def keep_tracked(df: DataFrame, tracked: DataFrame, text: str = "text") -> DataFrame:
+def keep_tracked(df: DataFrame, tracked: DataFrame | Keywords, text: str = "text") -> DataFrame:
     """Records that mention at least one ``track`` keyword, each kept once."""
+    tracked = as_keywords(tracked)
     cond = is_tracked(df, tracked, text)
     if cond is not None:
         return df.filter(cond)
-    kw = tracked.filter(F.col("mode") == "track").select(F.lower("keyword").alias("_kw"))
+    kw = tracked.table.filter(F.col("mode") == "track").select(F.lower("keyword").alias("_kw"))
     return df.join(F.broadcast(kw), F.lower(F.col(text)).contains(F.col("_kw")), "left_semi")
 
 
-def match_search_keywords(statuses: DataFrame, tracked: DataFrame, text: str = "text", ts: str = "created_at") -> DataFrame:
+def match_search_keywords(
+    statuses: DataFrame, tracked: DataFrame | Keywords, text: str = "text", ts: str = "created_at"
+) -> DataFrame:
     """One row per ``search`` keyword row and matching record within [since, until).
 
     Adds ``keyword_id``, ``topic`` and ``max_posts``; dates mean 00:00 UTC.
     """
-    keywords = collect_keywords(tracked, "search")
+    tracked = as_keywords(tracked)
+    keywords = tracked.rows("search")
     if keywords is None:
         joined = _keyword_join(statuses, tracked, "search", text)
-        in_window = (F.col(ts) >= F.col("since").cast("timestamp")) & (F.col(ts) < F.col("until").cast("timestamp"))
+        in_window = (F.col(ts) >= _utc_midnight_col("since")) & (F.col(ts) < _utc_midnight_col("until"))
         return joined.filter(in_window).drop("since", "until")
     hits = []
     for k in keywords:
@@ -151,6 +173,11 @@ def _utc_midnight(d) -> Column:
     return F.to_timestamp(F.lit(f"{d.isoformat()} 00:00:00+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
 
 
+def _utc_midnight_col(date_col: str) -> Column:
+    text = F.concat(F.col(date_col).cast("string"), F.lit(" 00:00:00+00:00"))
+    return F.to_timestamp(text, "yyyy-MM-dd HH:mm:ssXXX")
+
+
 # ---------------------------------------------------------------- first-of-group and caps
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidings.functions import lookup as lk
 from tidings.functions.dates import date_token
 from tidings.functions.text import clean_text, letter_words
+from tidings.operators.rows import keep_where
 
 # Shortest token kept by the current preprocessing.
 MIN_TOKEN_LENGTH = 3
@@ -29,8 +30,10 @@ class Vocabulary:
 
     ``lemmas`` is ``(form, lemma)`` with unique forms, ``stopwords`` is
     ``(word)`` and ``lexicon`` is ``(term, score)`` with unique terms, as
-    produced by :mod:`tidings.sources.dictionaries`.  Each is collected at
-    most once, and only when its size is within the inline limit.
+    produced by :mod:`tidings.sources.dictionaries`.  All of them are
+    collected together, in one small Spark job, the first time any is
+    needed; each one larger than ``max_inline_entries`` is left out and
+    applied by joins instead.
     """
 
     lemmas: DataFrame | None = None
@@ -38,17 +41,46 @@ class Vocabulary:
     lexicon: DataFrame | None = None
     max_inline_entries: int = lk.MAX_INLINE_ENTRIES
 
+    @cached_property
+    def _collected(self) -> dict[str, list]:
+        parts = []
+        limit = self.max_inline_entries + 1
+        if self.lemmas is not None:
+            parts.append(lk.dictionary_rows(self.lemmas, "lemma", "form", "lemma", None, limit))
+        if self.stopwords is not None:
+            parts.append(lk.dictionary_rows(self.stopwords, "stop", "word", None, None, limit))
+        if self.lexicon is not None:
+            parts.append(lk.dictionary_rows(self.lexicon, "lex", "term", None, "score", limit))
+        if not parts:
+            return {}
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        grouped: dict[str, list] = {"lemma": [], "stop": [], "lex": []}
+        for r in union.collect():
+            grouped[r["kind"]].append(r)
+        return grouped
+
+    def _fits(self, kind: str) -> bool:
+        return len(self._collected.get(kind, [])) <= self.max_inline_entries
+
     @cached_property
     def lemma_lookup(self) -> lk.Lookup | None:
-        return lk.collect_lookup(self.lemmas, "form", "lemma", "string", self.max_inline_entries)
+        if not self._fits("lemma"):
+            return None
+        return lk.build_lookup([(r["k"], r["s"], r["h"]) for r in self._collected["lemma"]], "string")
 
     @cached_property
     def stopword_set(self) -> frozenset | None:
-        return lk.collect_word_set(self.stopwords, "word", self.max_inline_entries)
+        if not self._fits("stop"):
+            return None
+        return frozenset(r["k"] for r in self._collected["stop"])
 
     @cached_property
     def lexicon_lookup(self) -> lk.Lookup | None:
-        return lk.collect_lookup(self.lexicon, "term", "score", "int", self.max_inline_entries)
+        if not self._fits("lex"):
+            return None
+        return lk.build_lookup([(r["k"], r["i"], r["h"]) for r in self._collected["lex"]], "int")
 
 
 def _regroup_tokens(
@@ -158,14 +190,9 @@ def preprocess(
 def keep_nonempty_tokens(df: DataFrame, tokens: str = "tokens") -> DataFrame:
     """Drop rows whose token array is empty, computing the tokens only once.
 
-    A plain ``filter(size(tokens) > 0)`` is pushed below the projection that
-    builds the tokens and would repeat the whole cleaning chain inside the
-    filter; generating the zero-or-one surviving row instead keeps a single
-    evaluation per row.
+    See :func:`tidings.operators.rows.keep_where` for why this is not a plain filter.
     """
-    row = F.struct(*[F.col(c) for c in df.columns])
-    kept = F.filter(F.array(row), lambda r: F.size(r[tokens]) > 0)
-    return df.select(F.inline(kept))
+    return keep_where(df, lambda r: F.size(r[tokens]) > 0)
 
 
 def preprocess_dated_lines(lines: DataFrame, vocab: Vocabulary) -> DataFrame:

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidings.session import materialize
+
 # The corpus size fixed by the period-keyword job, kept although at most
 # four period documents exist, so every weight stays positive.
 FIXED_CORPUS_SIZE = 15
@@ -34,8 +36,16 @@ def doc_frequency(counts: DataFrame, by: Sequence[str] = (), doc: str = "doc", w
     return counts.groupBy(*by, word).agg(F.count(F.col(doc)).cast("long").alias("df"))
 
 
-def term_frequency(counts: DataFrame, by: Sequence[str] = (), doc: str = "doc", n: str = "n") -> DataFrame:
-    """Counts with ``doc_size`` and ``tf = n / doc_size`` attached."""
+def term_frequency(
+    counts: DataFrame, by: Sequence[str] = (), doc: str = "doc", n: str = "n", reuse: bool = True
+) -> DataFrame:
+    """Counts with ``doc_size`` and ``tf = n / doc_size`` attached.
+
+    With ``reuse`` the counts are materialized first, as both the sizes and
+    the joined rows read them.
+    """
+    if reuse:
+        counts = materialize(counts)
     sizes = doc_size(counts, by, doc, n)
     return counts.join(sizes, [*by, doc]).withColumn("tf", F.col(n) / F.col("doc_size"))
 
@@ -59,8 +69,11 @@ def tfidf(
 ) -> DataFrame:
     """Counts with ``doc_size``, ``df``, ``tf`` and ``tfidf = tf * ln(N / df)``.
 
-    ``n_docs=None`` counts the group's documents instead of fixing N.
+    ``n_docs=None`` counts the group's documents instead of fixing N.  The
+    counts are materialized once, since sizes, frequencies and the weighted
+    rows all read them.
     """
+    counts = materialize(counts)
     if n_docs is None:
         per_group = counts.groupBy(*by).agg(F.countDistinct(doc).alias("_n_docs"))
         idf = inverse_doc_frequency(counts, F.lit(1.0), by, doc, word).drop("idf")
@@ -68,5 +81,5 @@ def tfidf(
         idf = idf.withColumn("idf", F.log(F.col("_n_docs").cast("double") / F.col("df"))).drop("_n_docs")
     else:
         idf = inverse_doc_frequency(counts, n_docs, by, doc, word)
-    weighted = term_frequency(counts, by, doc, n).join(idf, [*by, word])
+    weighted = term_frequency(counts, by, doc, n, reuse=False).join(idf, [*by, word])
     return weighted.withColumn("tfidf", F.col("tf") * F.col("idf"))

@@ -26,6 +26,7 @@ from tidings.operators import posts as po
 from tidings.operators import preprocess as pp
 from tidings.operators import sentiment as sn
 from tidings.operators import terms, tfidf
+from tidings.operators.rows import keep_where
 from tidings.plans import analysis as an
 from tidings.session import fresh_folder
 from tidings.sources import csv_posts as cp
@@ -57,7 +58,7 @@ def prepare_rows(rows: DataFrame, layout: str, by: tuple[str, ...] = ()) -> Data
     firsts = po.keep_first(body, [*by, x], ["row_no"])
     ts = cp.parse_post_time(t, optional_utc_suffix=(layout == cp.SEARCH))
     flat = firsts.select(*by, "row_no", ts.alias("_ts"), flatten_newlines(x).alias("_flat"))
-    kept = flat.filter(F.col("_ts").isNotNull() & (F.col("_flat") != ""))
+    kept = keep_where(flat, lambda r: r["_ts"].isNotNull() & (r["_flat"] != ""))
     return kept.select(*by, "row_no", F.concat(dated_line_time("_ts"), F.lit(" "), "_flat").alias("value"))
 
 
@@ -205,7 +206,7 @@ def _statuses(spark, base_dir):
 
 
 def _keywords(spark, base_dir):
-    return read_table(spark, base_dir, "tracked_keywords")
+    return po.Keywords(read_table(spark, base_dir, "tracked_keywords"))
 
 
 def captured(statuses: DataFrame, tracked: DataFrame) -> DataFrame:
@@ -277,7 +278,7 @@ def topic_posts(statuses: DataFrame, tracked: DataFrame) -> DataFrame:
     flat = unique_text.select(
         "topic", "status_id", "created_at", F.col("user.id").alias("author_id"), flatten_newlines("text").alias("flat")
     )
-    return flat.filter(F.col("flat") != "")
+    return keep_where(flat, lambda r: r["flat"] != "")
 
 
 def topic_tokens(statuses: DataFrame, tracked: DataFrame, vocab: pp.Vocabulary) -> DataFrame:
@@ -319,7 +320,8 @@ def run_approx_distinct_authors(spark: SparkSession, base_dir: str, rsd: float =
     The sketch merges map-side, so each task ships one small register set per
     group whatever the number of posts.
     """
-    per_topic = po.match_topics(captured(_statuses(spark, base_dir), _keywords(spark, base_dir)), _keywords(spark, base_dir))
+    keywords = _keywords(spark, base_dir)
+    per_topic = po.match_topics(captured(_statuses(spark, base_dir), keywords), keywords)
     return per_topic.groupBy("topic", utc_date("created_at").alias("date")).agg(
         F.approx_count_distinct("user.id", rsd).cast("double").alias("approx_authors")
     )
@@ -329,7 +331,7 @@ def capture_lines(statuses: DataFrame, tracked: DataFrame) -> DataFrame:
     """``(value)``: the captured posts as dated lines, first arrival of each raw text."""
     kept = captured(statuses, tracked).filter(F.col("text").isNotNull() & (F.col("text") != ""))
     firsts = po.keep_first(kept, ["text"], ["received_at", "status_id"])
-    flat = firsts.select("created_at", flatten_newlines("text").alias("_flat")).filter(F.col("_flat") != "")
+    flat = keep_where(firsts.select("created_at", flatten_newlines("text").alias("_flat")), lambda r: r["_flat"] != "")
     return flat.select(F.concat(dated_line_time("created_at"), F.lit(" "), "_flat").alias("value"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.text import raw_words, split_on_spaces
 from tidings.operators import terms, tfidf
+from tidings.session import materialize
 from tidings.sources import text_files as tf
 from tidings.sources.tables import read_table, spread
 
@@ -56,6 +57,7 @@ def number_in_order(df: DataFrame, major: str, minor: str) -> DataFrame:
     The per-``major`` totals are small and summed in order; the rank runs
     per ``major`` group, so no single task sees the whole table.
     """
+    df = materialize(df)
     sizes = df.groupBy(major).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy(major).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(major, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

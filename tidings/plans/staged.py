@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidings.functions.text import clean_text_alnum, split_on_spaces
 from tidings.operators import preprocess as pp
 from tidings.operators import sentiment as sn
+from tidings.operators.rows import keep_where
 from tidings.plans.analysis import load_vocabulary
 from tidings.sources import dictionaries as dic
 from tidings.sources import text_files as tf
@@ -32,7 +33,7 @@ def staged_preprocess(lines: DataFrame) -> DataFrame:
 
     A line of only punctuation has no pieces and stays.
     """
-    return staged_clean(lines).filter(F.size("pieces") != 1).select("line_no", "file_name", "line")
+    return keep_where(staged_clean(lines), lambda r: F.size(r["pieces"]) != 1).select("line_no", "file_name", "line")
 
 
 def stop_word_job(cleaned: DataFrame, stopwords: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def lemma_job(cleaned: DataFrame, lemmas: DataFrame) -> DataFrame:
 
 def staged_sentiment(lines: DataFrame, vocab: pp.Vocabulary) -> DataFrame:
     """``(file_name, label, n)``: lines of two or more pieces, lemmatized, scored, labelled by sum."""
-    df = staged_clean(lines).filter(F.size("pieces") >= 2)
+    df = keep_where(staged_clean(lines), lambda r: F.size(r["pieces"]) >= 2)
     df = pp.lemmatize(df, vocab, "pieces", keys=["line_no"])
     scored = pp.score_tokens(df, vocab, "pieces", keys=["line_no"])
     return sn.count_by_label(sn.label_by_sum(scored), "file_name").select("file_name", "label", "n")
@@ -130,7 +131,7 @@ def staged_sentiment_job(
         lexicon=dic.load_lexicon(dic.read_lexicon_file(spark, lexicon_path)),
     )
     out = output_dir.rstrip("/")
-    two_piece = staged_clean(lines).filter(F.size("pieces") >= 2)
+    two_piece = keep_where(staged_clean(lines), lambda r: F.size(r["pieces"]) >= 2)
     tf.write_lines(two_piece.select("line"), f"{out}/cleaned")
     lemmatized = pp.lemmatize(two_piece, vocab, "pieces", keys=["line_no"])
     tf.write_lines(lemmatized.select(F.array_join("pieces", " ").alias("line")), f"{out}/lemmatized")

@@ -13,13 +13,37 @@ POST_TABLES = ("statuses", "search_rows", "stream_rows", "dated_lines", "corpus_
 DICTIONARY_TABLES = ("lexicon", "stopwords", "lemma_lines", "tracked_keywords")
 
 
+# Declared schemas of the tables the jobs read, so a scan needs no footer
+# reads to infer them and types stay fixed whatever files are present.
+TABLE_SCHEMAS = {
+    "statuses": (
+        "status_id bigint, created_at timestamp, received_at timestamp, "
+        "user struct<id: bigint, screen_name: string>, text string, lang string, "
+        "retweeted_status struct<id: bigint, screen_name: string>"
+    ),
+    "search_rows": "row_no bigint, file_name string, date string, username string, tweet string",
+    "stream_rows": "row_no bigint, time string, user string, text string",
+    "dated_lines": "line_no bigint, file_name string, value string",
+    "corpus_lines": "file_name string, line_no int, line string",
+    "lexicon": "line_no int, term string, score int",
+    "stopwords": "line_no int, word string",
+    "lemma_lines": "line_no int, line string",
+    "tracked_keywords": (
+        "keyword_id int, topic string, keyword string, mode string, since date, until date, max_posts int"
+    ),
+}
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base_dir``."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """Read table ``name`` from ``base_dir``, with its declared schema when it has one."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(base_dir, name))
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from tidings.functions.text import flatten_newlines
 from tidings.operators import posts as po
 from tidings.operators import preprocess as pp
 from tidings.operators import sentiment as sn
+from tidings.operators.rows import keep_where
 from tidings.plans.analysis import load_vocabulary
 from tidings.session import fresh_folder
 from tidings.sources import csv_posts as cp
@@ -172,7 +173,7 @@ def daily_sentiment_updates(stream: DataFrame, tracked: DataFrame, vocab: pp.Voc
     kept = first_arrivals(po.keep_tracked(stream.filter(F.col("retweeted_status").isNull()), tracked))
     per_topic = po.match_topics(kept, tracked)
     flat = per_topic.select("topic", "status_id", "created_at", flatten_newlines("text").alias("flat"))
-    tokens = pp.preprocess(flat.filter(F.col("flat") != ""), vocab, "flat")
+    tokens = pp.preprocess(keep_where(flat, lambda r: r["flat"] != ""), vocab, "flat")
     score = pp.token_score(vocab, F.col("tokens"))
     if score is None:
         raise ValueError("lexicon too large to score a stream row by row")
@@ -197,7 +198,7 @@ def _sink_and_checkpoint(spark, name):
 def run_stream_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tracked originals per topic from the status stream, read back from the sink."""
     out, ck = _sink_and_checkpoint(spark, "stream-posts")
-    rows = stream_posts(_landing(spark, base_dir), read_table(spark, base_dir, "tracked_keywords"))
+    rows = stream_posts(_landing(spark, base_dir), po.Keywords(read_table(spark, base_dir, "tracked_keywords")))
     query = rows.writeStream.format("parquet").option("checkpointLocation", ck).trigger(availableNow=True).start(out)
     sinks.run_to_end(query)
     return spark.read.parquet(out)
@@ -206,7 +207,7 @@ def run_stream_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_capture_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The CSV capture of the status stream, read back."""
     out, ck = _sink_and_checkpoint(spark, "capture")
-    rows = capture_rows(_landing(spark, base_dir), read_table(spark, base_dir, "tracked_keywords"))
+    rows = capture_rows(_landing(spark, base_dir), po.Keywords(read_table(spark, base_dir, "tracked_keywords")))
     sinks.run_to_end(start_capture(rows, out, ck, available_now=True))
     return read_capture(spark, out)
 
@@ -222,6 +223,6 @@ def run_stream_daily_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final running daily sentiment counts per topic over the status stream."""
     out, ck = _sink_and_checkpoint(spark, "daily")
     vocab = load_vocabulary(spark, base_dir)
-    updates = daily_sentiment_updates(_landing(spark, base_dir), read_table(spark, base_dir, "tracked_keywords"), vocab)
+    updates = daily_sentiment_updates(_landing(spark, base_dir), po.Keywords(read_table(spark, base_dir, "tracked_keywords")), vocab)
     sinks.run_to_end(sinks.start_update_sink(updates, out, ck))
     return sinks.latest_values(spark, out, ["topic", "date", "label"], ["n"])
