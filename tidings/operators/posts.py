@@ -180,6 +180,11 @@ def _utc_midnight_col(date_col: str) -> Column:
 
 # ---------------------------------------------------------------- first-of-group and caps
 
+# Order of preference among the records of one status: earliest arrival,
+# then text and language (nulls first), so tied arrivals resolve the same
+# way in batch and streaming runs.
+ARRIVAL_ORDER = ["received_at", "text", "lang"]
+
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys`` group: the row with the smallest ``order`` values.

@@ -242,7 +242,7 @@ def collected_search(statuses: DataFrame, tracked: DataFrame) -> DataFrame:
     Each status counts once (its earliest arrival), then each search keyword
     row keeps its ``max_posts`` newest matches (ties: higher status id).
     """
-    firsts = po.keep_first(statuses, ["status_id"], ["received_at"])
+    firsts = po.keep_first(statuses, ["status_id"], po.ARRIVAL_ORDER)
     matched = po.match_search_keywords(firsts, tracked)
     capped = po.newest_per_group(matched, "keyword_id", F.col("max_posts"), ts="created_at", tiebreak="status_id")
     return capped.select(
@@ -272,7 +272,7 @@ def topic_posts(statuses: DataFrame, tracked: DataFrame) -> DataFrame:
     ``(topic, status_id, created_at, author, flat)`` with the flattened text;
     posts whose text flattens to nothing are dropped.
     """
-    firsts = po.keep_first(captured(statuses, tracked), ["status_id"], ["received_at"])
+    firsts = po.keep_first(captured(statuses, tracked), ["status_id"], po.ARRIVAL_ORDER)
     per_topic = po.match_topics(firsts, tracked)
     unique_text = po.keep_first(per_topic, ["topic", "text"], ["created_at", "status_id"])
     flat = unique_text.select(

@@ -128,7 +128,9 @@ JOIN tracked_keywords k ON k.mode = 'search' AND contains(lower(s.text), lower(k
 SEARCH_POSTS = f"SELECT k.keyword_id, s.status_id, s.created_at, s.text FROM statuses s {SEARCH_MATCH}"
 
 COLLECT_SEARCH = f"""
-WITH firsts AS (SELECT * FROM statuses QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY received_at) = 1)
+WITH firsts AS (
+  SELECT * FROM statuses
+  QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY received_at, text NULLS FIRST, lang NULLS FIRST) = 1)
 SELECT k.keyword_id, k.topic, s.status_id, s.created_at AS date, s."user".screen_name AS username, s.text AS tweet
 FROM firsts s {SEARCH_MATCH}
 QUALIFY row_number() OVER (PARTITION BY k.keyword_id ORDER BY s.created_at DESC, s.status_id DESC) <= k.max_posts"""
@@ -145,7 +147,8 @@ hits AS (SELECT DISTINCT s.rid, k.topic FROM numbered s JOIN {TRACK} k ON contai
 SELECT h.topic, s.created_at AS time, s."user".screen_name AS "user", s.text FROM hits h JOIN numbered s USING (rid)"""
 
 STREAM_DEDUP_STATUSES = """
-SELECT * FROM statuses QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY received_at) = 1"""
+SELECT * FROM statuses
+QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY received_at, text NULLS FIRST, lang NULLS FIRST) = 1"""
 
 CAPTURE_TO_DATED_LINES = f"""
 WITH {CAPTURED_CTE},
@@ -160,7 +163,9 @@ def topic_posts_sql(dedup_text: bool) -> str:
     """``tposts (topic, status_id, created_at, flat)``: tracked originals per topic, flattened."""
     text_rule = "QUALIFY row_number() OVER (PARTITION BY topic, text ORDER BY created_at, status_id) = 1" if dedup_text else ""
     return f"""{CAPTURED_CTE},
-firsts AS (SELECT * FROM captured QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY received_at) = 1),
+firsts AS (
+  SELECT * FROM captured
+  QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY received_at, text NULLS FIRST, lang NULLS FIRST) = 1),
 per_topic AS (SELECT DISTINCT f.status_id, k.topic FROM firsts f JOIN {TRACK} k ON contains(lower(f.text), k.kw)),
 uniq AS (SELECT p.topic, f.* FROM per_topic p JOIN firsts f USING (status_id) {text_rule}),
 tposts AS (

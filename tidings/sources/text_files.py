@@ -41,10 +41,13 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
 def list_corpus_files(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name)`` for every data file under ``path``, empty files included.
 
-    Uses the binary-file source with only the path selected, so file contents
-    are never read; Spark's listing already skips ``_`` and ``.`` markers.
+    File scans skip zero-length files, so the names come from the source's
+    file index instead -- the listing Spark keeps for any file scan -- and
+    file contents are never read.  Spark's listing already leaves out names
+    starting with ``_`` or ``.``; they are filtered again for other sources.
     """
-    files = spark.read.format("binaryFile").load(path).select(F.element_at(F.split("path", "/"), -1).alias("file_name"))
+    names = sorted({p.rstrip("/").rsplit("/", 1)[-1] for p in spark.read.text(path).inputFiles()})
+    files = spark.createDataFrame([(n,) for n in names], "file_name string")
     return files.filter(is_data_file("file_name"))
 
 

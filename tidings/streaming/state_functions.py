@@ -14,21 +14,23 @@ from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
 
+# Order of preference among a status's records: earliest arrival, then text
+# and language, nulls first, so that tied arrivals resolve the same way in
+# every run and in the batch rule.
+ARRIVAL_ORDER = ["received_at", "text", "lang"]
+
+
 def first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a status the first time it is seen: its earliest record in that micro-batch."""
+    """Emit a status the first time it is seen: its first record in that micro-batch."""
     if state.exists:
         return
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        cand = pdf.loc[[pdf["received_at"].idxmin()]]
-        if best is None or cand["received_at"].iloc[0] < best["received_at"].iloc[0]:
-            best = cand
-    if best is not None:
-        state.update((True,))
-        yield best
-
+    frames = [pdf for pdf in batches if not pdf.empty]
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+    best = rows.sort_values(ARRIVAL_ORDER, na_position="first", kind="stable").head(1)
+    state.update((True,))
+    yield best
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
