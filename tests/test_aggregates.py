@@ -14,6 +14,7 @@ from tidings.operators import posts as po
 from tidings.operators import sketches, terms
 from tidings.plans import analysis as an
 from tidings.plans import collection, corpus
+from tidings.sources.tables import TABLE_SCHEMAS
 
 
 def test_top_k_per_group_matches_sorting(spark):
@@ -98,3 +99,18 @@ def test_approx_distinct_authors_within_five_percent(spark, data_root):
     exact = per_topic.groupBy("topic", collection.utc_date("created_at").alias("date")).agg(F.countDistinct("user.id").alias("n"))
     for r in exact.collect():
         assert abs(approx[(r.topic, r.date)] - r.n) <= 0.05 * r.n
+
+
+def test_token_search_matches_whole_tokens(spark):
+    day = datetime.datetime(2020, 10, 25, 12)
+    texts = ["hi @VantorForAll!", "hi @VantorForAllX", "bob@vantorforall", "#Quillon2020 yes", "#quillon2020s",
+             "vantor's plan", "vantorian", None]
+    rows = [(i, day, day, {"id": 1, "screen_name": "u"}, t, "en", None) for i, t in enumerate(texts)]
+    statuses = spark.createDataFrame(rows, TABLE_SCHEMAS["statuses"])
+    kw = spark.createDataFrame(
+        [(1, "v", "@VantorForAll", "search", day.date(), (day + datetime.timedelta(days=1)).date(), 5),
+         (2, "q", "#Quillon2020", "search", day.date(), (day + datetime.timedelta(days=1)).date(), 5),
+         (3, "v", "Vantor", "search", day.date(), (day + datetime.timedelta(days=1)).date(), 5)],
+        TABLE_SCHEMAS["tracked_keywords"])
+    got = sorted((r.keyword_id, r.status_id) for r in po.search_service_matches(statuses, kw).collect())
+    assert got == [(1, 0), (2, 3), (3, 5)]

@@ -169,6 +169,49 @@ def match_search_keywords(
     return statuses.select("*", F.inline(matched))
 
 
+# Characters that continue a mention, hashtag or word token.
+_TOKEN_CHAR = "A-Za-z0-9_"
+
+
+def token_pattern(keyword: str) -> str:
+    """A case-insensitive Java regex matching ``keyword`` as whole tokens.
+
+    ``@name`` matches that mention and ``#tag`` that hashtag, not longer
+    ones; a plain term matches the word wherever it stands, inside a hashtag
+    or mention too.  Several terms must all occur, in any order.
+    """
+    parts = []
+    for term in keyword.split():
+        quoted = "\\Q" + term.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+        parts.append(f"(?=.*(?<![{_TOKEN_CHAR}]){quoted}(?![{_TOKEN_CHAR}]))")
+    return "(?is)^" + "".join(parts)
+
+
+def search_service_matches(statuses: DataFrame, tracked: DataFrame | Keywords, text: str = "text",
+                           ts: str = "created_at") -> DataFrame:
+    """Records a token-based search service returns for each ``search`` keyword row.
+
+    The collectors' search service matched whole tokens, ignored case, left
+    out native retweets and treated the window as UTC dates ``[since,
+    until)``; each status is returned once, as first delivered.
+    """
+    tracked = as_keywords(tracked)
+    keywords = tracked.rows("search") or []
+    originals = keep_first(statuses.filter(F.col("retweeted_status").isNull()), ["status_id"], ARRIVAL_ORDER)
+    hits = []
+    for k in keywords:
+        cond = F.coalesce(F.col(text).rlike(token_pattern(k.keyword)), F.lit(False))
+        if k.since is not None:
+            cond = cond & (F.col(ts) >= _utc_midnight(k.since))
+        if k.until is not None:
+            cond = cond & (F.col(ts) < _utc_midnight(k.until))
+        hits.append(F.when(cond, F.lit(k.keyword_id)))
+    if not hits:
+        return originals.select(F.lit(None).cast("int").alias("keyword_id"), "*").limit(0)
+    matched = F.filter(F.array(*hits), lambda h: h.isNotNull())
+    return originals.select(F.explode(matched).alias("keyword_id"), "*")
+
+
 def _utc_midnight(d) -> Column:
     return F.to_timestamp(F.lit(f"{d.isoformat()} 00:00:00+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
 

@@ -236,6 +236,12 @@ def run_search_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return matched.select("keyword_id", "status_id", "created_at", "text")
 
 
+def run_service_equivalent_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(keyword_id, status_id, created_at, text)`` as a token-based search service selects them."""
+    matched = po.search_service_matches(_statuses(spark, base_dir), _keywords(spark, base_dir))
+    return matched.select("keyword_id", "status_id", "created_at", "text")
+
+
 def collected_search(statuses: DataFrame, tracked: DataFrame) -> DataFrame:
     """``(keyword_id, topic, status_id, date, username, tweet)``, capped per keyword row.
 

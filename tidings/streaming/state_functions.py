@@ -24,13 +24,15 @@ def first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     """Emit a status the first time it is seen: its first record in that micro-batch."""
     if state.exists:
         return
-    frames = [pdf for pdf in batches if not pdf.empty]
+    frames = [pdf for pdf in batches if len(pdf)]
     if not frames:
         return
-    rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    best = rows.sort_values(ARRIVAL_ORDER, na_position="first", kind="stable").head(1)
     state.update((True,))
-    yield best
+    if len(frames) == 1 and len(frames[0]) == 1:
+        yield frames[0]
+        return
+    rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+    yield rows.sort_values(ARRIVAL_ORDER, na_position="first", kind="stable").head(1)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

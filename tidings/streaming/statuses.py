@@ -144,12 +144,20 @@ def _unflatten_status(flat: DataFrame) -> DataFrame:
     )
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
+def first_arrivals(stream: DataFrame, exact: bool = True) -> DataFrame:
     """One row per ``status_id``: its first arrival; later repeats are suppressed forever.
 
     The state per status is a single flag, kept without a watermark so that
-    a repeat is dropped however late it arrives.
+    a repeat is dropped however late it arrives.  With ``exact`` a Python
+    state function picks, among copies landing in the same micro-batch, the
+    earliest (then by text and language); it costs a few milliseconds of
+    Python per status.  ``exact=False`` uses Spark's own streaming
+    deduplication, which keeps only key state in the JVM and is far cheaper,
+    but keeps whichever copy of a micro-batch it meets first -- right when
+    redelivered copies are identical.
     """
+    if not exact:
+        return stream.dropDuplicates(["status_id"])
     flat = _flatten_status(stream)
     deduped = flat.groupBy("status_id").applyInPandasWithState(
         state_functions.first_arrival, _FLAT_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
