@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.dates import dated_line_time
 from tidings.functions.text import flatten_newlines
+from tidings.session import materialize
 
 # The most keyword rows matched as inline expressions; more are matched by a
 # broadcast join on the substring condition.
@@ -249,14 +250,15 @@ def newest_per_group(df: DataFrame, group: str, n: int | Column, ts: str = "ts",
     Exactly n rows when the group has more, all rows otherwise.  A per-second
     histogram (small: bounded by the time span, not the row count) finds, per
     group, the seconds wholly inside the top n and the one boundary second;
-    only that boundary second is ranked row by row.
+    only that boundary second is ranked row by row.  The input is
+    materialized once, since the histogram and both row branches read it.
     """
     n_col = n if isinstance(n, Column) else F.lit(n)
     sec = F.unix_seconds(F.col(ts))
-    with_sec = df.withColumn("_sec", sec)
+    with_sec = materialize(df.withColumn("_sec", sec))
     hist = with_sec.groupBy(group, "_sec").agg(F.count(F.lit(1)).alias("_cnt"))
     if isinstance(n, Column):
-        hist = hist.join(df.select(group, n.alias("_n")).distinct(), group)
+        hist = hist.join(with_sec.select(group, n.alias("_n")).distinct(), group)
     else:
         hist = hist.withColumn("_n", n_col)
     w = Window.partitionBy(group).orderBy(F.col("_sec").desc()).rowsBetween(Window.unboundedPreceding, -1)
