@@ -114,3 +114,14 @@ def test_token_search_matches_whole_tokens(spark):
         TABLE_SCHEMAS["tracked_keywords"])
     got = sorted((r.keyword_id, r.status_id) for r in po.search_service_matches(statuses, kw).collect())
     assert got == [(1, 0), (2, 3), (3, 5)]
+
+
+def test_keyword_join_path_equals_inline_path(spark, data_root, monkeypatch):
+    from oracle import multiset
+
+    base = f"{data_root}/odd"
+    inline = {n: collection.__dict__[f"run_{n}"](spark, base).collect() for n in ("filter_keywords", "search_posts", "capture_to_dated_lines")}
+    monkeypatch.setattr(po, "MAX_INLINE_KEYWORDS", 0)
+    for name, rows in inline.items():
+        joined = collection.__dict__[f"run_{name}"](spark, base).collect()
+        assert multiset(joined) == multiset(rows), name

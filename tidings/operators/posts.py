@@ -21,8 +21,9 @@ from tidings.functions.text import flatten_newlines
 from tidings.session import materialize
 
 # The most keyword rows matched as inline expressions; more are matched by a
-# broadcast join on the substring condition.
+# broadcast join on the substring condition, up to the broadcast limit.
 MAX_INLINE_KEYWORDS = 2_000
+MAX_BROADCAST_KEYWORDS = 1_000_000
 
 
 # ---------------------------------------------------------------- status records
@@ -89,9 +90,13 @@ def mentions(text: Column, keyword: str) -> Column:
 
 
 def _keyword_join(df: DataFrame, tracked: Keywords, mode: str, text: str) -> DataFrame:
+    """Substring matching against a keyword list too long to inline: a broadcast
+    nested-loop join, the keyword side checked against ``MAX_BROADCAST_KEYWORDS``."""
     kw = tracked.table.filter(F.col("mode") == mode).select(
         "keyword_id", "topic", F.lower("keyword").alias("_kw"), "since", "until", "max_posts"
     )
+    if kw.limit(MAX_BROADCAST_KEYWORDS + 1).count() > MAX_BROADCAST_KEYWORDS:
+        raise ValueError(f"more than {MAX_BROADCAST_KEYWORDS} {mode} keywords; split the keyword table")
     return df.join(F.broadcast(kw), F.lower(F.col(text)).contains(F.col("_kw"))).drop("_kw")
 
 
@@ -104,7 +109,9 @@ def match_topics(df: DataFrame, tracked: DataFrame | Keywords, text: str = "text
     tracked = as_keywords(tracked)
     keywords = tracked.rows("track")
     if keywords is None:
-        return _keyword_join(df, tracked, "track", text).drop("keyword_id", "since", "until", "max_posts").distinct()
+        numbered = df.withColumn("_rid", F.monotonically_increasing_id())
+        hits = _keyword_join(numbered, tracked, "track", text).drop("keyword_id", "since", "until", "max_posts")
+        return hits.dropDuplicates(["_rid", "topic"]).drop("_rid")
     topics: dict[str, list[str]] = {}
     for k in keywords:
         topics.setdefault(k.topic, []).append(k.keyword)
@@ -138,6 +145,8 @@ def keep_tracked(df: DataFrame, tracked: DataFrame | Keywords, text: str = "text
     if cond is not None:
         return df.filter(cond)
     kw = tracked.table.filter(F.col("mode") == "track").select(F.lower("keyword").alias("_kw"))
+    if kw.limit(MAX_BROADCAST_KEYWORDS + 1).count() > MAX_BROADCAST_KEYWORDS:
+        raise ValueError(f"more than {MAX_BROADCAST_KEYWORDS} track keywords; split the keyword table")
     return df.join(F.broadcast(kw), F.lower(F.col(text)).contains(F.col("_kw")), "left_semi")
 
 

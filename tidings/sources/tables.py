@@ -54,7 +54,11 @@ def spread(df: DataFrame) -> DataFrame:
     the (small) input pays for itself.  Inputs that already arrive in many
     splits -- any large table -- are returned unchanged, with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without RDD access (Spark Connect) keep the scan as it is
+    if splits >= cores:
         return df
     return df.repartition(cores)
