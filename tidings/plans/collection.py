@@ -344,3 +344,57 @@ def capture_lines(statuses: DataFrame, tracked: DataFrame) -> DataFrame:
 def run_capture_to_dated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed statuses to the dated lines handed to the analysis."""
     return capture_lines(_statuses(spark, base_dir), _keywords(spark, base_dir))
+
+
+# ---------------------------------------------------------------- arrival and author profiles
+
+# Delay after which a landed record counts as late.
+LATE_AFTER_SECONDS = 3600
+
+# Share of a topic-day's posts from which an author is reported.
+AUTHOR_SHARE_THRESHOLD = 0.05
+
+
+def late_arrivals(statuses: DataFrame, tracked, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """``(topic, date, n, n_late, max_delay_s)`` over tracked original records as they landed.
+
+    Every delivery counts, redeliveries included; ``n_late`` counts records
+    landing more than ``late_after`` seconds after they were posted.  A
+    streaming daily report must hold its counts open at least ``max_delay_s``.
+    """
+    keywords = po.as_keywords(tracked)
+    per_topic = po.match_topics(captured(statuses, keywords), keywords)
+    delay = F.unix_micros("received_at") - F.unix_micros("created_at")
+    return per_topic.groupBy("topic", utc_date("created_at").alias("date")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(delay > late_after * 1_000_000, True)).alias("n_late"),
+        F.max(F.floor(delay / 1_000_000)).cast("long").alias("max_delay_s"),
+    )
+
+
+def author_share(statuses: DataFrame, tracked, threshold: float = AUTHOR_SHARE_THRESHOLD) -> DataFrame:
+    """``(topic, date, author_id, author, n, share)`` for authors writing at least ``threshold`` of a topic-day.
+
+    Posts are tracked originals, each status once; an automated account that
+    dominates a topic stands out.  Per-author counts and per-day totals are
+    both map-side combined aggregates; the totals join back as a small table.
+    """
+    keywords = po.as_keywords(tracked)
+    firsts = po.keep_first(captured(statuses, keywords), ["status_id"], po.ARRIVAL_ORDER)
+    per_topic = po.match_topics(firsts, keywords).withColumn("date", utc_date("created_at"))
+    by_author = per_topic.groupBy("topic", "date", F.col("user.id").alias("author_id")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("user.screen_name").alias("author")
+    )
+    totals = per_topic.groupBy("topic", "date").agg(F.count(F.lit(1)).alias("_total"))
+    shared = by_author.join(totals, ["topic", "date"]).withColumn("share", F.col("n") / F.col("_total"))
+    return shared.filter(F.col("share") >= threshold).select("topic", "date", "author_id", "author", "n", "share")
+
+
+def run_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How late tracked records land, per topic and day."""
+    return late_arrivals(_statuses(spark, base_dir), _keywords(spark, base_dir))
+
+
+def run_author_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Authors holding at least 5% of a topic-day's tracked original posts."""
+    return author_share(_statuses(spark, base_dir), _keywords(spark, base_dir))

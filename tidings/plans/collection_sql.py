@@ -195,3 +195,24 @@ sizes AS (SELECT topic, doc, sum(n) AS doc_size FROM counts GROUP BY ALL),
 dfs AS (SELECT topic, word, count(*) AS df FROM counts GROUP BY ALL)
 SELECT c.topic, CAST(c.doc AS INTEGER) AS doc, c.word, c.n, (c.n / s.doc_size) * ln(15 / f.df) AS tfidf
 FROM counts c JOIN sizes s USING (topic, doc) JOIN dfs f USING (topic, word)"""
+
+LATE_ARRIVALS = f"""
+WITH numbered AS (SELECT row_number() OVER () AS rid, * FROM statuses WHERE retweeted_status IS NULL),
+hits AS (SELECT DISTINCT s.rid, k.topic FROM numbered s JOIN {TRACK} k ON contains(lower(s.text), k.kw)),
+d AS (SELECT h.topic, CAST(s.created_at AS DATE) AS date, epoch_us(s.received_at) - epoch_us(s.created_at) AS delay
+      FROM hits h JOIN numbered s USING (rid))
+SELECT topic, date, CAST(count(*) AS BIGINT) AS n, CAST(count(*) FILTER (WHERE delay > 3600000000) AS BIGINT) AS n_late,
+       CAST(max(floor(delay / 1000000)) AS BIGINT) AS max_delay_s
+FROM d GROUP BY ALL"""
+
+AUTHOR_SHARE = f"""
+WITH {CAPTURED_CTE},
+firsts AS (
+  SELECT * FROM captured
+  QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY received_at, text NULLS FIRST, lang NULLS FIRST) = 1),
+per_topic AS (SELECT DISTINCT f.status_id, k.topic FROM firsts f JOIN {TRACK} k ON contains(lower(f.text), k.kw)),
+p AS (SELECT t.topic, CAST(f.created_at AS DATE) AS date, f."user".id AS author_id, f."user".screen_name AS sn
+      FROM per_topic t JOIN firsts f USING (status_id)),
+c AS (SELECT topic, date, author_id, min(sn) AS author, count(*) AS n FROM p GROUP BY topic, date, author_id),
+a AS (SELECT *, n / sum(n) OVER (PARTITION BY topic, date) AS share FROM c)
+SELECT topic, date, author_id, author, CAST(n AS BIGINT) AS n, share FROM a WHERE share >= 0.05"""
