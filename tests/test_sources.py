@@ -91,8 +91,9 @@ def test_analyze_posts_job_writes_three_results(spark, tmp_path):
                              str(tmp_path / "lex.txt"), out)
     pre = sorted(r.value for r in spark.read.text(f"{out}/preprocessed").collect())
     assert pre == ["10/20/2020 bad debate", "10/25/2020 win good"]
-    daily = sorted(tuple(r) for r in spark.read.option("sep", "\t").csv(f"{out}/sentiment").select("_c1", "_c2", "_c3").collect())
-    assert daily == [("2020-10-20", "Negative", "1"), ("2020-10-25", "Positive", "1")]
+    daily = spark.read.option("sep", "\t").csv(f"{out}/sentiment")
+    assert sorted(tuple(r) for r in daily.select("_c0", "_c1", "_c2", "file_name").collect()) == [
+        ("2020-10-20", "Negative", "1", "lines.txt"), ("2020-10-25", "Positive", "1", "lines.txt")]
     counts = spark.read.option("sep", "\t").csv(f"{out}/wordcount").count()
     assert counts == 4
 

@@ -83,3 +83,15 @@ def test_bucket_counts_restart_equals_batch(spark, tmp_path, base):
     got = sinks.latest_values(spark, out, ["file_name", "doc", "word"], ["n"])
     expected = an.run_bucket_word_counts(spark, base)
     assert multiset(got.collect()) == multiset(expected.select(*got.columns).collect())
+
+
+def test_capture_to_dated_lines_job(spark, tmp_path, base):
+    landing = tmp_path / "landing"
+    land(f"{base}/statuses.parquet", landing, "received_at", 0, PIECES)
+    keywords = read_table(spark, base, "tracked_keywords")
+    lines_path = str(tmp_path / "lines")
+    collection.capture_to_dated_lines_job(spark, str(landing), keywords, str(tmp_path / "csv"), str(tmp_path / "ck"), lines_path)
+    got = [r.value for r in spark.read.text(lines_path).collect()]
+    expected = [r.value for r in collection.capture_lines(read_table(spark, base, "statuses"), keywords).collect()]
+    assert sorted(got) == sorted(expected)
+    assert st.read_capture(spark, str(tmp_path / "csv")).count() == st.capture_rows(read_table(spark, base, "statuses"), keywords).count()

@@ -304,11 +304,12 @@ def analyze_posts_job(
 ) -> None:
     """Run the main job from text files and write its three results under ``output_dir``.
 
-    Writes ``preprocessed`` (date token and tokens per line), ``sentiment``
-    (date, label, count; tab-separated) and ``wordcount`` (bucket, word,
-    count; tab-separated), replacing earlier output.  The preprocessed lines
-    are written first and read back, so both reports reuse them without
-    recomputing the cleaning.  Any failing stage raises.
+    Writes, per input file (a ``file_name=<name>`` folder), ``preprocessed``
+    (date token and tokens per line), ``sentiment`` (date, label, count;
+    tab-separated) and ``wordcount`` (bucket, word, count; tab-separated),
+    replacing earlier output.  The preprocessed lines are written first and
+    read back, so both reports reuse them without recomputing the cleaning.
+    Any failing stage raises.
     """
     vocab = pp.Vocabulary(
         lemmas=dic.load_lemmas(dic.read_lemma_file(spark, lemma_path), dic.LAYOUT_MULTI),
@@ -319,11 +320,11 @@ def analyze_posts_job(
     pre = pp.preprocess_dated_lines(tf.read_text_lines(spark, input_path), vocab)
     pre.write.mode("overwrite").parquet(f"{out}/preprocessed_table")
     pre = spark.read.parquet(f"{out}/preprocessed_table")
-    tf.write_lines(preprocessed_line_text(pre).select("line"), f"{out}/preprocessed")
+    tf.write_lines(preprocessed_line_text(pre), f"{out}/preprocessed", partition_by="file_name")
     daily = daily_sentiment(scored_lines(pre, vocab))
-    tf.write_results(daily.select("file_name", "date", "label", "n"), f"{out}/sentiment")
+    tf.write_results(daily.select("file_name", "date", "label", "n"), f"{out}/sentiment", partition_by="file_name")
     counts = bucket_word_counts(pre)
-    tf.write_results(counts.select("file_name", "doc", "word", "n"), f"{out}/wordcount")
+    tf.write_results(counts.select("file_name", "doc", "word", "n"), f"{out}/wordcount", partition_by="file_name")
 
 
 def tfidf_by_bucket_job(spark: SparkSession, counts_path: str, output_dir: str, n_docs: int | None = 15) -> None:

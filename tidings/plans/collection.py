@@ -32,6 +32,8 @@ from tidings.session import fresh_folder
 from tidings.sources import csv_posts as cp
 from tidings.sources import text_files as tf
 from tidings.sources.tables import read_table, spread
+from tidings.streaming import sinks
+from tidings.streaming import statuses as status_stream
 
 # ---------------------------------------------------------------- CSV rows
 
@@ -341,6 +343,23 @@ def capture_lines(statuses: DataFrame, tracked: DataFrame) -> DataFrame:
     return flat.select(F.concat(dated_line_time("created_at"), F.lit(" "), "_flat").alias("value"))
 
 
+def capture_to_dated_lines_job(
+    spark: SparkSession, landing_dir: str, tracked: DataFrame, capture_dir: str, checkpoint_dir: str, lines_path: str
+) -> None:
+    """Capture the landed statuses to CSV as the stream collector does, then write their dated lines.
+
+    The capture runs as a stream over everything landed so far (restartable
+    from ``checkpoint_dir``); the dated lines are computed from the landed
+    records themselves, whose arrival times fix which copy of a text is first.
+    """
+    keywords = po.as_keywords(tracked)
+    stream = status_stream.read_landing(spark, landing_dir)
+    rows = status_stream.capture_rows(stream, keywords)
+    sinks.run_to_end(status_stream.start_capture(rows, capture_dir, checkpoint_dir, available_now=True))
+    landed = spark.read.schema(status_stream.STATUS_SCHEMA).parquet(landing_dir)
+    tf.write_lines(capture_lines(landed, keywords), lines_path)
+
+
 def run_capture_to_dated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed statuses to the dated lines handed to the analysis."""
     return capture_lines(_statuses(spark, base_dir), _keywords(spark, base_dir))

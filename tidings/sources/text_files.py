@@ -60,14 +60,26 @@ def read_term_counts(spark: SparkSession, path: str, doc_type: str = "string") -
     )
 
 
-def write_lines(df: DataFrame, path: str) -> None:
-    """Write a one-string-column DataFrame as text, one value per line, replacing earlier output."""
-    df.write.mode("overwrite").text(path)
+def write_lines(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write a string column as text, one value per line, replacing earlier output.
+
+    With ``partition_by`` each value of that column gets its own folder.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.text(path)
 
 
-def write_results(df: DataFrame, path: str) -> None:
-    """Write rows as tab-separated values without quoting, replacing earlier output."""
-    df.write.mode("overwrite").options(**_TSV_OPTIONS).option("nullValue", "").csv(path)
+def write_results(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write rows as tab-separated values without quoting, replacing earlier output.
+
+    With ``partition_by`` each value of that column gets its own folder.
+    """
+    writer = df.write.mode("overwrite").options(**_TSV_OPTIONS).option("nullValue", "")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.csv(path)
 
 
 def write_sorted_results(df: DataFrame, path: str, *order) -> None:
