@@ -44,7 +44,7 @@ def test_dedup_restart_equals_batch(spark, tmp_path, base):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     run_in_two_parts(spark, tmp_path, f"{base}/statuses.parquet", "received_at",
                      lambda s: st.start_dedup(s, out, ck))
-    got = spark.read.schema(st.STATUS_SCHEMA).parquet(out)
+    got = st.read_dedup_table(spark, out)
     expected = po.keep_first(read_table(spark, base, "statuses"), ["status_id"], po.ARRIVAL_ORDER)
     assert multiset(got.collect()) == multiset(expected.select(*got.columns).collect())
 
@@ -64,8 +64,8 @@ def test_daily_sentiment_restart_equals_batch(spark, tmp_path, base):
     keywords = po.Keywords(read_table(spark, base, "tracked_keywords"))
     vocab = an.load_vocabulary(spark, base)
     run_in_two_parts(spark, tmp_path, f"{base}/statuses.parquet", "received_at",
-                     lambda s: sinks.start_update_sink(st.daily_sentiment_updates(s, keywords, vocab), out, ck))
-    got = sinks.latest_values(spark, out, ["topic", "date", "label"], ["n"])
+                     lambda s: st.start_daily_sentiment(s, keywords, vocab, out, ck))
+    got = st.running_counts(spark, out, ["topic", "date", "label"])
     firsts = po.keep_first(collection.captured(read_table(spark, base, "statuses"), keywords), ["status_id"], po.ARRIVAL_ORDER)
     per_topic = po.match_topics(firsts, keywords)
     flat = per_topic.withColumn("flat", collection.flatten_newlines("text"))
@@ -95,3 +95,16 @@ def test_capture_to_dated_lines_job(spark, tmp_path, base):
     expected = [r.value for r in collection.capture_lines(read_table(spark, base, "statuses"), keywords).collect()]
     assert sorted(got) == sorted(expected)
     assert st.read_capture(spark, str(tmp_path / "csv")).count() == st.capture_rows(read_table(spark, base, "statuses"), keywords).count()
+
+
+def test_pandas_state_first_arrivals_restart_equals_batch(spark, tmp_path, base):
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def start(stream):
+        rows = st.first_arrivals(stream).writeStream.format("parquet").option("checkpointLocation", ck)
+        return rows.trigger(availableNow=True).start(out)
+
+    run_in_two_parts(spark, tmp_path, f"{base}/statuses.parquet", "received_at", start)
+    got = spark.read.schema(st.STATUS_SCHEMA).parquet(out)
+    expected = po.keep_first(read_table(spark, base, "statuses"), ["status_id"], po.ARRIVAL_ORDER)
+    assert multiset(got.collect()) == multiset(expected.select(*got.columns).collect())

@@ -144,17 +144,47 @@ def _unflatten_status(flat: DataFrame) -> DataFrame:
     )
 
 
+_STATUS_COLUMNS = ["status_id", "created_at", "received_at", "user", "text", "lang", "retweeted_status"]
+
+
+def first_arrival_updates(stream: DataFrame) -> DataFrame:
+    """Update-mode aggregate per ``status_id``: its preferred record and when it was first seen.
+
+    ``first`` is the smallest record in arrival order (earliest
+    ``received_at``, then text and language, nulls first) over everything
+    seen; ``_first_seen`` and ``_last_seen`` are the timestamps of the
+    micro-batches in which the status was first and last seen -- Spark fixes
+    ``current_timestamp()`` per micro-batch and replays it on restart.  A
+    status is new in a micro-batch exactly when the two are equal, so a sink
+    can append each status once.  All of it runs in the JVM; the state per
+    status is one record, kept without a watermark.
+    """
+    order = [c for c in po.ARRIVAL_ORDER] + [c for c in _STATUS_COLUMNS if c not in po.ARRIVAL_ORDER]
+    stamped = stream.withColumn("_batch_ts", F.current_timestamp())
+    return stamped.groupBy("status_id").agg(
+        F.min(F.struct(*[F.col(c) for c in order])).alias("first"),
+        F.min("_batch_ts").alias("_first_seen"),
+        F.max("_batch_ts").alias("_last_seen"),
+    )
+
+
+def new_first_arrivals(updates: DataFrame) -> DataFrame:
+    """From one micro-batch of :func:`first_arrival_updates`, the statuses first seen in it."""
+    new = updates.filter(F.col("_first_seen") == F.col("_last_seen"))
+    return new.select(*[F.col(f"first.{c}").alias(c) for c in _STATUS_COLUMNS])
+
+
 def first_arrivals(stream: DataFrame, exact: bool = True) -> DataFrame:
-    """One row per ``status_id``: its first arrival; later repeats are suppressed forever.
+    """A streaming DataFrame of first arrivals, composable with later streaming operators.
 
     The state per status is a single flag, kept without a watermark so that
     a repeat is dropped however late it arrives.  With ``exact`` a Python
     state function picks, among copies landing in the same micro-batch, the
     earliest (then by text and language); it costs a few milliseconds of
-    Python per status.  ``exact=False`` uses Spark's own streaming
-    deduplication, which keeps only key state in the JVM and is far cheaper,
-    but keeps whichever copy of a micro-batch it meets first -- right when
-    redelivered copies are identical.
+    Python per status, so sinks that only need the deduplicated records use
+    :func:`first_arrival_updates` instead.  ``exact=False`` uses Spark's own
+    streaming deduplication, which keeps whichever copy of a micro-batch it
+    meets first -- right when redelivered copies are identical.
     """
     if not exact:
         return stream.dropDuplicates(["status_id"])
@@ -166,29 +196,72 @@ def first_arrivals(stream: DataFrame, exact: bool = True) -> DataFrame:
 
 
 def start_dedup(stream: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Append first arrivals to a Parquet table; the checkpoint holds the seen-set."""
-    writer = first_arrivals(stream).writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
+    """Append each status's first arrival to a Parquet table, once.
+
+    Each micro-batch writes the statuses first seen in it to its own
+    ``epoch=<id>`` folder (overwritten if the batch is retried), so a restart
+    from the checkpoint neither loses nor repeats a status.
+    """
+
+    def write_epoch(batch: DataFrame, epoch_id: int) -> None:
+        new_first_arrivals(batch).write.mode("overwrite").parquet(f"{table_dir}/epoch={epoch_id}")
+
+    writer = (
+        first_arrival_updates(stream).writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir).foreachBatch(write_epoch)
+    )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(table_dir)
+    return writer.start()
+
+
+def read_dedup_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The deduplicated status records written by :func:`start_dedup`."""
+    return spark.read.parquet(table_dir).select(*_STATUS_COLUMNS)
 
 
 # ---------------------------------------------------------------- running daily sentiment
 
 
-def daily_sentiment_updates(stream: DataFrame, tracked: DataFrame, vocab: pp.Vocabulary) -> DataFrame:
-    """Running ``(topic, date, label, n)`` over tracked originals, each status counted once."""
-    kept = first_arrivals(po.keep_tracked(stream.filter(F.col("retweeted_status").isNull()), tracked))
-    per_topic = po.match_topics(kept, tracked)
+def label_new_posts(firsts: DataFrame, tracked, vocab: pp.Vocabulary) -> DataFrame:
+    """``(topic, date, label, n)`` for a batch of first-arrival records of tracked originals."""
+    per_topic = po.match_topics(firsts, tracked)
     flat = per_topic.select("topic", "status_id", "created_at", flatten_newlines("text").alias("flat"))
-    tokens = pp.preprocess(keep_where(flat, lambda r: r["flat"] != ""), vocab, "flat")
-    score = pp.token_score(vocab, F.col("tokens"))
-    if score is None:
-        raise ValueError("lexicon too large to score a stream row by row")
-    labelled = tokens.select(
-        "topic", utc_date("created_at").alias("date"), sn.mean_label(score, F.size("tokens")).alias("label")
+    tokens = pp.preprocess(keep_where(flat, lambda r: r["flat"] != ""), vocab, "flat", keys=["topic", "status_id"])
+    scored = pp.score_tokens(tokens, vocab, keys=["topic", "status_id"]).withColumn("n_tokens", F.size("tokens"))
+    labelled = sn.label_by_mean(scored).withColumn("date", utc_date("created_at"))
+    return sn.count_by_label(labelled, "topic", "date").select("topic", "date", "label", "n")
+
+
+def start_daily_sentiment(
+    stream: DataFrame, tracked, vocab: pp.Vocabulary, output_dir: str, checkpoint_dir: str, available_now: bool = True
+):
+    """Running daily sentiment over tracked originals, each status counted once.
+
+    Every micro-batch labels the statuses first seen in it and writes the
+    count increments to ``epoch=<id>`` (idempotent on retry); the running
+    counts are the sums over epochs (:func:`running_counts`).
+    """
+    keywords = po.as_keywords(tracked)
+    kept = po.keep_tracked(stream.filter(F.col("retweeted_status").isNull()), keywords)
+
+    def write_epoch(batch: DataFrame, epoch_id: int) -> None:
+        label_new_posts(new_first_arrivals(batch), keywords, vocab).write.mode("overwrite").parquet(
+            f"{output_dir}/epoch={epoch_id}"
+        )
+
+    writer = (
+        first_arrival_updates(kept).writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir).foreachBatch(write_epoch)
     )
-    return labelled.groupBy("topic", "date", "label").agg(F.count(F.lit(1)).alias("n"))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def running_counts(spark: SparkSession, output_dir: str, keys: list[str]) -> DataFrame:
+    """The current counts: increments summed over all committed epochs."""
+    return spark.read.parquet(output_dir).groupBy(*keys).agg(F.sum("n").cast("long").alias("n"))
 
 
 # ---------------------------------------------------------------- entry points over the table
@@ -224,13 +297,13 @@ def run_stream_dedup_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
     """First arrivals of each status from the stream, read back from the table."""
     out, ck = _sink_and_checkpoint(spark, "dedup")
     sinks.run_to_end(start_dedup(_landing(spark, base_dir), out, ck))
-    return spark.read.schema(STATUS_SCHEMA).parquet(out)
+    return read_dedup_table(spark, out)
 
 
 def run_stream_daily_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final running daily sentiment counts per topic over the status stream."""
     out, ck = _sink_and_checkpoint(spark, "daily")
     vocab = load_vocabulary(spark, base_dir)
-    updates = daily_sentiment_updates(_landing(spark, base_dir), po.Keywords(read_table(spark, base_dir, "tracked_keywords")), vocab)
-    sinks.run_to_end(sinks.start_update_sink(updates, out, ck))
-    return sinks.latest_values(spark, out, ["topic", "date", "label"], ["n"])
+    keywords = po.Keywords(read_table(spark, base_dir, "tracked_keywords"))
+    sinks.run_to_end(start_daily_sentiment(_landing(spark, base_dir), keywords, vocab, out, ck))
+    return running_counts(spark, out, ["topic", "date", "label"])
