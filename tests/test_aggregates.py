@@ -125,3 +125,18 @@ def test_keyword_join_path_equals_inline_path(spark, data_root, monkeypatch):
     for name, rows in inline.items():
         joined = collection.__dict__[f"run_{name}"](spark, base).collect()
         assert multiset(joined) == multiset(rows), name
+
+
+def test_number_in_order_across_many_partitions_with_a_hot_document(spark):
+    rng = random.Random(3)
+    rows = sorted({("hot" if rng.random() < 0.4 else f"d{rng.randint(0, 30):02d}", f"w{rng.randint(0, 5000):05d}")
+                   for _ in range(6000)})
+    df = spark.createDataFrame(rows, "doc string, word string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = corpus.number_in_order(df, "doc", "word")
+        assert numbered.rdd.getNumPartitions() > 1
+        got = [(r.pos, r.doc, r.word) for r in numbered.orderBy("pos").collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == [(i + 1, d, w) for i, (d, w) in enumerate(rows)]

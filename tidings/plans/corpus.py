@@ -53,16 +53,22 @@ def tfidf_by_file(corpus: DataFrame) -> DataFrame:
 def number_in_order(df: DataFrame, major: str, minor: str) -> DataFrame:
     """Add ``pos``: 1-based position in ``(major, minor)`` order, with no gaps.
 
-    Position = rows of all smaller ``major`` values + rank within ``major``.
-    The per-``major`` totals are small and summed in order; the rank runs
-    per ``major`` group, so no single task sees the whole table.
+    The rows are range-partitioned and sorted on ``(major, minor)`` -- Spark
+    samples the boundaries, so even one huge document is split over many
+    tasks -- and materialized.  Each row's position is then the number of rows
+    in earlier partitions (a running sum over one count per partition) plus
+    its place inside its own partition.
     """
-    df = materialize(df)
-    sizes = df.groupBy(major).agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy(major).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(major, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy(major).orderBy(minor))
-    return df.join(offsets, major).select("*", (F.col("_offset") + within).cast("long").alias("pos")).drop("_offset")
+    ordered = df.repartitionByRange(major, minor).sortWithinPartitions(major, minor)
+    numbered = materialize(
+        ordered.withColumn("_part", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+    )
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    pos = (F.col("_offset") + F.col("_row") + 1).cast("long").alias("pos")
+    return numbered.join(F.broadcast(offsets), "_part").select(*df.columns, pos)
 
 
 def sorted_tfidf_export(corpus: DataFrame) -> DataFrame:
