@@ -140,3 +140,12 @@ def test_number_in_order_across_many_partitions_with_a_hot_document(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert got == [(i + 1, d, w) for i, (d, w) in enumerate(rows)]
+
+
+def test_newest_per_group_with_one_hot_second(spark):
+    second = datetime.datetime(2020, 10, 25, 12, 0, 0)
+    rows = [(i, "hot", second + datetime.timedelta(microseconds=i % 7)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "post_id bigint, topic string, ts timestamp")
+    got = sorted(r.post_id for r in po.newest_per_group(df, "topic", 37).collect())
+    expected = sorted(r[0] for r in sorted(rows, key=lambda r: (r[2], r[0]), reverse=True)[:37])
+    assert got == expected

@@ -233,6 +233,9 @@ def _utc_midnight_col(date_col: str) -> Column:
 
 # ---------------------------------------------------------------- first-of-group and caps
 
+# Hash slices for ranking the boundary second of a per-group cap.
+BOUNDARY_SLICES = 64
+
 # Order of preference among the records of one status: earliest arrival,
 # then text and language (nulls first), so tied arrivals resolve the same
 # way in batch and streaming runs.
@@ -274,13 +277,17 @@ def newest_per_group(df: DataFrame, group: str, n: int | Column, ts: str = "ts",
     hist = hist.withColumn("_above", F.coalesce(F.sum("_cnt").over(w), F.lit(0))).filter(F.col("_above") < F.col("_n"))
     joined = with_sec.join(hist, [group, "_sec"])
     whole = joined.filter(F.col("_above") + F.col("_cnt") <= F.col("_n"))
-    rank = F.row_number().over(Window.partitionBy(group, "_sec").orderBy(F.col(ts).desc(), F.col(tiebreak).desc()))
-    boundary = (
-        joined.filter(F.col("_above") + F.col("_cnt") > F.col("_n"))
-        .withColumn("_r", rank)
-        .filter(F.col("_above") + F.col("_r") <= F.col("_n"))
-        .drop("_r")
+    order = [F.col(ts).desc(), F.col(tiebreak).desc()]
+    need = F.col("_n") - F.col("_above")
+    # The boundary second is ranked in hash slices first, so even a second
+    # holding a large share of a group's rows is spread over many tasks.
+    sliced = joined.filter(F.col("_above") + F.col("_cnt") > F.col("_n")).withColumn(
+        "_slice", F.pmod(F.xxhash64(F.col(tiebreak)), F.lit(BOUNDARY_SLICES))
     )
+    first = sliced.withColumn("_r", F.row_number().over(Window.partitionBy(group, "_sec", "_slice").orderBy(*order)))
+    first = first.filter(F.col("_r") <= need).drop("_r", "_slice")
+    rank = F.row_number().over(Window.partitionBy(group, "_sec").orderBy(*order))
+    boundary = first.withColumn("_r", rank).filter(F.col("_r") <= need).drop("_r")
     return whole.unionByName(boundary).select(*df.columns)
 
 
