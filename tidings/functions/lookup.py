@@ -24,8 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most entries turned into a constant expression; larger dictionaries
-# are applied with joins instead.
-MAX_INLINE_ENTRIES = 100_000
+# are applied with joins instead.  The constant travels inside the stage's
+# task binary, which Spark broadcasts once per executor, so a full lemma
+# list of a few hundred thousand forms stays cheap to ship.
+MAX_INLINE_ENTRIES = 500_000
 
 # Target number of keys per hash bucket.
 KEYS_PER_BUCKET = 2
