@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 # The most entries turned into a constant expression; larger dictionaries
 # are applied with joins instead.  The constant travels inside the stage's
-# task binary, which Spark broadcasts once per executor, so a full lemma
-# list of a few hundred thousand forms stays cheap to ship.
-MAX_INLINE_ENTRIES = 500_000
+# task binary (broadcast once per executor) but is rebuilt in every task, so
+# its cost grows with the dictionary; past about this size the join is cheaper.
+MAX_INLINE_ENTRIES = 100_000
 
 # Target number of keys per hash bucket.
 KEYS_PER_BUCKET = 2
