@@ -17,7 +17,7 @@ under ``base_dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.dates import dated_line_time, day_bucket, utc_date, utc_day_of_month
@@ -395,8 +395,9 @@ def author_share(statuses: DataFrame, tracked, threshold: float = AUTHOR_SHARE_T
     """``(topic, date, author_id, author, n, share)`` for authors writing at least ``threshold`` of a topic-day.
 
     Posts are tracked originals, each status once; an automated account that
-    dominates a topic stands out.  Per-author counts and per-day totals are
-    both map-side combined aggregates; the totals join back as a small table.
+    dominates a topic stands out.  Per-author counts are a map-side combined
+    aggregate; the day's total is a window over those counts, whose groups
+    hold one row per author and day however many posts there are.
     """
     keywords = po.as_keywords(tracked)
     firsts = po.keep_first(captured(statuses, keywords), ["status_id"], po.ARRIVAL_ORDER)
@@ -404,8 +405,8 @@ def author_share(statuses: DataFrame, tracked, threshold: float = AUTHOR_SHARE_T
     by_author = per_topic.groupBy("topic", "date", F.col("user.id").alias("author_id")).agg(
         F.count(F.lit(1)).alias("n"), F.min("user.screen_name").alias("author")
     )
-    totals = per_topic.groupBy("topic", "date").agg(F.count(F.lit(1)).alias("_total"))
-    shared = by_author.join(totals, ["topic", "date"]).withColumn("share", F.col("n") / F.col("_total"))
+    total = F.sum("n").over(Window.partitionBy("topic", "date"))
+    shared = by_author.withColumn("share", F.col("n") / total)
     return shared.filter(F.col("share") >= threshold).select("topic", "date", "author_id", "author", "n", "share")
 
 
