@@ -22,17 +22,28 @@ def shared_root(spark: SparkSession) -> str:
     created and registered as the checkpoint folder; on a cluster an unset
     value is an error, since a machine-local folder would not be shared.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    sc = _context(spark)
+    if not root and sc is not None:
+        root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="tidings-")
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     spark.conf.set(CHECKPOINT_DIR_KEY, root)
     return root
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared root for one run's output or state."""
     return f"{shared_root(spark)}/tidings/{purpose}-{uuid.uuid4().hex[:12]}"
@@ -46,7 +57,7 @@ def materialize(df: DataFrame) -> DataFrame:
     (scan, cleaning, lookups, first shuffle) would run once per branch.  The
     checkpoint is reliable -- lost executors re-read it rather than recompute.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
+    sc = _context(df.sparkSession)
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_root(df.sparkSession))
     return df.checkpoint(eager=True)
