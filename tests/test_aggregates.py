@@ -75,7 +75,7 @@ def test_number_in_order_is_dense(spark):
 
 def test_frequent_words_bounds(spark, data_root):
     base = f"{data_root}/sf0.01"
-    pre, _ = an._preprocessed(spark, base)
+    pre, _ = an.preprocessed_lines(spark, base)
     got = {(r.file_name, r.word): r.est_n for r in sketches.frequent_words(pre, "tokens", by=("file_name",)).collect()}
     counts = Counter()
     totals = Counter()

@@ -304,8 +304,8 @@ def drop_blank_posts(posts: DataFrame, ts: str = "ts", text: str = "text") -> Da
     return posts.filter(F.col(ts).isNotNull() & F.col(text).isNotNull() & (flatten_newlines(text) != ""))
 
 
-def to_dated_lines(posts: DataFrame, ts: str = "ts", text: str = "text") -> Column:
-    """``M/d/yyyy HH:mm`` (UTC), one space, then the flattened text."""
+def dated_line(ts: str = "ts", text: str = "text") -> Column:
+    """A post as one dated line: ``M/d/yyyy HH:mm`` (UTC), one space, then the flattened text."""
     return F.concat(dated_line_time(F.col(ts)), F.lit(" "), flatten_newlines(text))
 
 

@@ -92,7 +92,8 @@ def _lines(spark, base_dir):
     return spread(read_table(spark, base_dir, "dated_lines"))
 
 
-def _preprocessed(spark, base_dir, lexicon=False):
+def preprocessed_lines(spark: SparkSession, base_dir: str, lexicon: bool = False):
+    """Preprocessed dated lines under ``base_dir`` and the vocabulary that made them."""
     vocab = load_vocabulary(spark, base_dir, lexicon)
     return pp.preprocess_dated_lines(_lines(spark, base_dir), vocab), vocab
 
@@ -144,44 +145,44 @@ def run_remove_stopwords(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_preprocess_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(line_no, file_name, date_token, tokens)``: the current preprocessing."""
-    pre, _ = _preprocessed(spark, base_dir)
+    pre, _ = preprocessed_lines(spark, base_dir)
     return pre
 
 
 def run_score_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(line_no, score, n_tokens)`` for each preprocessed line."""
-    pre, vocab = _preprocessed(spark, base_dir, lexicon=True)
+    pre, vocab = preprocessed_lines(spark, base_dir, lexicon=True)
     return scored_lines(pre, vocab).select("line_no", "score", "n_tokens")
 
 
 def run_label_by_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(line_no, label)`` by the truncated mean score."""
-    pre, vocab = _preprocessed(spark, base_dir, lexicon=True)
+    pre, vocab = preprocessed_lines(spark, base_dir, lexicon=True)
     return sn.label_by_mean(scored_lines(pre, vocab)).select("line_no", "label")
 
 
 def run_label_by_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(line_no, label)`` by the sign of the summed score."""
-    pre, vocab = _preprocessed(spark, base_dir, lexicon=True)
+    pre, vocab = preprocessed_lines(spark, base_dir, lexicon=True)
     return sn.label_by_sum(scored_lines(pre, vocab)).select("line_no", "label")
 
 
 def run_daily_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(file_name, date, label, n)``: the daily sentiment report."""
-    pre, vocab = _preprocessed(spark, base_dir, lexicon=True)
+    pre, vocab = preprocessed_lines(spark, base_dir, lexicon=True)
     return daily_sentiment(scored_lines(pre, vocab))
 
 
 def run_sentiment_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(file_name, label, n)``: lines per file and summed-score label."""
-    pre, vocab = _preprocessed(spark, base_dir, lexicon=True)
+    pre, vocab = preprocessed_lines(spark, base_dir, lexicon=True)
     labelled = sn.label_by_sum(scored_lines(pre, vocab))
     return sn.count_by_label(labelled, "file_name").select("file_name", "label", "n")
 
 
 def run_bucket_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(file_name, doc, word, n)``: token counts per file and period."""
-    pre, _ = _preprocessed(spark, base_dir)
+    pre, _ = preprocessed_lines(spark, base_dir)
     return bucket_word_counts(pre)
 
 
@@ -212,7 +213,7 @@ def run_inverse_doc_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_tfidf_by_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(file_name, doc, word, tfidf)`` with the fixed corpus size of 15."""
-    pre, _ = _preprocessed(spark, base_dir)
+    pre, _ = preprocessed_lines(spark, base_dir)
     return tfidf_by_bucket(bucket_word_counts(pre))
 
 
@@ -223,13 +224,13 @@ def run_analyze_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_distinct_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(file_name, line, n)``: identical preprocessed lines collapsed."""
-    pre, _ = _preprocessed(spark, base_dir)
+    pre, _ = preprocessed_lines(spark, base_dir)
     return preprocessed_line_text(pre).groupBy("file_name", "line").agg(F.count(F.lit(1)).alias("n"))
 
 
 def run_top_words_by_topic(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """``(file_name, rank, word, n)``: the k most frequent preprocessed tokens per file."""
-    pre, _ = _preprocessed(spark, base_dir)
+    pre, _ = preprocessed_lines(spark, base_dir)
     counts = terms.count_words(pre, "tokens", by=("file_name",))
     return terms.top_k(counts, k, by=("file_name",))
 
@@ -336,5 +337,5 @@ def tfidf_by_bucket_job(spark: SparkSession, counts_path: str, output_dir: str,
 
 def run_approx_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(file_name, word, est_n)``: each file's frequent preprocessed tokens, by sketch."""
-    pre, _ = _preprocessed(spark, base_dir)
+    pre, _ = preprocessed_lines(spark, base_dir)
     return sketches.frequent_words(pre, "tokens", by=("file_name",))

@@ -116,7 +116,7 @@ def run_drop_blank_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_to_dated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(post_id, topic, value)``: each timed post with text as one dated line."""
     posts = run_read_search_csv(spark, base_dir).filter(F.col("ts").isNotNull() & F.col("text").isNotNull())
-    return posts.select("post_id", "topic", po.to_dated_lines(posts).alias("value"))
+    return posts.select("post_id", "topic", po.dated_line().alias("value"))
 
 
 def run_cap_posts(spark: SparkSession, base_dir: str, n: int = 10_000) -> DataFrame:
