@@ -108,3 +108,15 @@ def test_pandas_state_first_arrivals_restart_equals_batch(spark, tmp_path, base)
     got = spark.read.schema(st.STATUS_SCHEMA).parquet(out)
     expected = po.keep_first(read_table(spark, base, "statuses"), ["status_id"], po.ARRIVAL_ORDER)
     assert multiset(got.collect()) == multiset(expected.select(*got.columns).collect())
+
+
+def test_streams_over_an_empty_landing_folder(spark, tmp_path, base):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    sinks.run_to_end(st.start_dedup(st.read_landing(spark, str(landing)), str(tmp_path / "d"), str(tmp_path / "c1")))
+    assert st.read_dedup_table(spark, str(tmp_path / "d")).count() == 0
+    keywords = po.Keywords(read_table(spark, base, "tracked_keywords"))
+    vocab = an.load_vocabulary(spark, base)
+    sinks.run_to_end(st.start_daily_sentiment(st.read_landing(spark, str(landing)), keywords, vocab,
+                                              str(tmp_path / "s"), str(tmp_path / "c2")))
+    assert st.running_counts(spark, str(tmp_path / "s"), ["topic", "date", "label"]).count() == 0

@@ -33,4 +33,6 @@ def run_stream_bucket_word_counts(spark: SparkSession, base_dir: str) -> DataFra
     stream = read_landing(spark, base_dir, DATED_LINE_SCHEMA, file_glob="dated_lines.parquet")
     query = sinks.start_update_sink(bucket_word_count_updates(stream, vocab), f"{root}/out", f"{root}/checkpoint")
     sinks.run_to_end(query)
-    return sinks.latest_values(spark, f"{root}/out", ["file_name", "doc", "word"], ["n"])
+    return sinks.latest_values(
+        spark, f"{root}/out", ["file_name", "doc", "word"], ["n"], "file_name string, doc int, word string, n bigint"
+    )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,9 +37,21 @@ def start_update_sink(
     return writer.start()
 
 
-def latest_values(spark: SparkSession, output_dir: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def read_epochs(spark: SparkSession, output_dir: str, schema: str | None = None) -> DataFrame:
+    """Everything the epochs under ``output_dir`` wrote; empty when no epoch ran yet."""
+    try:
+        return spark.read.parquet(output_dir)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], f"{schema}, epoch int")
+
+
+def latest_values(
+    spark: SparkSession, output_dir: str, keys: Sequence[str], columns: Sequence[str], schema: str | None = None
+) -> DataFrame:
     """The current row per key: the one written by the latest epoch."""
-    updates = spark.read.parquet(output_dir)
+    updates = read_epochs(spark, output_dir, schema)
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*columns), "epoch").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in columns])
 

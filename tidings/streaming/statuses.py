@@ -217,7 +217,7 @@ def start_dedup(stream: DataFrame, table_dir: str, checkpoint_dir: str, availabl
 
 def read_dedup_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The deduplicated status records written by :func:`start_dedup`."""
-    return spark.read.parquet(table_dir).select(*_STATUS_COLUMNS)
+    return sinks.read_epochs(spark, table_dir, STATUS_SCHEMA).select(*_STATUS_COLUMNS)
 
 
 # ---------------------------------------------------------------- running daily sentiment
@@ -259,9 +259,13 @@ def start_daily_sentiment(
     return writer.start()
 
 
-def running_counts(spark: SparkSession, output_dir: str, keys: list[str]) -> DataFrame:
+DAILY_COUNTS_SCHEMA = "topic string, date date, label string, n bigint"
+
+
+def running_counts(spark: SparkSession, output_dir: str, keys: list[str], schema: str = DAILY_COUNTS_SCHEMA) -> DataFrame:
     """The current counts: increments summed over all committed epochs."""
-    return spark.read.parquet(output_dir).groupBy(*keys).agg(F.sum("n").cast("long").alias("n"))
+    increments = sinks.read_epochs(spark, output_dir, schema)
+    return increments.groupBy(*keys).agg(F.sum("n").cast("long").alias("n"))
 
 
 # ---------------------------------------------------------------- entry points over the table
