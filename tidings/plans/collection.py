@@ -28,7 +28,7 @@ from tidings.operators import sentiment as sn
 from tidings.operators import terms, tfidf
 from tidings.operators.rows import keep_where
 from tidings.plans import analysis as an
-from tidings.session import fresh_folder
+from tidings.session import fresh_folder, materialize
 from tidings.sources import csv_posts as cp
 from tidings.sources import text_files as tf
 from tidings.sources.tables import read_table, spread
@@ -410,6 +410,29 @@ def author_share(statuses: DataFrame, tracked, threshold: float = AUTHOR_SHARE_T
     return shared.filter(F.col("share") >= threshold).select("topic", "date", "author_id", "author", "n", "share")
 
 
+def repeated_text_share(statuses: DataFrame, tracked) -> DataFrame:
+    """``(topic, date, n, n_repeat, share)``: tracked original posts per topic and UTC day, and
+    how many repeat an exact raw text the topic already had (by posting time, then status id).
+
+    The posts are materialized once, as the day totals and the first-of-text
+    counts both read them; first-of-text is a map-side combined ``min_by``,
+    so a headline repeated thousands of times costs a row per task.
+    """
+    keywords = po.as_keywords(tracked)
+    firsts = po.keep_first(captured(statuses, keywords), ["status_id"], po.ARRIVAL_ORDER)
+    per_topic = materialize(po.match_topics(firsts, keywords).select("topic", "status_id", "created_at", "text"))
+    totals = per_topic.groupBy("topic", utc_date("created_at").alias("date")).agg(F.count(F.lit(1)).alias("n"))
+    text_firsts = po.keep_first(per_topic, ["topic", "text"], ["created_at", "status_id"])
+    new = text_firsts.groupBy("topic", utc_date("created_at").alias("date")).agg(F.count(F.lit(1)).alias("_new"))
+    out = totals.join(new, ["topic", "date"], "left").withColumn("n_repeat", F.col("n") - F.coalesce("_new", F.lit(0)))
+    return out.select("topic", "date", "n", F.col("n_repeat").cast("long"), (F.col("n_repeat") / F.col("n")).alias("share"))
+
+
+def run_repeated_text_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each topic-day's tracked posts that repeat an earlier text."""
+    return repeated_text_share(_statuses(spark, base_dir), _keywords(spark, base_dir))
+
+
 def run_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """How late tracked records land, per topic and day."""
     return late_arrivals(_statuses(spark, base_dir), _keywords(spark, base_dir))

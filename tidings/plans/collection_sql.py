@@ -216,3 +216,16 @@ p AS (SELECT t.topic, CAST(f.created_at AS DATE) AS date, f."user".id AS author_
 c AS (SELECT topic, date, author_id, min(sn) AS author, count(*) AS n FROM p GROUP BY topic, date, author_id),
 a AS (SELECT *, n / sum(n) OVER (PARTITION BY topic, date) AS share FROM c)
 SELECT topic, date, author_id, author, CAST(n AS BIGINT) AS n, share FROM a WHERE share >= 0.05"""
+
+REPEATED_TEXT_SHARE = f"""
+WITH {CAPTURED_CTE},
+firsts AS (
+  SELECT * FROM captured
+  QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY received_at, text NULLS FIRST, lang NULLS FIRST) = 1),
+per_topic AS (SELECT DISTINCT f.status_id, k.topic FROM firsts f JOIN {TRACK} k ON contains(lower(f.text), k.kw)),
+p AS (SELECT t.topic, f.status_id, f.created_at, f.text FROM per_topic t JOIN firsts f USING (status_id)),
+r AS (SELECT topic, CAST(created_at AS DATE) AS date,
+             row_number() OVER (PARTITION BY topic, text ORDER BY created_at, status_id) AS k FROM p)
+SELECT topic, date, CAST(count(*) AS BIGINT) AS n, CAST(count(*) FILTER (WHERE k > 1) AS BIGINT) AS n_repeat,
+       count(*) FILTER (WHERE k > 1) / count(*) AS share
+FROM r GROUP BY ALL"""
