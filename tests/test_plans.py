@@ -10,7 +10,8 @@ QUERIES = [
     analysis.run_daily_sentiment, analysis.run_tfidf_by_bucket, analysis.run_top_words_by_topic,
     analysis.run_approx_top_words, collection.run_topic_daily_sentiment, collection.run_topic_period_keywords,
     collection.run_collect_search, collection.run_cap_posts, collection.run_search_period_keywords,
-    collection.run_capture_to_dated_lines, collection.run_author_share, corpus.run_tfidf_by_file,
+    collection.run_capture_to_dated_lines, collection.run_author_share, collection.run_late_arrivals,
+    collection.run_repeated_text_share, corpus.run_tfidf_by_file,
     corpus.run_sorted_tfidf_export, staged.run_staged_sentiment,
 ]
 DICTIONARIES = {"lexicon.parquet", "stopwords.parquet", "lemma_lines.parquet", "tracked_keywords.parquet"}
