@@ -64,7 +64,7 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TEXTS = [
     "It's a  test", " lead", "trail ", "a \n b", "a\nb c", None, "", "x <|endoftext|> y", "tab\t q", "no  break", "é ü 漢字 12 3,4!",
     "word " * 3000 + "end",
-]
+]
 
 
 def test_token_files_round_trip(spark, tmp_path):

@@ -83,9 +83,9 @@ def link_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     and bit count. A tile pair returns links that connect its near
     fingerprints, not every pair of them.
     """
-    count = lambda i: F.bit_count(F.shiftrightunsigned("fingerprint", 16 * i).bitwiseAND(F.lit(0xFFFF)))
-    key = lambda counts: sum((c * 64**i for i, c in enumerate(counts)), F.lit(0))
-    prints = saved(prints.select("id", "fingerprint", key([count(i) for i in range(BLOCKS)]).cast("int").alias("counts")), "prints")
+    blocks = [F.shiftrightunsigned("fingerprint", 16 * i).bitwiseAND(F.lit(0xFFFF)) for i in range(BLOCKS)]
+    counts = sum((F.bit_count(block) * 64**i for i, block in enumerate(blocks)), F.lit(0)).cast("int").alias("counts")
+    prints = saved(prints.select("id", "fingerprint", counts), "prints")
     # At most 17^4 population counts exist, so their sizes always fit a broadcast.
     sizes = prints.groupBy("counts").agg(F.ceil(F.count("*") / TILE).alias("parts"))
     tiles = (
@@ -99,7 +99,7 @@ def link_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     left = tiles.select(
         F.col("counts").alias("own"), F.col("part").alias("own_part"), F.col("ids").alias("a_ids"),
         F.col("prints").alias("a_prints"), F.explode(F.transform(steps, lambda s: s + F.col("counts"))).alias("counts"),
-    )
+    )
     pairs = left.join(tiles, "counts").where("own <> counts or own_part <= part")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

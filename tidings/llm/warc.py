@@ -199,7 +199,7 @@ def _row(record: dict, payloads: bool) -> tuple:
     return (
         _page(fields["WARC-Record-ID"]), int(record["http"]["Content-Length"]), digest, fields["WARC-Type"],
         _page(fields.get("WARC-Refers-To")), fields["WARC-Target-URI"], payload if payloads else None,
-    )
+    )
 
 
 def read_archives(index: DataFrame, folder: str, payloads: bool = False) -> DataFrame:
