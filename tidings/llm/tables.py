@@ -19,6 +19,11 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def dealt(files: DataFrame) -> DataFrame:
+    """Rows that each name a file to read, spread over the cluster; adaptive execution would put them in one task."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism * 4)
+
+
 def file_system(uri: str):
     """The pyarrow file system and the path in it of a shared folder's URI or absolute path.
 

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidings.llm.tables import file_system, read_documents, saved
+from tidings.llm.tables import dealt, file_system, read_documents, saved
 from tidings.session import fresh_folder
 
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("n_tokens", "<u4")])
@@ -183,9 +183,7 @@ def describe_token_files(shards: DataFrame, folder: str) -> DataFrame:
                 out = pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
                 yield out.astype({"doc_id": "Int64"})
 
-    files = saved(placed, "token-starts")
-    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism * 4)
-    return spread.mapInPandas(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return dealt(saved(placed, "token-starts")).mapInPandas(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def run_token_files(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm.tables import file_system, saved
+from tidings.llm.tables import dealt, file_system, saved
 from tidings.session import fresh_folder
 
 # The seekable format's skippable-frame and seek-table magic numbers.
@@ -218,8 +218,7 @@ def read_archives(index: DataFrame, folder: str, payloads: bool = False) -> Data
                     for place in seek_table(file, info.size):
                         yield _frame_rows(_row(r, payloads) for r in parse_records(read_frame(file, *place)))
 
-    bundles = index.select("bundle").distinct()
-    return bundles.mapInPandas(read, RECORD_SCHEMA)
+    return dealt(index.select("bundle").distinct()).mapInPandas(read, RECORD_SCHEMA)
 
 
 def fetch_records(index: DataFrame, folder: str) -> DataFrame:
