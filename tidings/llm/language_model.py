@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from tidings.llm.tables import read_documents, saved
 
 RANGE = 2_000_000  # rare words of texts that one task counts, about
-DISCOUNT, STRENGTH = 0.75, 1.0
+STRENGTH = 1.0
+DISCOUNT, RARE_DISCOUNT = 0.5, 0.75  # rare words are mostly new ones
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -156,22 +157,25 @@ def count_of_counts(packed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return found["times"].to_numpy(np.int64), found["words"].to_numpy(np.int64)
 
 
-def seat(customers: np.ndarray, pull: np.ndarray, draw: np.random.Generator) -> np.ndarray:
+def seat(customers: np.ndarray, pull: np.ndarray, draw: np.random.Generator, discount: float = DISCOUNT) -> np.ndarray:
     """Tables that the customers of each dish take when they are seated anew, one after the other.
 
     The customer after n others at t tables opens a table with odds ``pull``
-    to n - t * DISCOUNT. The number of customers until the next new table is
-    drawn at once: it is geometric with a beta-distributed probability.
+    to n - t * ``discount``. From the 32nd on they come in groups of a
+    sixteenth of those seated, within which the odds are taken as constant.
     """
     tables = np.minimum(customers, 1)
     active = np.flatnonzero(customers > 1)
-    seated = np.ones(len(active))
+    seated, opened = np.ones(len(active), np.int64), np.ones(len(active), np.int64)
+    left, draws = customers[active] - 1, pull[active]
     while len(active):
-        chance = draw.beta(np.maximum(pull[active], 1e-12), seated - DISCOUNT * tables[active])
-        seated = seated + draw.geometric(np.clip(chance, 1e-15, 1))
-        on = seated <= customers[active]
-        active, seated = active[on], seated[on]
-        tables[active] += 1
+        group = np.minimum(np.maximum(seated // 16, 1), left)
+        opened += draw.binomial(group, draws / (draws + seated - discount * opened))
+        seated, left = seated + group, left - group
+        if not left.all():
+            done, on = left == 0, left > 0
+            tables[active[done]] = opened[done]
+            active, seated, opened, left, draws = (x[on] for x in (active, seated, opened, left, draws))
     return tables
 
 
@@ -200,16 +204,16 @@ def rare_predictions(times: np.ndarray, words: np.ndarray, distinct: int, sweeps
     draw, tables = np.random.default_rng(seed), np.ones(len(times))
     mean, unknown, total = np.zeros(len(times)), 0.0, STRENGTH + (times * words).sum()
     for _ in range(sweeps):
-        spare = (STRENGTH + DISCOUNT * (tables * words).sum()) / (distinct + 1)
-        mean += (times - DISCOUNT * tables + spare) / total / sweeps
+        spare = (STRENGTH + RARE_DISCOUNT * (tables * words).sum()) / (distinct + 1)
+        mean += (times - RARE_DISCOUNT * tables + spare) / total / sweeps
         unknown += spare / total / sweeps
-        seatings = seat(np.repeat(times, 16), np.full(16 * len(times), spare), draw)  # words of equal counts are alike
+        seatings = seat(np.repeat(times, 16), np.full(16 * len(times), spare), draw, RARE_DISCOUNT)  # words of equal counts are alike
         tables = seatings.reshape(-1, 16).mean(1)
     return mean, unknown
 
 
 def score_texts(
-    docs: DataFrame, learn: Column, frequent: int = 8192, contexts: int = 256, chains: int = 4, sweeps: int = 8, burn_in: int = 3
+    docs: DataFrame, learn: Column, frequent: int = 8192, contexts: int = 256, chains: int = 3, sweeps: int = 6, burn_in: int = 2
 ) -> DataFrame:
     """Log10 probability of each text of ``docs`` (doc_id, text) under a model of the rows where ``learn`` holds.
 

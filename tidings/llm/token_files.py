@@ -15,6 +15,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -57,43 +58,58 @@ def read_record(file) -> bytes | None:
 
 
 class WordCachingEncoder:
-    """Encodes texts as the tokenizer does, each distinct space-led word once.
-
-    A byte-level BPE never merges across a single space between two words, so
-    the ids of a text are those of its words in a row. Texts with other runs of
-    white space around spaces are encoded whole. At ``max_words`` the cache
-    starts anew, which bounds its memory and never changes a result.
+    """Encodes texts as a byte-level BPE does, each distinct space-led word once.
+
+    Such a tokenizer never merges across a single space between two words, so
+    the ids of a text are those of its words in a row. New words are encoded
+    together, and a token that starts with a space starts the next word. Texts
+    with other runs of white space around spaces are encoded whole. Once the
+    cache holds ``max_words``, further words are encoded for each batch, which
+    bounds its memory and never changes a result.
     """
 
-    def __init__(self, tokenizer_json: str, dtype: np.dtype, max_words: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, dtype: np.dtype, max_words: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.dtype, self.max_words = dtype, max_words
         self.words: dict[str, bytes] = {}
-        specials = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        vocabulary = self.tokenizer.get_vocab()
+        self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.starts_word[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # a space
+        specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join([r"^ ", r" $", r" \s", r"\s ", *map(re.escape, specials)]))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.dtype).tobytes() for x in found]
 
-    def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            if self.whole.search(text):
-                yield self._encode([text])[0]
-                continue
-            first, *rest = text.split(" ")
-            if len(self.words) > self.max_words:
-                self.words.clear()
-            known = self.words
-            if new := [w for w in {*rest} if w not in known]:
-                known.update(zip(new, self._encode([f" {w}" for w in new])))
-            yield (self._encode([first])[0] if first else b"") + b"".join([known[w] for w in rest])
-
-
-_ENCODERS: dict[tuple, WordCachingEncoder] = {}
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        ids = np.frombuffer(self._encode(["".join([f" {w}" for w in words])])[0], self.dtype)
+        edges = (np.append(np.flatnonzero(self.starts_word[ids]), len(ids)) * self.dtype.itemsize).tolist()
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in zip(edges, edges[1:])]
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as bytes."""
+        split = [None if self.whole.search(text) else text.split(" ") for text in texts]
+        known = self.words
+        new = [w for w in {w for words in split if words for w in words[1:]} if w not in known]
+        for start in range(0, len(new), 10_000):
+            some = new[start : start + 10_000]
+            known.update(zip(some, self._encode_words(some), strict=True))
+        firsts = iter(self._encode([text if words is None else words[0] for text, words in zip(texts, split)]))
+        out = [first + b"".join([known[w] for w in (words or ())[1:]]) for first, words in zip(firsts, split)]
+        for word in new[max(0, self.max_words - len(known) + len(new)) :]:
+            del known[word]
+        return out
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str, dtype: str) -> WordCachingEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return WordCachingEncoder(tokenizer_json, np.dtype(dtype))
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0) -> DataFrame:
@@ -115,8 +131,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     system.create_dir(path, recursive=True)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key = tokenizer_path, dtype.str
-        encode = _ENCODERS.get(key) or _ENCODERS.setdefault(key, WordCachingEncoder(shipped.value, dtype))
+        encode = shared_encoder(shipped.value, dtype.str)
         end = np.array([end_id], dtype).tobytes()
         shard = TaskContext.get().partitionId()
         name = f"tokens-{shard:05d}-{uuid.uuid4().hex}"
@@ -125,7 +140,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         for batch in batches:
             file = file or system.open_output_stream(f"{path}/{name}.rec")
             ids = batch["doc_id"].fillna(NO_ID).astype("int64")
-            for doc_id, tokens in zip(ids, encode(batch["text"].fillna(""))):
+            for doc_id, tokens in zip(ids, encode(batch["text"].fillna("").to_list())):
                 tokens += end
                 record = frame_record(struct.pack("<qB", doc_id, dtype.itemsize) + tokens)
                 file.write(record)
