@@ -116,15 +116,30 @@ def test_token_search_matches_whole_tokens(spark):
     assert got == [(1, 0), (2, 3), (3, 5)]
 
 
-def test_keyword_join_path_equals_inline_path(spark, data_root, monkeypatch):
-    from oracle import multiset
-
-    base = f"{data_root}/odd"
-    inline = {n: collection.__dict__[f"run_{n}"](spark, base).collect() for n in ("filter_keywords", "search_posts", "capture_to_dated_lines")}
-    monkeypatch.setattr(po, "MAX_INLINE_KEYWORDS", 0)
-    for name, rows in inline.items():
-        joined = collection.__dict__[f"run_{name}"](spark, base).collect()
-        assert multiset(joined) == multiset(rows), name
+def test_thousands_of_keywords_match_brute_force(spark):
+    # Made-up posts and keywords.
+    day = datetime.date(2020, 10, 25)
+    words = [(i, f"t{i % 3}", f"Key{i:04d}x", None if i % 2 else day, None, None) for i in range(5000)]
+    table = "keyword_id int, topic string, keyword string, since date, until date, max_posts int, mode string"
+    tracked = spark.createDataFrame([(w[0], *w[1:], mode) for w in words for mode in ("track", "search")], table)
+    times = [datetime.datetime(2020, 10, 24, 12), datetime.datetime(2020, 10, 26)]
+    texts = ["key0003X and KEY0004x", "key4999x", "nothing", None, "", "key0001xkey0002x"]
+    posts = [(i, t, times[i % 2]) for i, t in enumerate(texts * 2 + ["key0004x"])]
+    df = spark.createDataFrame(posts, "id int, text string, created_at timestamp")
+    hits = [(i, w, at) for i, t, at in posts for w in words if w[2].lower() in (t or "").lower()]
+    assert hits
+    assert {(r.id, r.topic) for r in po.match_topics(df, tracked).collect()} == {(i, w[1]) for i, w, _ in hits}
+    assert {r.id for r in po.keep_tracked(df, tracked).collect()} == {i for i, _, _ in hits}
+    found = sorted((r.id, r.keyword_id) for r in po.match_search_keywords(df, tracked).collect())
+    assert found == sorted((i, w[0]) for i, w, at in hits if w[3] is None or at.date() >= w[3])
+
+
+def test_no_cap_for_a_null_limit(spark):
+    second = datetime.datetime(2020, 10, 25, 12)
+    rows = [(i, "a" if i % 2 else "b", second, 2 if i % 2 else None) for i in range(20)]
+    df = spark.createDataFrame(rows, "post_id bigint, topic string, ts timestamp, cap int")
+    kept = po.newest_per_group(df, "topic", F.col("cap")).groupBy("topic").count().collect()
+    assert {r[0]: r[1] for r in kept} == {"a": 2, "b": 10}
 
 
 def test_number_in_order_across_many_partitions_with_a_hot_document(spark):

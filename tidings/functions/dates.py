@@ -17,6 +17,9 @@ DEFAULT_BUCKET = 30
 DATED_LINE_TIME_FORMAT = "M/d/yyyy HH:mm"
 
 # Accepted forms of a date token, month first, tried in this order.
+# Timestamps written to CSV, with microseconds and an explicit zone.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 DATE_TOKEN_FORMATS = ("M/d/yyyy", "M/d/yy", "yyyy-MM-dd")
 
 
@@ -43,19 +46,22 @@ def parse_date_token(token: Column | str) -> Column:
     Anything else -- day-first dates, ``yyyy/MM/dd``, ``nan``, '' -- gives null.
     """
     t = _col(token)
-    return F.coalesce(*[F.call_function("try_to_date", t, F.lit(fmt)) for fmt in DATE_TOKEN_FORMATS])
+    written = t.rlike(r"\A([0-9]{1,2}/[0-9]{1,2}/([0-9]{2}|[0-9]{4})|[0-9]{4}-[0-9]{2}-[0-9]{2})\z")
+    return F.when(written, F.coalesce(*[F.call_function("try_to_date", t, F.lit(fmt)) for fmt in DATE_TOKEN_FORMATS]))
 
 
 def parse_post_time(text: Column | str, optional_utc_suffix: bool = True) -> Column:
     """The UTC instant written as ``yyyy-MM-dd HH:mm:ss``, optionally ending ``+00:00``.
 
-    Text that does not parse gives null.  The zone is fixed in the pattern,
+    The form in which this library writes timestamps to CSV, with
+    microseconds and a zone, is read too. Text that does not parse gives null.  The zone is fixed in the pattern,
     so the result does not depend on the session time zone.
     """
     t = _col(text)
     if optional_utc_suffix:
         t = F.regexp_replace(t, r"\+00:00$", "")
-    return F.try_to_timestamp(F.concat(t, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
+    plain = F.try_to_timestamp(F.concat(t, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
+    return F.coalesce(plain, F.try_to_timestamp(_col(text), F.lit(TIMESTAMP_FORMAT)))
 
 
 def day_bucket(

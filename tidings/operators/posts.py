@@ -10,6 +10,7 @@ per-second histogram, so no task ever ranks a whole topic.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,11 +21,6 @@ from tidings.functions.dates import dated_line_time
 from tidings.functions.text import flatten_newlines
 from tidings.session import materialize
 
-# The most keyword rows matched as inline expressions; more are matched by a
-# broadcast join on the substring condition, up to the broadcast limit.
-MAX_INLINE_KEYWORDS = 2_000
-MAX_BROADCAST_KEYWORDS = 1_000_000
-
 
 # ---------------------------------------------------------------- status records
 
@@ -54,17 +50,10 @@ class Keyword:
     max_posts: int | None = None
 
 
-def collect_keywords(tracked: DataFrame, mode: str) -> list[Keyword] | None:
-    """The keyword rows of one mode (``track`` or ``search``); None when too many to inline."""
-    rows = (
-        tracked.filter(F.col("mode") == mode)
-        .select("keyword_id", "topic", "keyword", "since", "until", "max_posts")
-        .limit(MAX_INLINE_KEYWORDS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_INLINE_KEYWORDS:
-        return None
-    return sorted((Keyword(**r.asDict()) for r in rows), key=lambda k: k.keyword_id)
+def collect_keywords(tracked: DataFrame, mode: str) -> list[Keyword]:
+    """The keyword rows of one mode (``track`` or ``search``), which are configuration and do not grow with the posts."""
+    rows = tracked.filter(F.col("mode") == mode).select("keyword_id", "topic", "keyword", "since", "until", "max_posts")
+    return sorted((Keyword(**r.asDict()) for r in rows.collect()), key=lambda k: k.keyword_id)
 
 
 class Keywords:
@@ -72,9 +61,9 @@ class Keywords:
 
     def __init__(self, table: DataFrame):
         self.table = table
-        self._rows: dict[str, list[Keyword] | None] = {}
+        self._rows: dict[str, list[Keyword]] = {}
 
-    def rows(self, mode: str) -> list[Keyword] | None:
+    def rows(self, mode: str) -> list[Keyword]:
         if mode not in self._rows:
             self._rows[mode] = collect_keywords(self.table, mode)
         return self._rows[mode]
@@ -84,20 +73,29 @@ def as_keywords(tracked: DataFrame | Keywords) -> Keywords:
     return tracked if isinstance(tracked, Keywords) else Keywords(tracked)
 
 
-def mentions(text: Column, keyword: str) -> Column:
-    """Case-insensitive substring match; null text matches nothing."""
-    return F.coalesce(F.lower(text).contains(keyword.lower()), F.lit(False))
+def _mentioned(text: Column, keywords: list[Keyword], condition=None) -> Column:
+    """The keywords, as an array of structs, that occur in ``text``, ignoring case; null text holds none.
+
+    The list is one constant of the plan, so the expression is the same for
+    two keywords and for thousands, in batch and on streams. ``condition``
+    can narrow the keywords further.
+    """
+    fields = "keyword_id: int, topic: string, max_posts: int, since: timestamp, until: timestamp, word: string"
+    midnight = "{}T00:00:00.000Z".format
+    rows = [
+        {
+            "keyword_id": k.keyword_id, "topic": k.topic, "max_posts": k.max_posts, "word": k.keyword.lower(),
+            "since": k.since and midnight(k.since), "until": k.until and midnight(k.until),
+        }
+        for k in keywords
+    ]
+    listed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
 
+    def holds(lowered: Column) -> Column:
+        return F.filter(listed, lambda k: lowered.contains(k["word"]) if condition is None else lowered.contains(k["word"]) & condition(k))
 
-def _keyword_join(df: DataFrame, tracked: Keywords, mode: str, text: str) -> DataFrame:
-    """Substring matching against a keyword list too long to inline: a broadcast
-    nested-loop join, the keyword side checked against ``MAX_BROADCAST_KEYWORDS``."""
-    kw = tracked.table.filter(F.col("mode") == mode).select(
-        "keyword_id", "topic", F.lower("keyword").alias("_kw"), "since", "until", "max_posts"
-    )
-    if kw.limit(MAX_BROADCAST_KEYWORDS + 1).count() > MAX_BROADCAST_KEYWORDS:
-        raise ValueError(f"more than {MAX_BROADCAST_KEYWORDS} {mode} keywords; split the keyword table")
-    return df.join(F.broadcast(kw), F.lower(F.col(text)).contains(F.col("_kw"))).drop("_kw")
+    # Bound once as the only element of an array, so the text is lower-cased once, not for each keyword.
+    return F.flatten(F.transform(F.array(F.coalesce(F.lower(text), F.lit(""))), holds))
 
 
 def match_topics(df: DataFrame, tracked: DataFrame | Keywords, text: str = "text") -> DataFrame:
@@ -106,48 +104,14 @@ def match_topics(df: DataFrame, tracked: DataFrame | Keywords, text: str = "text
     A record naming both topics gives two rows; one matching several
     keywords of a topic gives one.
     """
-    tracked = as_keywords(tracked)
-    keywords = tracked.rows("track")
-    if keywords is None:
-        numbered = df.withColumn("_rid", F.monotonically_increasing_id())
-        hits = _keyword_join(numbered, tracked, "track", text).drop("keyword_id", "since", "until", "max_posts")
-        return hits.dropDuplicates(["_rid", "topic"]).drop("_rid")
-    topics: dict[str, list[str]] = {}
-    for k in keywords:
-        topics.setdefault(k.topic, []).append(k.keyword)
-    hits = [
-        F.when(_any(mentions(F.col(text), w) for w in words), F.lit(topic))
-        for topic, words in sorted(topics.items())
-    ]
-    matched = F.filter(F.array(*hits), lambda t: t.isNotNull()) if hits else F.array().cast("array<string>")
-    return df.select("*", F.explode(matched).alias("topic"))
-
-
-def _any(conds) -> Column:
-    out = None
-    for c in conds:
-        out = c if out is None else (out | c)
-    return out if out is not None else F.lit(False)
-
-
-def is_tracked(df: DataFrame, tracked: DataFrame | Keywords, text: str = "text") -> Column | None:
-    """True when the text mentions any ``track`` keyword (None when too many to inline)."""
-    keywords = as_keywords(tracked).rows("track")
-    if keywords is None:
-        return None
-    return _any(mentions(F.col(text), k.keyword) for k in keywords)
+    found = _mentioned(F.col(text), as_keywords(tracked).rows("track"), lambda k: F.col(text).isNotNull())
+    return df.select("*", F.explode(F.array_sort(F.array_distinct(found["topic"]))).alias("topic"))
 
 
 def keep_tracked(df: DataFrame, tracked: DataFrame | Keywords, text: str = "text") -> DataFrame:
     """Records that mention at least one ``track`` keyword, each kept once."""
-    tracked = as_keywords(tracked)
-    cond = is_tracked(df, tracked, text)
-    if cond is not None:
-        return df.filter(cond)
-    kw = tracked.table.filter(F.col("mode") == "track").select(F.lower("keyword").alias("_kw"))
-    if kw.limit(MAX_BROADCAST_KEYWORDS + 1).count() > MAX_BROADCAST_KEYWORDS:
-        raise ValueError(f"more than {MAX_BROADCAST_KEYWORDS} track keywords; split the keyword table")
-    return df.join(F.broadcast(kw), F.lower(F.col(text)).contains(F.col("_kw")), "left_semi")
+    found = _mentioned(F.col(text), as_keywords(tracked).rows("track"))
+    return df.filter(F.col(text).isNotNull() & (F.size(found) > 0))
 
 
 def match_search_keywords(
@@ -155,28 +119,17 @@ def match_search_keywords(
 ) -> DataFrame:
     """One row per ``search`` keyword row and matching record within [since, until).
 
-    Adds ``keyword_id``, ``topic`` and ``max_posts``; dates mean 00:00 UTC.
+    Adds ``keyword_id``, ``topic`` and ``max_posts``; dates mean 00:00 UTC, a
+    null date leaves its end open.
     """
-    tracked = as_keywords(tracked)
-    keywords = tracked.rows("search")
-    if keywords is None:
-        joined = _keyword_join(statuses, tracked, "search", text)
-        in_window = (F.col(ts) >= _utc_midnight_col("since")) & (F.col(ts) < _utc_midnight_col("until"))
-        return joined.filter(in_window).drop("since", "until")
-    hits = []
-    for k in keywords:
-        cond = mentions(F.col(text), k.keyword)
-        if k.since is not None:
-            cond = cond & (F.col(ts) >= _utc_midnight(k.since))
-        if k.until is not None:
-            cond = cond & (F.col(ts) < _utc_midnight(k.until))
-        hits.append(F.when(cond, F.struct(F.lit(k.keyword_id).alias("keyword_id"), F.lit(k.topic).alias("topic"),
-                                           F.lit(k.max_posts).cast("int").alias("max_posts"))))
-    if not hits:
-        return statuses.select("*", F.lit(None).cast("int").alias("keyword_id"), F.lit(None).cast("string").alias("topic"),
-                               F.lit(None).cast("int").alias("max_posts")).limit(0)
-    matched = F.filter(F.array(*hits), lambda h: h.isNotNull())
-    return statuses.select("*", F.inline(matched))
+
+    def in_window(k: Column) -> Column:
+        after = k["since"].isNull() | (F.col(ts) >= k["since"])
+        return F.col(text).isNotNull() & after & (k["until"].isNull() | (F.col(ts) < k["until"]))
+
+    found = _mentioned(F.col(text), as_keywords(tracked).rows("search"), in_window)
+    named = F.transform(found, lambda k: F.struct(k["keyword_id"].alias("keyword_id"), k["topic"].alias("topic"), k["max_posts"].alias("max_posts")))
+    return statuses.select("*", F.inline(named))
 
 
 # Characters that continue a mention, hashtag or word token.
@@ -206,7 +159,7 @@ def search_service_matches(statuses: DataFrame, tracked: DataFrame | Keywords, t
     until)``; each status is returned once, as first delivered.
     """
     tracked = as_keywords(tracked)
-    keywords = tracked.rows("search") or []
+    keywords = tracked.rows("search")
     originals = keep_first(statuses.filter(F.col("retweeted_status").isNull()), ["status_id"], ARRIVAL_ORDER)
     hits = []
     for k in keywords:
@@ -226,11 +179,6 @@ def _utc_midnight(d) -> Column:
     return F.to_timestamp(F.lit(f"{d.isoformat()} 00:00:00+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
 
 
-def _utc_midnight_col(date_col: str) -> Column:
-    text = F.concat(F.col(date_col).cast("string"), F.lit(" 00:00:00+00:00"))
-    return F.to_timestamp(text, "yyyy-MM-dd HH:mm:ssXXX")
-
-
 # ---------------------------------------------------------------- first-of-group and caps
 
 # Hash slices for ranking the boundary second of a per-group cap.
@@ -259,18 +207,19 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 def newest_per_group(df: DataFrame, group: str, n: int | Column, ts: str = "ts", tiebreak: str = "post_id") -> DataFrame:
     """The ``n`` rows of each group with the latest ``ts`` (ties: higher ``tiebreak``).
 
-    Exactly n rows when the group has more, all rows otherwise.  A per-second
+    Exactly n rows when the group has more, all rows otherwise; a null n is no cap.  A per-second
     histogram (small: bounded by the time span, not the row count) finds, per
     group, the seconds wholly inside the top n and the one boundary second;
     only that boundary second is ranked row by row.  The input is
     materialized once, since the histogram and both row branches read it.
     """
-    n_col = n if isinstance(n, Column) else F.lit(n)
+    no_cap = F.lit(2**62)
+    n_col = F.coalesce(n if isinstance(n, Column) else F.lit(n), no_cap)
     sec = F.unix_seconds(F.col(ts))
     with_sec = materialize(df.withColumn("_sec", sec))
     hist = with_sec.groupBy(group, "_sec").agg(F.count(F.lit(1)).alias("_cnt"))
     if isinstance(n, Column):
-        hist = hist.join(with_sec.select(group, n.alias("_n")).distinct(), group)
+        hist = hist.join(with_sec.select(group, n_col.alias("_n")).distinct(), group)
     else:
         hist = hist.withColumn("_n", n_col)
     w = Window.partitionBy(group).orderBy(F.col("_sec").desc()).rowsBetween(Window.unboundedPreceding, -1)

@@ -329,10 +329,17 @@ def analyze_posts_job(
 
 
 def tfidf_by_bucket_job(spark: SparkSession, counts_path: str, output_dir: str, n_docs: int | None = 15) -> None:
-    """Weight bucket word counts read as tab-separated ``doc, word, n`` triples; write the weights."""
-    counts = tf.read_term_counts(spark, counts_path, doc_type="int").withColumn("file_name", F.lit(""))
-    weights = tfidf_by_bucket(counts, n_docs).select("doc", "word", "tfidf")
-    tf.write_results(weights, output_dir)
+    """Weight bucket word counts read as tab-separated ``doc, word, n`` triples; write the weights.
+
+    Counts written by ``file_name`` are weighted, and their weights written, within each file.
+    """
+    counts = tf.read_term_counts(spark, counts_path, doc_type="int")
+    if "file_name" in counts.columns:
+        weights = tfidf_by_bucket(counts.withColumn("file_name", F.col("file_name").cast("string")), n_docs)
+        tf.write_results(weights.select("file_name", "doc", "word", "tfidf"), output_dir, partition_by="file_name")
+    else:
+        weights = tfidf_by_bucket(counts.withColumn("file_name", F.lit("")), n_docs)
+        tf.write_results(weights.select("doc", "word", "tfidf"), output_dir)
 
 
 def run_approx_top_words(spark: SparkSession, base_dir: str) -> DataFrame:

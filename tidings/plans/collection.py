@@ -200,6 +200,34 @@ def prepare_stream_job(spark: SparkSession, csv_path: str, output_path: str) ->
     tf.write_lines(prepared_stream_lines(raw).select("value"), output_path)
 
 
+def search_daily_sentiment_job(
+    spark: SparkSession, csv_path: str, lemma_path: str, stopwords_path: str, lexicon_path: str, output_dir: str
+) -> None:
+    """From search CSV files to daily sentiment: prepare dated lines, preprocess and count them.
+
+    Writes ``prepared`` (lines and profile) and the results of
+    :func:`analyze_posts_job`, each within its file and replacing earlier output.
+    """
+    prepare_search_job(spark, csv_path, f"{output_dir}/prepared")
+    an.analyze_posts_job(spark, f"{output_dir}/prepared/lines", lemma_path, stopwords_path, lexicon_path, output_dir)
+
+
+def search_period_keywords_job(
+    spark: SparkSession, csv_path: str, lemma_path: str, stopwords_path: str, lexicon_path: str, output_dir: str
+) -> None:
+    """From search CSV files to each file's characteristic words: as the daily job, then ``tfidf`` weights."""
+    search_daily_sentiment_job(spark, csv_path, lemma_path, stopwords_path, lexicon_path, output_dir)
+    an.tfidf_by_bucket_job(spark, f"{output_dir}/wordcount", f"{output_dir}/tfidf")
+
+
+def capture_daily_sentiment_job(
+    spark: SparkSession, csv_path: str, lemma_path: str, stopwords_path: str, lexicon_path: str, output_dir: str
+) -> None:
+    """From a stream capture's CSV to daily sentiment; its lines count as one file, ``capture``."""
+    prepare_stream_job(spark, csv_path, f"{output_dir}/prepared/lines/file_name=capture")
+    an.analyze_posts_job(spark, f"{output_dir}/prepared/lines", lemma_path, stopwords_path, lexicon_path, output_dir)
+
+
 # ---------------------------------------------------------------- status records
 
 

@@ -71,13 +71,13 @@ def unreachable_terms(lexicon: DataFrame, stopwords: DataFrame, lemmas: DataFram
     stops = dic.load_stopwords(stopwords).select(F.col("word").alias("term"), F.lit(True).alias("_stop"))
     forms = lemmas.select(F.col("form").alias("term"), F.lit(True).alias("_form")).distinct()
     targets = (
-        lemmas.filter(F.col("form").rlike("^[a-z]+$"))
+        lemmas.filter(F.col("form").rlike(r"\A[a-z]+\z"))
         .select(F.col("lemma").alias("term"), F.lit(True).alias("_target"))
         .distinct()
     )
     df = terms.join(stops, "term", "left").join(forms, "term", "left").join(targets, "term", "left")
     reason = (
-        F.when(~F.col("term").rlike("^[a-z]+$"), F.lit("characters"))
+        F.when(~F.col("term").rlike(r"\A[a-z]+\z"), F.lit("characters"))
         .when(F.length("term") < min_len, F.lit("short"))
         .when(F.col("_stop").isNotNull(), F.lit("stop word"))
         .when(F.col("_form").isNotNull() & F.col("_target").isNull(), F.lit("lemmatized away"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.functions.dates import parse_post_time
+from tidings.functions.dates import TIMESTAMP_FORMAT, parse_post_time
 
 SEARCH = "search"
 STREAM = "stream"
@@ -31,9 +31,6 @@ LAYOUT_COLUMNS = {
 # A null marker that never occurs in text; an unquoted empty field reads as it.
 _NULL_MARK = "\u0001"
 
-# Timestamps written with microseconds and an explicit zone.
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-
 _COMMON = {
     "header": "true",
     "encoding": "UTF-8",
@@ -68,8 +65,10 @@ def read_raw_csv(spark: SparkSession, path: str, layout: str) -> DataFrame:
         spark.read.schema(f"`{t}` string, `{a}` string, `{x}` string")
         .options(**READ_OPTIONS)
         .csv(path)
-        .withColumn("file_name", F.col("_metadata.file_name"))
     )
+    # A dataset written by topic has a folder, and so a column, for each topic.
+    name = F.concat(F.col("topic").cast("string"), F.lit(".csv")) if "topic" in raw.columns else F.col("_metadata.file_name")
+    raw = raw.withColumn("file_name", name).drop("topic")
     return drop_header_rows(raw, layout)
 
 

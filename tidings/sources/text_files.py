@@ -23,14 +23,13 @@ def is_data_file(file_name) -> F.Column:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line_no, file_name, value)`` for every line of the text files under ``path``.
 
-    ``line_no`` is unique per line and stable for the same input files.
+    ``line_no`` is unique per line and stable for the same input files. Lines
+    written by ``file_name`` keep that name; others are named for their file.
+    Only a line feed ends a line, so carriage returns in posts stay.
     """
-    df = spark.read.text(path)
-    return df.select(
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("_metadata.file_name").alias("file_name"),
-        "value",
-    )
+    df = spark.read.option("lineSep", "\n").text(path)
+    name = F.col("file_name").cast("string") if "file_name" in df.columns else F.col("_metadata.file_name")
+    return df.select(F.monotonically_increasing_id().alias("line_no"), name.alias("file_name"), "value")
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
@@ -74,9 +73,13 @@ def write_lines(df: DataFrame, path: str, partition_by: str | None = None) -> No
 def write_results(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write rows as tab-separated values without quoting, replacing earlier output.
 
+    Tabs and line breaks inside values become spaces, so each row stays one line.
+
     With ``partition_by`` each value of that column gets its own folder.
     """
-    writer = df.write.mode("overwrite").options(**_TSV_OPTIONS).option("nullValue", "")
+    text = [name for name, kind in df.dtypes if kind == "string"]
+    df = df.withColumns({c: F.translate(c, "\t\n\r", "   ") for c in text})
+    writer = df.write.mode("overwrite").options(**_TSV_OPTIONS).option("nullValue", "").option("emptyValue", "")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)

@@ -9,7 +9,7 @@ from tidings.operators import preprocess as pp
 from tidings.plans.analysis import load_vocabulary, with_date_and_bucket
 from tidings.session import fresh_folder
 from tidings.streaming import sinks
-from tidings.streaming.statuses import read_landing
+from tidings.streaming.statuses import read_table_stream
 
 DATED_LINE_SCHEMA = "line_no bigint, file_name string, value string"
 
@@ -30,7 +30,7 @@ def run_stream_bucket_word_counts(spark: SparkSession, base_dir: str) -> DataFra
     """Final running bucket word counts after the ``dated_lines`` table is streamed."""
     root = fresh_folder(spark, "bucket-counts")
     vocab = load_vocabulary(spark, base_dir, lexicon=False)
-    stream = read_landing(spark, base_dir, DATED_LINE_SCHEMA, file_glob="dated_lines.parquet")
+    stream = read_table_stream(spark, base_dir, "dated_lines", DATED_LINE_SCHEMA)
     query = sinks.start_update_sink(bucket_word_count_updates(stream, vocab), f"{root}/out", f"{root}/checkpoint")
     sinks.run_to_end(query)
     return sinks.latest_values(

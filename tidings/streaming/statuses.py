@@ -25,7 +25,7 @@ from tidings.operators.rows import keep_where
 from tidings.plans.analysis import load_vocabulary
 from tidings.session import fresh_folder
 from tidings.sources import csv_posts as cp
-from tidings.sources.tables import read_table
+from tidings.sources.tables import read_table, table_path
 from tidings.streaming import sinks, state_functions
 
 STATUS_SCHEMA = (
@@ -271,8 +271,17 @@ def running_counts(spark: SparkSession, output_dir: str, keys: list[str], schema
 # ---------------------------------------------------------------- entry points over the table
 
 
+def read_table_stream(spark: SparkSession, base_dir: str, name: str, schema: str) -> DataFrame:
+    """A stream over table ``name`` of ``base_dir``, be it one Parquet file or a folder of part files."""
+    path = table_path(base_dir, name)
+    first = spark.read.schema(schema).parquet(path).select("_metadata.file_path").first()
+    if first is not None and not first[0].endswith(f"/{name}.parquet"):
+        return read_landing(spark, path, schema)
+    return read_landing(spark, base_dir, schema, file_glob=f"{name}.parquet")
+
+
 def _landing(spark, base_dir):
-    return read_landing(spark, base_dir, file_glob="statuses.parquet")
+    return read_table_stream(spark, base_dir, "statuses", STATUS_SCHEMA)
 
 
 def _sink_and_checkpoint(spark, name):
