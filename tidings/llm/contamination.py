@@ -37,6 +37,7 @@ class LatentIndex:
     axes: np.ndarray  # latent axes, one row a word
     item_ids: np.ndarray
     item_words: list[np.ndarray]
+    answers: np.ndarray  # the rarest words of each item
 
     def place(self, found: list[np.ndarray]) -> np.ndarray:
         out = np.array([(self.rarity[f, None] * self.axes[f]).sum(0) for f in found], np.float32)
@@ -121,6 +122,11 @@ def common_words(item: np.ndarray, passage: np.ndarray) -> int:
 
 def _matches(ids: np.ndarray, index: LatentIndex, placed: np.ndarray, sizes: np.ndarray, least: dict) -> Iterator[tuple]:
     """(item, cosine, common) of the items that one document holds."""
+    held = np.zeros(len(index.rarity), bool)
+    held[ids[ids >= 0]] = True
+    possible = held[index.answers].mean(1) >= 0.5  # an item whose answer the text lacks is in none of its passages
+    if not possible.any():
+        return
     known = ids >= 0
     safe = np.where(known, ids, 0)
     weighted = index.axes[safe] * (index.rarity[safe] * known)[:, None]
@@ -128,7 +134,7 @@ def _matches(ids: np.ndarray, index: LatentIndex, placed: np.ndarray, sizes: np.
     np.cumsum(weighted, axis=0, out=sums[1:])
     best: dict[int, tuple] = {}
     for window in WINDOWS:
-        items = np.flatnonzero(sizes == window)
+        items = np.flatnonzero((sizes == window) & possible)
         if not len(items):
             continue
         starts = np.arange(0, max(1, len(ids) - window // 2), window // 4)
@@ -142,19 +148,19 @@ def _matches(ids: np.ndarray, index: LatentIndex, placed: np.ndarray, sizes: np.
             words = index.item_words[item]
             start = max(0, starts[at] - len(words) // 2)
             passage = ids[start : starts[at] + window + len(words) // 2]
-            rarest = words[np.argsort(-index.rarity[words], kind="stable")[: least["answer_words"]]]
-            if np.isin(rarest, passage).mean() < 0.5:
+            around = set(passage.tolist())
+            if 2 * sum(w in around for w in index.answers[item].tolist()) < len(index.answers[item]):
                 continue
             share = common_words(words, passage) / len(words)
             if share >= least["common"] and share > best.get(item, (0, 0))[1]:
                 best[item] = float(cosine[at, i]), share
-    return ((int(index.item_ids[item]), *found) for item, found in best.items())
+    yield from ((int(index.item_ids[item]), *found) for item, found in best.items())
 
 
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
-    cosine: float = 0.55,
+    cosine: float = 0.3,
     common: float = 0.8,
     answer_words: int = 5,
     dimensions: int = 96,
@@ -176,11 +182,11 @@ def find_contamination(
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         rows = [r for r in rows if words_of(r["text"])]
         if rows:
-            out = out.union(_search(docs, rows, {"cosine": cosine, "common": common, "answer_words": answer_words}, dimensions, sample))
+            out = out.union(_search(docs, rows, {"cosine": cosine, "common": common}, answer_words, dimensions, sample))
     return out
 
 
-def _search(docs: DataFrame, rows: list, least: dict, dimensions: int, sample: int) -> DataFrame:
+def _search(docs: DataFrame, rows: list, least: dict, answer_words: int, dimensions: int, sample: int) -> DataFrame:
     words: dict[str, int] = {}
     for r in rows:
         for w in words_of(r["text"]):
@@ -189,7 +195,8 @@ def _search(docs: DataFrame, rows: list, least: dict, dimensions: int, sample: i
     frequency = document_frequency(docs, words)
     rarity = np.log((2 + frequency.max()) / (1 + frequency)).astype(np.float32)
     axes = fit_axes(docs, words, rarity, item_words, dimensions, sample)
-    index = LatentIndex(words, rarity, axes, np.array([r["item_id"] for r in rows]), item_words)
+    answers = np.array([np.resize(w[np.argsort(-rarity[w], kind="stable")[:answer_words]], answer_words) for w in item_words])
+    index = LatentIndex(words, rarity, axes, np.array([r["item_id"] for r in rows]), item_words, answers)
     lengths = np.array([len(w) for w in item_words])
     # The longest passage length covers longer items in part; the word check then looks around it.
     sizes = np.array(WINDOWS)[np.minimum(np.searchsorted(np.array(WINDOWS) * 1.25, lengths), len(WINDOWS) - 1)]
