@@ -53,7 +53,10 @@ def _best(links: DataFrame, size: int) -> DataFrame:
 
 
 def _compare_all(batches: Iterator[pa.RecordBatch], keep: int) -> Iterator[pa.RecordBatch]:
-    """For each row's set of vectors, every member's ``keep`` nearest others in the set, in both directions."""
+    """For each row's set of vectors, every member's ``keep`` nearest others in the set, in both directions.
+
+    Members of one group are known to be connected and are not compared.
+    """
     for batch in batches:
         out = []
         for row in range(batch.num_rows):
@@ -62,10 +65,12 @@ def _compare_all(batches: Iterator[pa.RecordBatch], keep: int) -> Iterator[pa.Re
                 continue
             unit = _matrix(batch, 1, row)
             cosine = unit @ unit.T
-            np.fill_diagonal(cosine, -2)
+            group = batch.column(2)[row].values.to_numpy()
+            cosine[group[:, None] == group] = -2
             k = min(keep, len(ids) - 1)
             near = np.argpartition(cosine, -k, axis=1)[:, -k:]
             a, b, c = np.repeat(ids, k), ids[near].ravel(), np.take_along_axis(cosine, near, 1).ravel()
+            a, b, c = (x[c > -2] for x in (a, b, c))
             out.append((np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([c, c])))
         if out:
             a, b, c = (np.concatenate(x) for x in zip(*out))
@@ -73,8 +78,8 @@ def _compare_all(batches: Iterator[pa.RecordBatch], keep: int) -> Iterator[pa.Re
 
 
 def _sets(members: DataFrame, *keys: str) -> DataFrame:
-    grouped = members.groupBy(*keys).agg(F.collect_list(F.struct("id", "unit")).alias("m"))
-    return grouped.select(F.col("m.id").alias("ids"), F.col("m.unit").alias("units"))
+    grouped = members.groupBy(*keys).agg(F.collect_list(F.struct("id", "unit", "component")).alias("m"))
+    return grouped.select("m.id", "m.unit", "m.component")
 
 
 def starting_graph(units: DataFrame, neighbours: int, orders: int, seed: int = 7) -> DataFrame:
@@ -92,24 +97,34 @@ def starting_graph(units: DataFrame, neighbours: int, orders: int, seed: int = 7
     keyed = saved(units.select("id", "unit", F.posexplode(sides("unit")).alias("order", "side")), "sides")
     sizes = saved(keyed.groupBy("order", "side").agg(F.ceil(F.count("*") / BLOCK).alias("parts")), "side-sizes")
     part = F.pmod(F.xxhash64("id", "order"), "parts").alias("part")
-    blocks = keyed.join(sizes, ["order", "side"]).select("order", "side", part, "id", "unit")
+    blocks = keyed.join(sizes, ["order", "side"]).select("order", "side", part, "id", "unit", F.col("id").alias("component"))
     links = _sets(blocks, "order", "side", "part").mapInArrow(lambda b: _compare_all(b, neighbours), LINK_SCHEMA)
     return saved(_best(links.distinct(), neighbours), "neighbours")
 
 
-def refine(graph: DataFrame, units: DataFrame, neighbours: int) -> DataFrame:
+def refine(graph: DataFrame, units: DataFrame, groups: DataFrame, neighbours: int) -> DataFrame:
     """One NN-descent round: compare the neighbours of each node with each other, keep the nearest.
 
-    A node's set holds its neighbours and at most twice as many of the nodes
-    that list it, drawn by hash; that bounds the sets of hubs.
+    ``groups`` (node, component) names the groups that links connect so far. A
+    list that a node's own group saturates is enlarged: it has ``neighbours``
+    places for that group and as many for nodes outside it. A node's set holds
+    its neighbours and at most twice as many of the nodes that list it, drawn
+    by hash; that bounds the sets of hubs.
     """
     listed = graph.select(F.col("b").alias("a"), F.col("a").alias("b"))
     drawn = Window.partitionBy("a").orderBy(F.xxhash64("a", "b"))
     listed = listed.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= 2 * neighbours).drop("place")
     around = graph.select("a", "b").union(listed).union(units.select(F.col("id").alias("a"), F.col("id").alias("b")))
-    members = around.distinct().join(units, F.col("b") == units["id"]).select("a", "id", "unit")
-    links = _sets(members, "a").mapInArrow(lambda b: _compare_all(b, 3), LINK_SCHEMA)
-    return saved(_best(graph.union(links).distinct(), neighbours), "neighbours")
+    named = units.join(groups, units["id"] == groups["node"], "left").select("id", "unit", F.coalesce("component", "id").alias("component"))
+    members = around.distinct().join(named, F.col("b") == named["id"]).select("a", "id", "unit", "component")
+    found = _sets(members, "a").mapInArrow(lambda b: _compare_all(b, 3), LINK_SCHEMA)
+    links = graph.union(found).distinct()
+    for end in ("a", "b"):
+        links = links.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
+    own = F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False))
+    order = Window.partitionBy("a", "own").orderBy(F.desc("cosine"), "b")
+    links = links.withColumn("own", own).withColumn("place", F.row_number().over(order)).where(F.col("place") <= neighbours)
+    return saved(links.select("a", "b", "cosine"), "neighbours")
 
 
 def count_links(units: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
@@ -177,10 +192,10 @@ def near_vectors(
     Returns vec_id, n_links (other rows with a cosine of at least ``threshold``),
     component_id (smallest vec_id that links reach) and kept (vec_id is
     component_id). Unusable vectors link with nothing. The graph is refined
-    until no node gains a threshold link, with twice the neighbours while some
-    list holds nothing but links, and again while an audit against all vectors
-    finds less than ``least_recall``. Vectors are taken to be of one length:
-    those of another length than the most common one link with nothing.
+    until no new link connects two groups, and again from more random planes
+    while an audit against all vectors finds less than ``least_recall``. Vectors
+    are taken to be of one length: those of another length than the most common
+    one link with nothing.
     """
     vectors = vectors.select(F.col("vec_id").cast("bigint"), "embedding")
     units = saved(distinct_unit_vectors(vectors), "unit-vectors")
@@ -188,19 +203,16 @@ def near_vectors(
     units = units.where(F.length("unit") == (lengths["bytes"] if lengths else 0))
     graph, before = starting_graph(units, neighbours, orders), -1
     while True:
-        linked = graph.where(F.col("cosine") >= threshold)
-        full = linked.groupBy("a").count().agg(F.sum("count").alias("links"), F.max("count").alias("most")).first()
-        if (full["links"] or 0) > before:
-            # Past a list of BLOCK neighbours the exact count within groups finds the rest.
-            neighbours = min(2 * neighbours, BLOCK) if (full["most"] or 0) >= neighbours else neighbours
-            before = full["links"] or 0
-            graph = refine(graph, units, neighbours)
+        groups = connected_components(graph.where(F.col("cosine") >= threshold))
+        connected = groups.where("node <> component").count()
+        if connected > before:
+            before = connected
+            graph = refine(graph, units, groups, neighbours)
             continue
-        groups = connected_components(linked)
         if audit_recall(units, groups, threshold) >= least_recall:
             break
         orders, before = 2 * orders, -1
-        graph = saved(_best(graph.union(starting_graph(units, neighbours, orders, seed=orders)).distinct(), neighbours), "neighbours")
+        graph = saved(graph.union(starting_graph(units, neighbours, orders, seed=orders)).distinct(), "neighbours")
     links = saved(count_links(units, groups, threshold), "link-counts")
     classes = units.join(groups, units["id"] == groups["node"], "left").join(links, "id", "left")
     # A class of several rows links them with each other; a count within a group already holds the class itself.
