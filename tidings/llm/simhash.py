@@ -107,7 +107,8 @@ def link_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
             a, b = [], []
             for row in range(batch.num_rows):
                 a_ids, a_prints, b_ids, b_prints = (batch.column(c)[row].values.to_numpy() for c in range(4))
-                near = np.bitwise_count(a_prints[:, None] ^ b_prints[None, :]) <= radius
+                # Unsigned, as numpy counts the bits of a negative number's absolute value.
+                near = np.bitwise_count(a_prints.view(np.uint64)[:, None] ^ b_prints.view(np.uint64)) <= radius
                 for side, member, first in spanning_links(near):
                     a.append(a_ids[first])
                     b.append((b_ids if side else a_ids)[member])
