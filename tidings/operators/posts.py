@@ -108,6 +108,21 @@ def match_topics(df: DataFrame, tracked: DataFrame | Keywords, text: str = "text
     return df.select("*", F.explode(F.array_sort(F.array_distinct(found["topic"]))).alias("topic"))
 
 
+def match_track_keywords(df: DataFrame, tracked: DataFrame | Keywords, text: str = "text") -> DataFrame:
+    """``(keyword_id, alone)``: one row per record and matching ``track`` keyword.
+
+    ``alone`` tells whether no other ``track`` row of the same topic matches the record.
+    """
+    found = _mentioned(F.col(text), as_keywords(tracked).rows("track"), lambda k: F.col(text).isNotNull())
+    hits = df.select(F.transform(found, lambda k: F.struct(k["keyword_id"].alias("keyword_id"), k["topic"].alias("topic"))).alias("hits"))
+
+    def alone(k: Column) -> Column:
+        return F.size(F.filter("hits", lambda other: other["topic"] == k["topic"])) == 1
+
+    marked = F.transform("hits", lambda k: F.struct(k["keyword_id"].alias("keyword_id"), alone(k).alias("alone")))
+    return hits.select(F.inline(F.array_distinct(marked)))
+
+
 def keep_tracked(df: DataFrame, tracked: DataFrame | Keywords, text: str = "text") -> DataFrame:
     """Records that mention at least one ``track`` keyword, each kept once."""
     found = _mentioned(F.col(text), as_keywords(tracked).rows("track"))

@@ -456,6 +456,39 @@ def repeated_text_share(statuses: DataFrame, tracked) -> DataFrame:
     return out.select("topic", "date", "n", F.col("n_repeat").cast("long"), (F.col("n_repeat") / F.col("n")).alias("share"))
 
 
+def hourly_volume(statuses: DataFrame, tracked) -> DataFrame:
+    """``(topic, hour, posts, authors)``: distinct tracked original posts and their distinct authors per UTC hour of posting."""
+    seconds = F.unix_seconds("created_at")
+    hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+    return (
+        po.match_topics(po.drop_retweets(statuses), tracked)
+        .groupBy("topic", hour.alias("hour"))
+        .agg(F.count_distinct("status_id").alias("posts"), F.count_distinct("user.id").alias("authors"))
+    )
+
+
+def run_hourly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts and authors per topic and hour, which show when activity peaks."""
+    return hourly_volume(_statuses(spark, base_dir), _keywords(spark, base_dir))
+
+
+def keyword_yield(statuses: DataFrame, tracked: DataFrame) -> DataFrame:
+    """``(keyword_id, topic, keyword, records, only_records)`` for every ``track`` keyword, also those without a match.
+
+    ``records`` are the original records a keyword matches, ``only_records``
+    those that no other keyword of its topic matches.
+    """
+    hits = po.match_track_keywords(po.drop_retweets(statuses), tracked)
+    counts = hits.groupBy("keyword_id").agg(F.count("*").alias("records"), F.count_if("alone").alias("only_records"))
+    listed = tracked.filter(F.col("mode") == "track").select("keyword_id", "topic", "keyword")
+    return listed.join(counts, "keyword_id", "left").fillna(0, ["records", "only_records"])
+
+
+def run_keyword_yield(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each track keyword adds to a capture."""
+    return keyword_yield(_statuses(spark, base_dir), read_table(spark, base_dir, "tracked_keywords"))
+
+
 def run_repeated_text_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each topic-day's tracked posts that repeat an earlier text."""
     return repeated_text_share(_statuses(spark, base_dir), _keywords(spark, base_dir))

@@ -205,6 +205,19 @@ SELECT topic, date, CAST(count(*) AS BIGINT) AS n, CAST(count(*) FILTER (WHERE d
        CAST(max(floor(delay / 1000000)) AS BIGINT) AS max_delay_s
 FROM d GROUP BY ALL"""
 
+HOURLY_VOLUME = f"""
+SELECT k.topic, date_trunc('hour', s.created_at) AS hour, count(DISTINCT s.status_id) AS posts, count(DISTINCT s."user".id) AS authors
+FROM statuses s JOIN {TRACK} k ON contains(lower(s.text), k.kw)
+WHERE s.retweeted_status IS NULL GROUP BY ALL"""
+
+KEYWORD_YIELD = """
+WITH records AS (SELECT row_number() OVER () AS rid, text FROM statuses WHERE retweeted_status IS NULL),
+tracks AS (SELECT row_number() OVER () AS kid, keyword_id, topic, keyword FROM tracked_keywords WHERE mode = 'track'),
+hits AS (SELECT r.rid, t.kid, count(*) OVER (PARTITION BY r.rid, t.topic) AS matching
+         FROM records r JOIN tracks t ON contains(lower(r.text), lower(t.keyword)))
+SELECT t.keyword_id, t.topic, t.keyword, count(h.rid) AS records, count(h.rid) FILTER (WHERE h.matching = 1) AS only_records
+FROM tracks t LEFT JOIN hits h USING (kid) GROUP BY t.kid, t.keyword_id, t.topic, t.keyword"""
+
 AUTHOR_SHARE = f"""
 WITH {CAPTURED_CTE},
 firsts AS (
