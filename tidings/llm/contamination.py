@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -44,9 +45,14 @@ class LatentIndex:
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
 
 
-def _ids(text: str | None, words: dict[str, int]) -> np.ndarray:
+def _ids(found: list[str], words: dict[str, int]) -> np.ndarray:
     """The item words of a text by number; -1 for others."""
-    return np.fromiter((words.get(w, -1) for w in words_of(text)), np.int32)
+    return np.fromiter(map(words.get, found, repeat(-1)), np.int32, len(found))
+
+
+def _held(found: list[str], words: dict[str, int]) -> list[int]:
+    """The item words that a text holds, each once."""
+    return [words[w] for w in words.keys() & set(found)]
 
 
 def document_frequency(docs: DataFrame, words: dict[str, int]) -> np.ndarray:
@@ -56,8 +62,7 @@ def document_frequency(docs: DataFrame, words: dict[str, int]) -> np.ndarray:
         total = np.zeros(len(words) + 1, np.int64)
         for batch in batches:
             for text in batch["text"]:
-                held = words.keys() & set(words_of(text))
-                total[[words[w] for w in held]] += 1
+                total[_held(words_of(text), words)] += 1
         held = np.flatnonzero(total)
         yield pd.DataFrame({"word": held, "n": total[held]})
 
@@ -80,7 +85,7 @@ def fit_axes(
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            cut = [_ids(t, words) for t in batch["text"]]
+            cut = [_ids(words_of(t), words) for t in batch["text"]]
             rows = [ids[s : s + 64] for ids in cut for s in range(0, len(ids), 64)]
             yield pd.DataFrame({"ids": [r[r >= 0] for r in rows if (r >= 0).any()]})
 
@@ -91,15 +96,21 @@ def fit_axes(
 
     def product(rows, basis: np.ndarray) -> np.ndarray:
         out = np.zeros_like(basis)
-        for ids in rows:
-            weight = rarity[ids, None]
-            np.add.at(out, ids, weight * (weight * basis[ids]).sum(0))
+        for start in range(0, len(rows), 1000):
+            block = rows[start : start + 1000]
+            sizes = np.array([len(r) for r in block])
+            ids = np.concatenate(block)
+            sums = np.add.reduceat(rarity[ids, None] * basis[ids], np.cumsum(sizes) - sizes)
+            order = np.argsort(ids, kind="stable")
+            held, first = np.unique(ids[order], return_index=True)
+            row = np.repeat(np.arange(len(block)), sizes)[order]
+            out[held] += rarity[held, None] * np.add.reduceat(sums[row], first)
         return out
 
     for _ in range(3):
 
         def multiply(batches: Iterator[pd.DataFrame], basis=basis) -> Iterator[pd.DataFrame]:
-            yield pd.DataFrame({"part": [sum((product(b["ids"], basis) for b in batches), np.zeros_like(basis)).tobytes()]})
+            yield pd.DataFrame({"part": [sum((product(list(b["ids"]), basis) for b in batches), np.zeros_like(basis)).tobytes()]})
 
         parts = table.mapInPandas(multiply, "part binary").collect()
         total = product(items, basis) + sum(np.frombuffer(p["part"]).reshape(basis.shape) for p in parts)
@@ -120,13 +131,15 @@ def common_words(item: np.ndarray, passage: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
-def _matches(ids: np.ndarray, index: LatentIndex, placed: np.ndarray, sizes: np.ndarray, least: dict) -> Iterator[tuple]:
+def _matches(text: str, index: LatentIndex, placed: np.ndarray, sizes: np.ndarray, least: dict) -> Iterator[tuple]:
     """(item, cosine, common) of the items that one document holds."""
+    found = words_of(text)
     held = np.zeros(len(index.rarity), bool)
-    held[ids[ids >= 0]] = True
+    held[_held(found, index.words)] = True
     possible = held[index.answers].mean(1) >= 0.5  # an item whose answer the text lacks is in none of its passages
     if not possible.any():
         return
+    ids = _ids(found, index.words)
     known = ids >= 0
     safe = np.where(known, ids, 0)
     weighted = index.axes[safe] * (index.rarity[safe] * known)[:, None]
@@ -160,7 +173,7 @@ def _matches(ids: np.ndarray, index: LatentIndex, placed: np.ndarray, sizes: np.
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
-    cosine: float = 0.3,
+    cosine: float = 0.2,
     common: float = 0.8,
     answer_words: int = 5,
     dimensions: int = 96,
@@ -191,7 +204,7 @@ def _search(docs: DataFrame, rows: list, least: dict, answer_words: int, dimensi
     for r in rows:
         for w in words_of(r["text"]):
             words.setdefault(w, len(words))
-    item_words = [_ids(r["text"], words) for r in rows]
+    item_words = [_ids(words_of(r["text"]), words) for r in rows]
     frequency = document_frequency(docs, words)
     rarity = np.log((2 + frequency.max()) / (1 + frequency)).astype(np.float32)
     axes = fit_axes(docs, words, rarity, item_words, dimensions, sample)
@@ -208,7 +221,7 @@ def _search(docs: DataFrame, rows: list, least: dict, answer_words: int, dimensi
             found = [
                 (doc_id, *match)
                 for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"])
-                for match in _matches(_ids(text, index.words), index, placed, sizes, least)
+                for match in _matches(text, index, placed, sizes, least)
             ]
             yield pd.DataFrame(found, columns=["doc_id", "item_id", "cosine", "common"]).astype({"doc_id": "Int64"})
 
