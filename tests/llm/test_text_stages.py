@@ -19,13 +19,13 @@ def test_quality_separates_held_out_text(spark):
         junk = [text.upper().replace(" ", "!! "), text.replace(" ", " | "), " ".join([text.split()[0]] * 80)][i % 3]
         rows.append((i, junk if i % 2 else text, 1 - i % 2, 0.5))
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, quality int, score double")
-    model = quality.fit_quality(docs.where("doc_id < 160"), examples=100)
+    model = quality.fit_quality(docs.where("doc_id < 160"), docs, examples=100)
     found = quality.with_quality(docs.where("doc_id >= 160").drop("score"), model).collect()
     assert sum((r.score >= 0.5) == (r.quality == 1) for r in found) >= 0.95 * len(found)
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "x")], "doc_id bigint, text string")
     scores = {r.doc_id: r.score for r in quality.with_quality(odd, model).collect()}
     assert scores[1] == scores[2] == 0 and 0 <= scores[3] <= 1
-    unfitted = quality.fit_quality(docs.where("doc_id < 0"))
+    unfitted = quality.fit_quality(docs.where("doc_id < 0"), docs)
     assert quality.with_quality(odd, unfitted).count() == 3
 
 

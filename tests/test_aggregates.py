@@ -164,3 +164,23 @@ def test_newest_per_group_with_one_hot_second(spark):
     got = sorted(r.post_id for r in po.newest_per_group(df, "topic", 37).collect())
     expected = sorted(r[0] for r in sorted(rows, key=lambda r: (r[2], r[0]), reverse=True)[:37])
     assert got == expected
+
+
+def test_stringify_columns_keeps_nulls(spark):
+    df = spark.createDataFrame([(1, True, None), (None, None, "x")], "a int, b boolean, c string")
+    assert [tuple(r) for r in po.stringify_columns(df).collect()] == [("1", "true", None), (None, None, "x")]
+
+
+def test_author_share_of_a_small_day(spark):
+    """Six posts by one author and four by another; a retweet and a redelivery do not count."""
+    from datetime import datetime, timezone
+
+    from tidings.plans import collection
+    from tidings.sources.tables import TABLE_SCHEMAS
+
+    at = datetime(2020, 10, 3, 12, tzinfo=timezone.utc)
+    rows = [(i, at, at, (1 if i < 6 else 2, f"author{1 if i < 6 else 2}"), "hello @vantor", "en", None) for i in range(10)]
+    rows += [rows[0], (11, at, at, (2, "author2"), "hello @vantor", "en", (1, "author1"))]
+    tracked = spark.createDataFrame([(1, "vantor", "vantor", "track", None, None, None)], TABLE_SCHEMAS["tracked_keywords"])
+    shares = collection.author_share(spark.createDataFrame(rows, TABLE_SCHEMAS["statuses"]), tracked, 0.5).collect()
+    assert [(r.topic, r.author, r.n, r.share) for r in shares] == [("vantor", "author1", 6, 0.6)]

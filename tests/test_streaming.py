@@ -97,19 +97,6 @@ def test_capture_to_dated_lines_job(spark, tmp_path, base):
     assert st.read_capture(spark, str(tmp_path / "csv")).count() == st.capture_rows(read_table(spark, base, "statuses"), keywords).count()
 
 
-def test_pandas_state_first_arrivals_restart_equals_batch(spark, tmp_path, base):
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-
-    def start(stream):
-        rows = st.first_arrivals(stream).writeStream.format("parquet").option("checkpointLocation", ck)
-        return rows.trigger(availableNow=True).start(out)
-
-    run_in_two_parts(spark, tmp_path, f"{base}/statuses.parquet", "received_at", start)
-    got = spark.read.schema(st.STATUS_SCHEMA).parquet(out)
-    expected = po.keep_first(read_table(spark, base, "statuses"), ["status_id"], po.ARRIVAL_ORDER)
-    assert multiset(got.collect()) == multiset(expected.select(*got.columns).collect())
-
-
 def test_streams_over_an_empty_landing_folder(spark, tmp_path, base):
     landing = tmp_path / "landing"
     landing.mkdir()

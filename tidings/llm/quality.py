@@ -89,10 +89,12 @@ def latent_axes(matrix: np.ndarray, size: int, seed: int = 11) -> np.ndarray:
     return (draw @ axes.T)[:, :size]
 
 
-def fit_quality(labelled: DataFrame, examples: int = 4096, dimensions: int = 48, neighbours: int = 15) -> NeighbourVote:
-    """Fit on ``labelled`` (doc_id, text, quality): at most ``examples`` documents, half of each label if possible.
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, examples: int = 4096, dimensions: int = 48, neighbours: int = 15
+) -> NeighbourVote:
+    """Fit on at most ``examples`` documents of ``docs`` with a ``quality`` of 0 or 1 in ``labels``, half of each if possible.
 
-    They are drawn by a hash of doc_id. Only the text is an input; rows without a label are ignored.
+    They are drawn by a hash of doc_id before any text is read. Only the text is an input.
     """
 
     @F.pandas_udf("struct<term: array<int>, weight: array<float>>")
@@ -100,12 +102,12 @@ def fit_quality(labelled: DataFrame, examples: int = 4096, dimensions: int = 48,
         found = [terms(t) for t in texts]
         return pd.DataFrame({"term": [f[0] for f in found], "weight": [f[1] for f in found]})
 
-    rows = []
-    for label in (0, 1):
-        ids = labelled.where(F.col("quality") == label).select("doc_id").distinct()
-        drawn = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples // 2)
-        texts = labelled.join(F.broadcast(drawn), "doc_id").where(F.col("quality") == label)
-        rows += [(r.t, label) for r in texts.select(of(F.col("text").cast("binary")).alias("t")).collect()]
+    known = labels.select("doc_id", "quality").distinct().join(docs.select("doc_id").distinct(), "doc_id")
+    good, bad = (
+        known.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples // 2) for label in (1, 0)
+    )
+    drawn = docs.select("doc_id", "text").join(F.broadcast(good.union(bad)), "doc_id")
+    rows = drawn.select(of(F.col("text").cast("binary")).alias("t"), "quality").collect()
     rows = [r for r in rows if r[0].term]
     if not rows:
         return NeighbourVote(np.zeros((TERMS, 1), np.float32), np.zeros((1, 1), np.float32), np.zeros(1), 1)
@@ -140,8 +142,7 @@ def label_fold(doc_id: str = "doc_id"):
 
 def fit_from_tables(docs: DataFrame, labels: DataFrame) -> NeighbourVote:
     """Fit on the labelled documents outside the held-out fold."""
-    known = labels.select("doc_id", "quality").where("quality in (0, 1)").where(label_fold() != 1).distinct()
-    return fit_quality(docs.select("doc_id", "text").join(known, "doc_id"))
+    return fit_quality(docs, labels.where(label_fold() != 1))
 
 
 def run_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:

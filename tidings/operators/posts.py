@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.dates import dated_line_time
 from tidings.functions.text import flatten_newlines
+from tidings.operators.rows import broadcast_if_few
 from tidings.session import materialize
 
 
@@ -220,39 +221,35 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 
 
 def newest_per_group(df: DataFrame, group: str, n: int | Column, ts: str = "ts", tiebreak: str = "post_id") -> DataFrame:
-    """The ``n`` rows of each group with the latest ``ts`` (ties: higher ``tiebreak``).
+    """The ``n`` rows of each group with the latest ``ts`` (ties: higher ``tiebreak``, unique within a group).
 
-    Exactly n rows when the group has more, all rows otherwise; a null n is no cap.  A per-second
-    histogram (small: bounded by the time span, not the row count) finds, per
-    group, the seconds wholly inside the top n and the one boundary second;
-    only that boundary second is ranked row by row.  The input is
-    materialized once, since the histogram and both row branches read it.
+    Exactly n rows when the group has more, all timed rows otherwise; a null n
+    is no cap.  A per-second histogram (small: bounded by the time span, not
+    the row count) finds, per group, the oldest second to keep and, where only
+    a part of it fits, its oldest row.  Both read narrow columns; full rows
+    are read once, cut by these limits.
     """
-    no_cap = F.lit(2**62)
-    n_col = F.coalesce(n if isinstance(n, Column) else F.lit(n), no_cap)
     sec = F.unix_seconds(F.col(ts))
-    with_sec = materialize(df.withColumn("_sec", sec))
-    hist = with_sec.groupBy(group, "_sec").agg(F.count(F.lit(1)).alias("_cnt"))
-    if isinstance(n, Column):
-        hist = hist.join(with_sec.select(group, n_col.alias("_n")).distinct(), group)
-    else:
-        hist = hist.withColumn("_n", n_col)
+    cap = F.coalesce(n if isinstance(n, Column) else F.lit(n), F.lit(2**62))
+    hist = df.groupBy(group, sec.alias("_sec")).agg(F.count(F.lit(1)).alias("_cnt"), F.max(cap).alias("_n"))
     w = Window.partitionBy(group).orderBy(F.col("_sec").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn("_above", F.coalesce(F.sum("_cnt").over(w), F.lit(0))).filter(F.col("_above") < F.col("_n"))
-    joined = with_sec.join(hist, [group, "_sec"])
-    whole = joined.filter(F.col("_above") + F.col("_cnt") <= F.col("_n"))
-    order = [F.col(ts).desc(), F.col(tiebreak).desc()]
-    need = F.col("_n") - F.col("_above")
-    # The boundary second is ranked in hash slices first, so even a second
-    # holding a large share of a group's rows is spread over many tasks.
-    sliced = joined.filter(F.col("_above") + F.col("_cnt") > F.col("_n")).withColumn(
-        "_slice", F.pmod(F.xxhash64(F.col(tiebreak)), F.lit(BOUNDARY_SLICES))
-    )
-    first = sliced.withColumn("_r", F.row_number().over(Window.partitionBy(group, "_sec", "_slice").orderBy(*order)))
-    first = first.filter(F.col("_r") <= need).drop("_r", "_slice")
-    rank = F.row_number().over(Window.partitionBy(group, "_sec").orderBy(*order))
-    boundary = first.withColumn("_r", rank).filter(F.col("_r") <= need).drop("_r")
-    return whole.unionByName(boundary).select(*df.columns)
+    hist = materialize(hist.withColumn("_above", F.coalesce(F.sum("_cnt").over(w), F.lit(0))).filter(F.col("_above") < F.col("_n")))
+
+    need = (F.col("_n") - F.col("_above")).alias("_need")
+    partly = hist.filter(F.col("_above") + F.col("_cnt") > F.col("_n")).select(group, "_sec", need)
+    age = F.struct(F.col(ts).alias("ts"), F.col(tiebreak).alias("tiebreak"))
+    # That second is ranked in hash slices first, so even a second holding a
+    # large share of a group's rows is spread over many tasks.
+    part = F.pmod(F.xxhash64(F.col(tiebreak)), F.lit(BOUNDARY_SLICES)).alias("_slice")
+    ranked = df.select(group, sec.alias("_sec"), age.alias("_oldest"), part).join(broadcast_if_few(partly), [group, "_sec"])
+    for keys in ([group, "_slice"], [group]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("_oldest").desc()))
+        ranked = ranked.withColumn("_r", rank).filter(F.col("_r") <= F.col("_need"))
+    oldest = ranked.filter(F.col("_r") == F.col("_need")).select(group, "_oldest")
+
+    limits = materialize(hist.groupBy(group).agg(F.min("_sec").alias("_from")).join(oldest, group, "left"))
+    kept = (sec >= F.col("_from")) & (F.col("_oldest").isNull() | (age >= F.col("_oldest")))
+    return df.join(broadcast_if_few(limits), group).filter(kept).select(*df.columns)
 
 
 # ---------------------------------------------------------------- text preparation

@@ -19,3 +19,17 @@ def keep_where(df: DataFrame, condition: Callable[[Column], Column]) -> DataFram
     """
     row = F.struct(*[F.col(c) for c in df.columns])
     return df.select(F.inline(F.filter(F.array(row), condition)))
+
+
+# Rows that are sent to every executor at most.
+MAX_BROADCAST_ROWS = 10_000
+
+
+def broadcast_if_few(df: DataFrame) -> DataFrame:
+    """``df`` marked for a broadcast join if it has few rows, else unchanged.
+
+    For one narrow row per group: a few large groups would skew a shuffle
+    join, and a great many would not fit a broadcast.
+    """
+    few = df.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    return F.broadcast(df) if few else df

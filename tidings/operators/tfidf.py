@@ -2,9 +2,8 @@
 
 ``tf = n / doc_size`` and ``idf = ln(N / df)``, unsmoothed (unlike
 ``pyspark.ml.feature.IDF``, which uses ``ln((N + 1) / (df + 1))``).  Sizes
-and document frequencies are aggregates joined back to the counts; adaptive
-execution turns the join to the small per-document sizes into a broadcast
-once their real size is known, and keeps a shuffle join otherwise.  The
+and document frequencies are aggregates joined back to the counts.  The sizes
+are broadcast when there are few documents and joined by a shuffle otherwise.  The
 document-frequency aggregate and its join share one shuffle of the counts
 on ``(group, word)``.
 """
@@ -16,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidings.operators.rows import broadcast_if_few
 from tidings.session import materialize
 
 # The corpus size fixed by the period-keyword job, kept although at most
@@ -46,7 +46,7 @@ def term_frequency(
     """
     if reuse:
         counts = materialize(counts)
-    sizes = doc_size(counts, by, doc, n)
+    sizes = broadcast_if_few(doc_size(counts, by, doc, n))
     return counts.join(sizes, [*by, doc]).withColumn("tf", F.col(n) / F.col("doc_size"))
 
 

@@ -17,7 +17,7 @@ under ``base_dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.functions.dates import dated_line_time, day_bucket, utc_date, utc_day_of_month
@@ -278,7 +278,8 @@ def collected_search(statuses: DataFrame, tracked: DataFrame) -> DataFrame:
     Each status counts once (its earliest arrival), then each search keyword
     row keeps its ``max_posts`` newest matches (ties: higher status id).
     """
-    firsts = po.keep_first(statuses, ["status_id"], po.ARRIVAL_ORDER)
+    # The cap reads the posts more than once, so ties in arrival are settled down to the time of posting.
+    firsts = po.keep_first(statuses, ["status_id"], [*po.ARRIVAL_ORDER, "created_at"])
     matched = po.match_search_keywords(firsts, tracked)
     capped = po.newest_per_group(matched, "keyword_id", F.col("max_posts"), ts="created_at", tiebreak="status_id")
     return capped.select(
@@ -424,17 +425,16 @@ def author_share(statuses: DataFrame, tracked, threshold: float = AUTHOR_SHARE_T
 
     Posts are tracked originals, each status once; an automated account that
     dominates a topic stands out.  Per-author counts are a map-side combined
-    aggregate; the day's total is a window over those counts, whose groups
-    hold one row per author and day however many posts there are.
+    aggregate, stored once; the days' totals are summed from them and joined back.
     """
     keywords = po.as_keywords(tracked)
     firsts = po.keep_first(captured(statuses, keywords), ["status_id"], po.ARRIVAL_ORDER)
     per_topic = po.match_topics(firsts, keywords).withColumn("date", utc_date("created_at"))
-    by_author = per_topic.groupBy("topic", "date", F.col("user.id").alias("author_id")).agg(
+    by_author = materialize(per_topic.groupBy("topic", "date", F.col("user.id").alias("author_id")).agg(
         F.count(F.lit(1)).alias("n"), F.min("user.screen_name").alias("author")
-    )
-    total = F.sum("n").over(Window.partitionBy("topic", "date"))
-    shared = by_author.withColumn("share", F.col("n") / total)
+    ))
+    totals = by_author.groupBy("topic", "date").agg(F.sum("n").alias("total"))
+    shared = by_author.join(totals, ["topic", "date"]).withColumn("share", F.col("n") / F.col("total"))
     return shared.filter(F.col("share") >= threshold).select("topic", "date", "author_id", "author", "n", "share")
 
 

@@ -46,19 +46,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+# A table that arrives in this many splits is large, and is never dealt anew.
+LARGE_TABLE_SPLITS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than cores.
+    """Spread the scan of a small table over all cores when it yields fewer partitions than cores.
 
     A small table stored as one Parquet row group is read by a single task;
     the text work that follows is CPU-bound, so a round-robin repartition of
-    the (small) input pays for itself.  Inputs that already arrive in many
-    splits -- any large table -- are returned unchanged, with no shuffle.
+    the (small) input pays for itself.  A large table is returned unchanged, with
+    no shuffle, however many cores the cluster has.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:
         return df  # sessions without RDD access (Spark Connect) keep the scan as it is
-    if splits >= cores:
+    if splits >= min(cores, LARGE_TABLE_SPLITS):
         return df
     return df.repartition(cores)

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidings.functions.dates import utc_date
 from tidings.functions.text import flatten_newlines
@@ -25,14 +24,10 @@ from tidings.operators.rows import keep_where
 from tidings.plans.analysis import load_vocabulary
 from tidings.session import fresh_folder
 from tidings.sources import csv_posts as cp
-from tidings.sources.tables import read_table, table_path
-from tidings.streaming import sinks, state_functions
+from tidings.sources.tables import TABLE_SCHEMAS, read_table, table_path
+from tidings.streaming import sinks
 
-STATUS_SCHEMA = (
-    "status_id bigint, created_at timestamp, received_at timestamp, "
-    "user struct<id: bigint, screen_name: string>, text string, lang string, "
-    "retweeted_status struct<id: bigint, screen_name: string>"
-)
+STATUS_SCHEMA = TABLE_SCHEMAS["statuses"]
 
 # Run time of a capture before it stops.
 CAPTURE_SECONDS = 3600
@@ -108,42 +103,6 @@ def read_capture(spark: SparkSession, csv_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- first arrival of each status
 
-# Nullable ids travel as strings: pandas would turn a nullable bigint column
-# into floats and lose digits.
-_FLAT_SCHEMA = (
-    "status_id bigint, created_at timestamp, received_at timestamp, user_present boolean, user_id string, "
-    "user_screen_name string, text string, lang string, rt_present boolean, rt_id string, rt_screen_name string"
-)
-
-
-def _flatten_status(stream: DataFrame) -> DataFrame:
-    return stream.select(
-        "status_id",
-        "created_at",
-        "received_at",
-        F.col("user").isNotNull().alias("user_present"),
-        F.col("user.id").cast("string").alias("user_id"),
-        F.col("user.screen_name").alias("user_screen_name"),
-        "text",
-        "lang",
-        F.col("retweeted_status").isNotNull().alias("rt_present"),
-        F.col("retweeted_status.id").cast("string").alias("rt_id"),
-        F.col("retweeted_status.screen_name").alias("rt_screen_name"),
-    )
-
-
-def _unflatten_status(flat: DataFrame) -> DataFrame:
-    return flat.select(
-        "status_id",
-        "created_at",
-        "received_at",
-        F.when(F.col("user_present"), F.struct(F.col("user_id").cast("bigint").alias("id"), F.col("user_screen_name").alias("screen_name"))).alias("user"),
-        "text",
-        "lang",
-        F.when(F.col("rt_present"), F.struct(F.col("rt_id").cast("bigint").alias("id"), F.col("rt_screen_name").alias("screen_name"))).alias("retweeted_status"),
-    )
-
-
 _STATUS_COLUMNS = ["status_id", "created_at", "received_at", "user", "text", "lang", "retweeted_status"]
 
 
@@ -157,9 +116,10 @@ def first_arrival_updates(stream: DataFrame) -> DataFrame:
     ``current_timestamp()`` per micro-batch and replays it on restart.  A
     status is new in a micro-batch exactly when the two are equal, so a sink
     can append each status once.  All of it runs in the JVM; the state per
-    status is one record, kept without a watermark.
+    status is one record, kept without a watermark, so ``stream`` should hold
+    only ``status_id``, the columns of the arrival order and what the sink needs.
     """
-    order = [c for c in po.ARRIVAL_ORDER] + [c for c in _STATUS_COLUMNS if c not in po.ARRIVAL_ORDER]
+    order = [*po.ARRIVAL_ORDER, *(c for c in stream.columns if c not in po.ARRIVAL_ORDER)]
     stamped = stream.withColumn("_batch_ts", F.current_timestamp())
     return stamped.groupBy("status_id").agg(
         F.min(F.struct(*[F.col(c) for c in order])).alias("first"),
@@ -171,28 +131,7 @@ def first_arrival_updates(stream: DataFrame) -> DataFrame:
 def new_first_arrivals(updates: DataFrame) -> DataFrame:
     """From one micro-batch of :func:`first_arrival_updates`, the statuses first seen in it."""
     new = updates.filter(F.col("_first_seen") == F.col("_last_seen"))
-    return new.select(*[F.col(f"first.{c}").alias(c) for c in _STATUS_COLUMNS])
-
-
-def first_arrivals(stream: DataFrame, exact: bool = True) -> DataFrame:
-    """A streaming DataFrame of first arrivals, composable with later streaming operators.
-
-    The state per status is a single flag, kept without a watermark so that
-    a repeat is dropped however late it arrives.  With ``exact`` a Python
-    state function picks, among copies landing in the same micro-batch, the
-    earliest (then by text and language); it costs a few milliseconds of
-    Python per status, so sinks that only need the deduplicated records use
-    :func:`first_arrival_updates` instead.  ``exact=False`` uses Spark's own
-    streaming deduplication, which keeps whichever copy of a micro-batch it
-    meets first -- right when redelivered copies are identical.
-    """
-    if not exact:
-        return stream.dropDuplicates(["status_id"])
-    flat = _flatten_status(stream)
-    deduped = flat.groupBy("status_id").applyInPandasWithState(
-        state_functions.first_arrival, _FLAT_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    return _unflatten_status(deduped)
+    return new.select("first.*")
 
 
 def start_dedup(stream: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True):
@@ -204,7 +143,7 @@ def start_dedup(stream: DataFrame, table_dir: str, checkpoint_dir: str, availabl
     """
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        new_first_arrivals(batch).write.mode("overwrite").parquet(f"{table_dir}/epoch={epoch_id}")
+        new_first_arrivals(batch).select(*_STATUS_COLUMNS).write.mode("overwrite").parquet(f"{table_dir}/epoch={epoch_id}")
 
     writer = (
         first_arrival_updates(stream).writeStream.outputMode("update")
@@ -244,6 +183,7 @@ def start_daily_sentiment(
     """
     keywords = po.as_keywords(tracked)
     kept = po.keep_tracked(stream.filter(F.col("retweeted_status").isNull()), keywords)
+    kept = kept.select("status_id", "created_at", *po.ARRIVAL_ORDER)
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
         label_new_posts(new_first_arrivals(batch), keywords, vocab).write.mode("overwrite").parquet(
