@@ -33,7 +33,7 @@ def test_counts_and_base_score_match_plain_python(spark):
     learn = [t for i, t, _ in rows if i is not None and i % 7 != 2]
     counts = Counter(w for t in learn for w in split[t])
     total, distinct = sum(counts.values()), len(counts)
-    found = lm.score_texts(docs, F.col("doc_id") % 7 != 2, frequent=50, contexts=16, chains=2).collect()
+    found = lm.score_texts(docs, F.col("doc_id") % 7 != 2, frequent=50, chains=2).collect()
     assert len(found) == len(rows)
     texts = {i: t for i, t, _ in rows}
     for r in found:
@@ -46,9 +46,19 @@ def test_counts_and_base_score_match_plain_python(spark):
 
 
 def test_predictions_sum_to_one():
-    counts = np.random.default_rng(0).integers(0, 50, (6, 40)) ** 2
-    mean = lm.sample_predictions(counts, sweeps=6, burn_in=2, seed=1)
-    assert np.allclose(mean.sum(1), 1)
+    draw = np.random.default_rng(0)
+    counts = draw.integers(0, 50, (6, 40)) ** 2
+    parents = draw.dirichlet(np.ones(40), (2, 6))
+    mean = lm.mean_predictions(np.arange(240), counts.ravel(), parents, burn_in=2, seed=1)
+    assert np.allclose(mean.reshape(6, 40).sum(1), 1)
+
+
+def test_every_preceding_word_is_a_context(spark):
+    # 600 equally rare preceding words each lead to one of four frequent words.
+    rows = [(i, f"p{i % 600} f{i % 600 % 4}") for i in range(6000)] + [(6000, "p599 f3"), (6001, "p599 f0")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r.score for r in lm.score_texts(docs, F.col("doc_id") < 6000, frequent=4, chains=2).collect()}
+    assert found[6000] > found[6001] + 1
 
 
 def test_seating_one_by_one_has_the_same_distribution():

@@ -1,28 +1,33 @@
 """A hierarchical Pitman-Yor language model of a whole corpus, and the texts' probabilities under it.
 
-Words are seated in restaurants, one for each frequent preceding word and one
-for all other contexts; they share a parent, which backs off to a uniform base.
-These restaurants tell the frequent words apart and serve all others as one
-dish. A restaurant of its own splits that dish among the rare words, whose
-counts stay distributed: they are packed by ranges of word hashes, and a text's
-share from each range is summed. Seatings are drawn by Gibbs sampling in
+Words are seated in restaurants, one for each preceding word; they share a
+parent, which backs off to a uniform base. The restaurants stay distributed by
+ranges of hashes of the preceding word, and only their numbers of tables are
+summed for the parent. They tell the frequent words apart and serve all others
+as one dish. A restaurant of its own splits that dish among the rare words,
+whose counts stay distributed too: they are packed by ranges of word hashes, and
+a text's share from each range is summed. Seatings are drawn by Gibbs sampling in
 several independent chains, and predictive probabilities are averaged.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, count, groupby, repeat
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm.tables import read_documents, saved
 
 RANGE = 2_000_000  # rare words of texts that one task counts, about
+BLOCK = 16_000_000  # bytes of text in a block, and for each range of contexts, about
+CELLS = "cell int, n bigint"
 STRENGTH = 1.0
 DISCOUNT, RARE_DISCOUNT = 0.5, 0.75  # rare words are mostly new ones
 
@@ -52,40 +57,92 @@ def frequent_words(docs: DataFrame, size: int) -> list[bytes]:
 
 
 class Dishes:
-    """Numbers words as dishes and contexts: frequent words, then all rare ones, then the end of a text."""
+    """Numbers words as dishes: frequent words, then all rare ones, then the end of a text."""
 
-    def __init__(self, words: list[bytes], contexts: int):
+    def __init__(self, words: list[bytes]):
         self.words = {w: i for i, w in enumerate(words)}
         self.rare, self.end = len(words), len(words) + 1
         self.size = len(words) + 2
-        self.contexts = contexts  # the last two are: after the start of a text, after any other word
 
-    def cells(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Dish of each token of a text with its end, and its cell in a table of contexts by dishes."""
-        dish = np.fromiter(map(self.words.get, words, repeat(self.rare)), np.int64, len(words))
-        dish = np.append(dish, self.end)
-        before = np.append(self.end, dish[:-1])
-        context = np.where(before < min(self.contexts - 2, self.rare), before, self.contexts - 1)
-        context[before == self.end] = self.contexts - 2
-        return dish, context * self.size + dish
 
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows in groups of about ``BLOCK`` bytes of text."""
+    for batch in batches:
+        group = batch["text"].str.len().cumsum() // BLOCK
+        yield from (rows for _, rows in batch.groupby(group.to_numpy()))
 
-def count_cells(docs: DataFrame, dishes: Dishes) -> np.ndarray:
-    """Tokens to learn from by context and dish, over all documents."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(dishes.contexts * dishes.size, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                np.add.at(total, dishes.cells(tokens(text))[1], 1)
-        held = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": held, "n": total[held]})
+def pack_texts(docs: DataFrame, dishes: Dishes, ranges: int) -> DataFrame:
+    """The texts in blocks, as numbers of the block's distinct pairs of a preceding word and a dish.
 
-    counted = docs.where("learn").select("text").mapInPandas(count, "cell int, n bigint")
-    out = np.zeros(dishes.contexts * dishes.size, np.int64)
-    found = counted.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    out[found["cell"]] = found["n"]
-    return out.reshape(dishes.contexts, dishes.size)
+    A block has a row for its texts (doc_ids, keys, sizes, cells and the dish of
+    each pair) and one for its pairs in each range of hashes of the preceding
+    word (contexts, widths, dishes, n). Pairs are numbered in the order of these rows.
+    """
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from xxhash import xxh64_intdigest
+
+        task = TaskContext.get().partitionId()
+        for block, rows in enumerate(_blocks(batches)):
+            texts = [tokens(t) for t in rows["text"]]
+            sizes = np.array([len(t) + 1 for t in texts], np.int32)
+            inside = np.ones(sizes.sum(), bool)
+            inside[np.cumsum(sizes) - 1] = False
+            numbers = defaultdict(count(1).__next__)  # 0 is the end of a text, which also precedes the next one
+            word = np.zeros(len(inside), np.int64)
+            word[inside] = np.fromiter(map(numbers.__getitem__, chain.from_iterable(texts)), np.int64, len(word) - len(texts))
+            hashes = np.array([xxh64_intdigest(b" "), *map(xxh64_intdigest, numbers)], np.uint64)
+            dish = np.array([dishes.end, *map(dishes.words.get, numbers, repeat(dishes.rare))], np.int64)[word]
+            pairs, cells = np.unique(np.append(0, word[:-1]) * dishes.size + dish, return_inverse=True)
+            n = np.bincount(cells, np.repeat(rows["learn"].to_numpy(np.int8), sizes), len(pairs)).astype(np.int32)
+            before, dish = np.divmod(pairs, dishes.size)
+            where = (hashes[before] % np.uint64(ranges)).astype(np.int64)
+            order = np.argsort(where, kind="stable")
+            place = np.empty(len(order), np.int32)
+            place[order] = np.arange(len(order))
+            dish = dish.astype(np.int32)
+            name, out = f"{task}-{block}", []
+            for part in np.split(order, np.flatnonzero(np.diff(where[order])) + 1):
+                held, widths = np.unique(before[part], return_counts=True)
+                columns = hashes[held], widths.astype(np.int32), dish[part], n[part]
+                out.append((name, int(where[part[0]]), *(c.tobytes() for c in columns), None, None, None, None))
+            ids = rows["doc_id"].astype("Int64").astype(object).where(rows["doc_id"].notna(), None).tolist()
+            whole = rows["key"].to_numpy(np.int64).tobytes(), sizes.tobytes(), place[cells].tobytes()
+            out.append((name, None, None, None, dish[order].tobytes(), None, ids, *whole))
+            table = pd.DataFrame(out, columns=["block", "range", "contexts", "widths", "dishes", "n", "doc_ids", "keys", "sizes", "cells"])
+            yield table.astype({"range": "Int32"})
+
+    schema = "block string, range int, contexts binary, widths binary, dishes binary, n binary"
+    schema += ", doc_ids array<bigint>, keys binary, sizes binary, cells binary"
+    return saved(docs.select(F.col("doc_id").cast("bigint"), "key", "learn", "text").mapInPandas(cut, schema), "packed-texts")
+
+
+def gather_contexts(packed: DataFrame, ranges: int, size: int) -> DataFrame:
+    """The pairs of all blocks by range of contexts, each once with its number of occurrences.
+
+    ``blocks``, ``lengths`` and ``entries`` tell which pairs each block asked for.
+    """
+
+    def whole(rows: list[tuple]) -> pd.DataFrame:
+        number, blocks, *columns = zip(*rows)
+        hashes, widths, dish, n = (np.frombuffer(b"".join(c), t) for c, t in zip(columns, (np.uint64, np.int32, np.int32, np.int32)))
+        context = np.repeat(np.unique(hashes, return_inverse=True)[1], widths)
+        pairs, entries = np.unique(context * size + dish, return_inverse=True)
+        n = np.bincount(entries, n, len(pairs)).astype(np.int64)
+        lengths = [len(d) // 4 for d in columns[2]]
+        row = number[0], pairs.tobytes(), n.tobytes(), list(blocks), lengths, entries.astype(np.int32).tobytes()
+        return pd.DataFrame([row], columns=["range", "pairs", "n", "blocks", "lengths", "entries"])
+
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+        for _, held in groupby(rows, key=itemgetter(0)):
+            yield whole(list(held))
+
+    parts = packed.where("range is not null").select("range", "block", "contexts", "widths", "dishes", "n")
+    parts = parts.repartition(ranges, "range").sortWithinPartitions("range")
+    schema = "range int, pairs binary, n binary, blocks array<string>, lengths array<int>, entries binary"
+    return saved(parts.mapInPandas(join, schema), "contexts")
 
 
 def pack_rare_words(docs: DataFrame, dishes: Dishes) -> DataFrame:
@@ -179,24 +236,94 @@ def seat(customers: np.ndarray, pull: np.ndarray, draw: np.random.Generator, dis
     return tables
 
 
-def sample_predictions(counts: np.ndarray, sweeps: int, burn_in: int, seed: int) -> np.ndarray:
-    """Probability of each dish in each context, averaged over the seatings of one Gibbs chain."""
-    draw = np.random.default_rng(seed)
-    size = counts.shape[1]
-    tables = np.minimum(counts, 1)
-    total = counts.sum(1, keepdims=True)
-    mean = np.zeros(counts.shape)
-    root = np.minimum(tables.sum(0), 1)
-    for sweep in range(sweeps):
-        guests = tables.sum(0)
-        spare = (STRENGTH + DISCOUNT * root.sum()) / size
-        parent = (guests - DISCOUNT * root + spare) / (STRENGTH + guests.sum())
-        spread = (STRENGTH + DISCOUNT * tables.sum(1, keepdims=True)) * parent
-        if sweep >= burn_in:
-            mean += (counts - DISCOUNT * tables + spread) / (STRENGTH + total)
-        tables = seat(counts.ravel(), spread.ravel(), draw).reshape(counts.shape)
-        root = seat(tables.sum(0), np.full(size, spare), draw)
-    return mean / (sweeps - burn_in)
+class Restaurants:
+    """The restaurants of some contexts in one Gibbs chain, from the (context, dish) pairs that occur or are asked for."""
+
+    def __init__(self, pairs: np.ndarray, n: np.ndarray, size: int, seed: list[int]):
+        context, self.dish = np.divmod(pairs, size)
+        self.context = np.unique(context, return_inverse=True)[1]
+        self.n, self.tables = n, np.minimum(n, 1)
+        self.total = np.bincount(self.context, n)
+        self.open = np.flatnonzero(n > 1)  # others have as many tables as customers
+        self.draw = np.random.default_rng(seed)
+
+    def pull(self) -> np.ndarray:
+        """Weight of the parent in each context."""
+        return STRENGTH + DISCOUNT * np.bincount(self.context, self.tables)
+
+    def reseat(self, parent: np.ndarray) -> None:
+        spread = self.pull()[self.context[self.open]] * parent[self.dish[self.open]]
+        self.tables[self.open] = seat(self.n[self.open], spread, self.draw)
+
+    def predictions(self, parent: np.ndarray) -> np.ndarray:
+        spread = self.pull()[self.context] * parent[self.dish]
+        return (self.n - DISCOUNT * self.tables + spread) / (STRENGTH + self.total[self.context])
+
+
+def mean_predictions(pairs: np.ndarray, n: np.ndarray, parents: np.ndarray, burn_in: int, seed: int) -> np.ndarray:
+    """Probability of each pair's dish in its context, averaged over the chains and sweeps of ``parents``."""
+    mean = np.zeros(len(pairs))
+    for chain_no, chain_parents in enumerate(parents):
+        seated = Restaurants(pairs, n, parents.shape[2], [chain_no, seed])
+        for sweep, parent in enumerate(chain_parents):
+            if sweep:
+                seated.reseat(chain_parents[sweep - 1])
+            if sweep >= burn_in:
+                mean += seated.predictions(parent)
+    return mean / (len(parents) * (parents.shape[1] - burn_in))
+
+
+def sample_parents(contexts: DataFrame, size: int, chains: int, sweeps: int) -> np.ndarray:
+    """The shared parent's probability of each dish, by chain and sweep.
+
+    In each sweep the tasks seat their contexts anew and only the numbers of
+    tables are summed. A task repeats the earlier sweeps from the same seed
+    instead of storing its seating.
+    """
+    parents = np.zeros((chains, 0, size))
+    draws = [np.random.default_rng(c) for c in range(chains)]
+    root, spare = None, None
+    for _ in range(sweeps):
+
+        def count_tables(batches: Iterator[pd.DataFrame], parents=parents) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for number, pairs, n in batch.itertuples(index=False):
+                    pairs, n = np.frombuffer(pairs, np.int64), np.frombuffer(n, np.int64)
+                    for chain_no, chain_parents in enumerate(parents):
+                        seated = Restaurants(pairs, n, size, [chain_no, number])
+                        for parent in chain_parents:
+                            seated.reseat(parent)
+                        tables = np.bincount(seated.dish, seated.tables, size).astype(np.int64)
+                        yield pd.DataFrame({"cell": chain_no * size + np.arange(size), "n": tables})
+
+        guests = sum_cells(contexts.select("range", "pairs", "n").mapInPandas(count_tables, CELLS), chains * size).reshape(chains, size)
+        if root is None:
+            root = np.minimum(guests, 1)
+        else:
+            root = np.array([seat(g, np.full(size, s), d) for g, s, d in zip(guests, spare.ravel(), draws)])
+        spare = (STRENGTH + DISCOUNT * root.sum(1, keepdims=True)) / size
+        parent = (guests - DISCOUNT * root + spare) / (STRENGTH + guests.sum(1, keepdims=True))
+        parents = np.concatenate([parents, parent[:, None]], axis=1)
+    return parents
+
+
+def sum_cells(counted: DataFrame, size: int) -> np.ndarray:
+    found = counted.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(size, np.int64)
+    out[found["cell"]] = found["n"]
+    return out
+
+
+def count_dishes(contexts: DataFrame, size: int) -> np.ndarray:
+    """Tokens to learn from by dish."""
+
+    def count_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for pairs, n in batch.itertuples(index=False):
+                total = np.bincount(np.frombuffer(pairs, np.int64) % size, np.frombuffer(n, np.int64), size)
+                yield pd.DataFrame({"cell": np.arange(size), "n": total.astype(np.int64)})
+
+    return sum_cells(contexts.select("pairs", "n").mapInPandas(count_all, CELLS), size)
 
 
 def rare_predictions(times: np.ndarray, words: np.ndarray, distinct: int, sweeps: int, seed: int = 1) -> tuple[np.ndarray, float]:
@@ -212,53 +339,51 @@ def rare_predictions(times: np.ndarray, words: np.ndarray, distinct: int, sweeps
     return mean, unknown
 
 
-def score_texts(
-    docs: DataFrame, learn: Column, frequent: int = 8192, contexts: int = 256, chains: int = 3, sweeps: int = 6, burn_in: int = 2
-) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, frequent: int = 8192, chains: int = 3, sweeps: int = 6, burn_in: int = 2) -> DataFrame:
     """Log10 probability of each text of ``docs`` (doc_id, text) under a model of the rows where ``learn`` holds.
 
     ASCII letters are lower-cased and words split at ASCII white space; each
     text ends in an end mark, which counts as a token. A null text is empty.
     Returns doc_id, n_tokens, n_known (tokens that occur in the texts to learn
     from), train_tokens, base_score (a unigram model with add-one smoothing) and
-    score. Rows may lack an id or repeat; each is scored. ``frequent`` and
-    ``contexts`` bound the tables that every task holds.
+    score. Rows may lack an id or repeat; each is scored. ``frequent`` bounds
+    the dishes, and with them the tables that every task holds; every preceding
+    word is a context of its own.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
     docs = docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", "text").alias("key"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    dishes = Dishes(frequent_words(docs, frequent), contexts)
-    counts = count_cells(docs, dishes)
+    dishes = Dishes(frequent_words(docs, frequent))
+    ranges = max(1, -(-(docs.select(F.sum(F.length("text"))).first()[0] or 0) // BLOCK))
+    texts = pack_texts(docs, dishes, ranges)
+    contexts = gather_contexts(texts, ranges, dishes.size)
     packed = pack_rare_words(docs, dishes)
     times, words = count_of_counts(packed)
-    known = counts.sum(0)
+    known = count_dishes(contexts, dishes.size)
+    train = int(known.sum())
     known[dishes.rare] = 0
-    train = int(counts.sum())
     distinct = int((known > 0).sum() + words.sum())
     rare, unknown = rare_predictions(times, words, distinct, sweeps)
-
-    shipped = docs.sparkSession.sparkContext.broadcast((dishes, counts))
-
-    def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for seed in batch["id"]:
-                mean = sample_predictions(shipped.value[1], sweeps, burn_in, int(seed))
-                yield pd.DataFrame({"mean": [mean.astype(np.float32).tobytes()]})
-
-    drawn = docs.sparkSession.range(0, chains, 1, chains).mapInPandas(chain, "mean binary").toLocalIterator()
-    mean = sum(np.frombuffer(r["mean"], np.float32).astype(np.float64) for r in drawn) / chains
+    parents = sample_parents(contexts, dishes.size, chains, sweeps)
     smooth = np.log10(known + 1.0) - np.log10(train + distinct + 1.0)
     smooth[dishes.rare] = 0  # added from the rare words' own counts
-    tables = docs.sparkSession.sparkContext.broadcast((dishes, np.log10(mean).astype(np.float32), smooth, known > 0))
+
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for number, pairs, n, blocks, lengths, entries in batch.itertuples(index=False):
+                mean = mean_predictions(np.frombuffer(pairs, np.int64), np.frombuffer(n, np.int64), parents, burn_in, number)
+                logs = np.log10(mean).astype(np.float32)[np.frombuffer(entries, np.int32)]
+                parts = np.split(logs, np.cumsum(lengths)[:-1])
+                yield pd.DataFrame({"block": blocks, "range": number, "logs": [p.tobytes() for p in parts]})
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        dishes, log_mean, smooth, is_known = tables.value
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                dish, cell = dishes.cells(tokens(text))
-                rows.append((len(dish), int(is_known[dish].sum()), float(smooth[dish].sum()), float(log_mean[cell].sum(dtype=np.float64))))
-            out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score"])
-            yield pd.concat([batch[["doc_id", "key"]].astype({"doc_id": "Int64"}), out], axis=1)
+            for ids, keys, sizes, cells, dish, logs in batch.itertuples(index=False):
+                sizes, cells, dish = (np.frombuffer(c, np.int32) for c in (sizes, cells, dish))
+                logs = np.frombuffer(b"".join(logs), np.float32).astype(np.float64)
+                first = np.cumsum(sizes) - sizes
+                is_known, base, log = (np.add.reduceat(x[cells], first) for x in ((known > 0)[dish].astype(np.int64), smooth[dish], logs))
+                columns = {"doc_id": pd.array([None if pd.isna(i) else int(i) for i in ids], "Int64"), "key": np.frombuffer(keys, np.int64)}
+                yield pd.DataFrame(columns | {"n_tokens": sizes, "n_known": is_known, "base_score": base, "score": log})
 
     def score_rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         by_count = np.append(np.log10(unknown), np.log10(rare))
@@ -271,7 +396,10 @@ def score_texts(
                 columns = {"key": np.frombuffer(keys, np.int64), "known": sums[0].astype(np.int64), "base": sums[1], "log": sums[2]}
                 yield pd.DataFrame(columns)
 
-    frequent_part = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "key", "text").mapInPandas(
+    answers = contexts.mapInPandas(answer, "block string, range int, logs binary").groupBy("block")
+    answers = answers.agg(F.array_sort(F.collect_list(F.struct("range", "logs"))).alias("answers"))
+    asked = texts.where("range is null").select("block", "doc_ids", "keys", "sizes", "cells", "dishes").join(answers, "block")
+    frequent_part = asked.select("doc_ids", "keys", "sizes", "cells", "dishes", "answers.logs").mapInPandas(
         score, "doc_id bigint, key bigint, n_tokens bigint, n_known bigint, base_score double, score double"
     )
     frequent_part = saved(frequent_part, "frequent-scores")
