@@ -102,5 +102,19 @@ def test_vector_links_match_brute_force(spark):
     assert all(r.kept == (r.component_id == i) for i, r in found.items())
 
 
+def test_audit_sees_missed_pairs_beside_a_large_group(spark):
+    draw = np.random.default_rng(4)
+    centres = draw.standard_normal((101, 32))
+    rows = [centres[0] + 0.01 * draw.standard_normal(32) for _ in range(400)]
+    rows += [c + 0.01 * draw.standard_normal(32) for c in centres[1:] for _ in range(2)]
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id bigint, embedding array<double>")
+    units = vectors.distinct_unit_vectors(table)
+    large = [(i, 0) for i in range(400)]
+    pairs = [(i, i - i % 2) for i in range(400, 600)]
+    missed, whole = (spark.createDataFrame(g, "node bigint, component bigint") for g in (large, large + pairs))
+    assert 0.5 < vectors.audit_recall(units, missed, 0.95) < 0.8
+    assert vectors.audit_recall(units, whole, 0.95) == 1
+
+
 def test_vectors_of_an_empty_table(spark):
     assert vectors.near_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0

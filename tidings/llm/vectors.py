@@ -158,30 +158,37 @@ def count_links(units: DataFrame, groups: DataFrame, threshold: float) -> DataFr
     return found.groupBy("id").agg(F.sum("links").alias("links"))
 
 
-def audit_recall(units: DataFrame, graph: DataFrame, threshold: float, queries: int = 256) -> float:
-    """Share of ``queries`` vectors' links, found by comparing them with all vectors, whose ends the graph joins.
+def audit_recall(units: DataFrame, groups: DataFrame, threshold: float, every: int = 50, least: int = 256) -> float:
+    """Mean share of a vector's links that ``groups`` (node, component) joins, over drawn vectors that have links.
 
-    ``graph`` is (node, component). The queries are drawn by hash; their
-    number is a parameter, so they fit every task.
+    One vector in ``every`` is drawn by hash, or more if that gives fewer than
+    ``least``, and compared with all vectors. Each counts once, however many
+    links it has, so a large group does not hide missed pairs.
     """
-    drawn = units.orderBy(F.xxhash64("id")).limit(queries).select("id", "unit").collect()
-    if not drawn:
-        return 1.0
-    ids = np.array([r["id"] for r in drawn])
-    unit = np.frombuffer(b"".join(bytes(r["unit"]) for r in drawn), np.float64).reshape(len(ids), -1)
+    named = units.join(groups, units["id"] == groups["node"], "left").select("id", "unit", F.coalesce("component", "id").alias("component"))
+    named = saved(named, "named-units")
+    rows = named.count()
+    every = max(1, min(every, rows // least))
+
+    def tiles(members: DataFrame, size: int) -> DataFrame:
+        return saved(_sets(members.withColumn("part", F.pmod(F.hash("id"), F.lit(size // BLOCK + 1))), "part"), "audit-tiles")
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    queries = tiles(named.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0), rows // every)
+    pairs = tiles(named, rows).crossJoin(queries.toDF("query", "query_unit", "query_component"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            theirs = np.frombuffer(b"".join(batch["unit"]), np.float64).reshape(len(batch), -1)
-            row, query = np.nonzero(theirs @ unit.T >= threshold)
-            yield pd.DataFrame({"a": batch["id"].to_numpy()[row], "b": ids[query]})
+            for row in range(batch.num_rows):
+                ids, names, queries, query_names = (batch.column(c)[row].values.to_numpy() for c in (0, 2, 3, 5))
+                near = (_matrix(batch, 1, row) @ _matrix(batch, 4, row).T >= threshold) & (ids[:, None] != queries)
+                found = near & (names[:, None] == query_names)
+                columns = [pa.array(queries), pa.array(near.sum(0)), pa.array(found.sum(0))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "links", "found"])
 
-    true = units.select("id", "unit").mapInPandas(search, "a bigint, b bigint").where("a <> b")
-    names = graph.select(F.col("node").alias("a"), F.col("component").alias("ca"))
-    others = graph.select(F.col("node").alias("b"), F.col("component").alias("cb"))
-    joined = true.join(names, "a", "left").join(others, "b", "left")
-    row = joined.agg(F.count("*").alias("n"), F.count_if(F.col("ca") == F.col("cb")).alias("found")).first()
-    return row["found"] / row["n"] if row["n"] else 1.0
+    counted = pairs.mapInArrow(search, "id bigint, links bigint, found bigint").groupBy("id")
+    counted = counted.agg(F.sum("links").alias("links"), F.sum("found").alias("found")).where("links > 0")
+    recall = counted.agg(F.avg(F.col("found") / F.col("links")).alias("recall")).first()["recall"]
+    return 1.0 if recall is None else recall
 
 
 def near_vectors(
@@ -193,7 +200,7 @@ def near_vectors(
     component_id (smallest vec_id that links reach) and kept (vec_id is
     component_id). Unusable vectors link with nothing. The graph is refined
     until no new link connects two groups, and again from more random planes
-    while an audit against all vectors finds less than ``least_recall``. Vectors
+    while an audit against all vectors finds less than ``least_recall`` of a vector's links on average. Vectors
     are taken to be of one length: those of another length than the most common
     one link with nothing.
     """
