@@ -77,6 +77,18 @@ def test_benchmark_items_and_paraphrases_are_found(spark):
     assert contamination.find_contamination(table, benchmark.where("item_id < 0")).count() == 0
 
 
+def test_copies_with_other_punctuation_and_case_are_found(spark):
+    draw = random.Random(8)
+    marks = [",", ".", ";", "!", "?", ":", '"', ")"]
+    items = [(i, " ".join(w + draw.choice(marks) for w in prose(draw, 30).split())) for i in range(8)]
+    docs = [(i, prose(draw, 150)) for i in range(60)]
+    docs += [(100 + i, f"{prose(draw, 50)} {re.sub(r'[^a-z ]', '', text).upper()} {prose(draw, 50)}") for i, text in items]
+    docs += [(200 + i, f"{prose(draw, 50)} {re.sub(r'[^a-z]+', ' - ', text)} {prose(draw, 50)}") for i, text in items]
+    table = spark.createDataFrame(docs, "doc_id bigint, text string")
+    found = contamination.find_contamination(table, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(base + i, i) for base in (100, 200) for i in range(8)}
+
+
 def test_longest_common_subsequence():
     import numpy as np
 

@@ -9,6 +9,7 @@ drop, add or move words as well as verbatim copies.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -22,11 +23,13 @@ from tidings.llm.tables import read_documents, saved
 
 WINDOWS = (16, 32, 64, 128)  # passage lengths in words; an item is sought in passages near its own length
 ITEMS_AT_ONCE = 20_000
+_WORD = re.compile(r"[^\W_]+")
 MATCH_SCHEMA = "doc_id bigint, item_id bigint, cosine double, common double"
 
 
 def words_of(text: str | None) -> list[str]:
-    return (text or "").lower().split()
+    """Lower-cased words without punctuation, so that copies with other marks have the same words."""
+    return _WORD.findall((text or "").lower().replace("'", "").replace("\u2019", ""))
 
 
 @dataclass
