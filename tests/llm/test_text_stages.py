@@ -121,3 +121,16 @@ def test_packing_keeps_all_text_without_conflicts(spark):
         assert ends[-1][1] <= 100 and all(a[1] == b[0] for a, b in zip(ends, ends[1:]))
         assert len({sources[r.doc_id] for r in pieces}) == len(pieces)
     assert packing.pack(docs.where("length > 1")).count() == 0
+
+
+def test_near_copies_never_share_a_sequence(spark):
+    draw = random.Random(10)
+    base, rows = prose(draw, 120).split(), []
+    for i in range(12):  # made-up copies, each with another word changed
+        words = list(base)
+        words[draw.randrange(120)] = f"edit{i}"
+        rows += [(i, " ".join(words), f"s{i}"), (100 + i, prose(draw, 120), f"t{i}")]
+    docs = spark.createDataFrame([*rows, (200, None, "u"), (201, "", "v")], "doc_id bigint, text string, source string")
+    clustered = packing.with_clusters(docs)
+    found = packing.pack(clustered, capacity=2048, cluster=clustered["cluster"]).collect()
+    assert len(found) == 26 and len({r.bin for r in found if r.doc_id < 100}) == 12

@@ -1,7 +1,7 @@
 """Best-fit packing of documents into training sequences, with conflicts.
 
-A sequence never holds two documents of the same source or two copies of one
-text, so that no sequence is dominated by one voice. Documents longer than a
+A sequence never holds two documents of the same source or two copies or near
+copies of one text, so that no sequence is dominated by one voice. Documents longer than a
 sequence fill sequences of their own; their rest is packed like any other.
 """
 
@@ -10,14 +10,17 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.llm.components import connected_components
 from tidings.llm.tables import read_documents, saved
 
 SLOTS = 64  # bits in a bin's source bitmap
+BANDS, ROWS = 25, 6  # texts that share four fifths of their shingles agree in a band nearly always
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length int, bin string, place int"
 
 
@@ -88,14 +91,48 @@ def word_count(text: str = "text") -> Column:
     return F.size(F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")) + 1
 
 
-def pack(docs: DataFrame, capacity: int = 2048, length: Column | None = None, per_task: int = 50_000) -> DataFrame:
+def with_clusters(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
+    """``docs`` with the ``cluster`` of near copies that each text belongs to, null if it has none.
+
+    Texts link when their MinHash signatures agree in a band. Some links join
+    texts that are less alike, which can only add conflicts.
+    """
+
+    @F.pandas_udf("array<bigint>")
+    def bands(texts: pd.Series) -> pd.Series:
+        from xxhash import xxh64_intdigest
+
+        factors = np.random.default_rng(11).integers(1, 2**63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
+        out = []
+        for text in texts:
+            words = (text or "").lower().split()
+            shingles = {" ".join(words[i : i + shingle_words]) for i in range(max(1, len(words) - shingle_words + 1))} if words else ()
+            hashes = np.fromiter(map(xxh64_intdigest, shingles), np.uint64, len(shingles))
+            parts = np.array_split(hashes, len(hashes) // 4096 + 1)
+            least = np.min([(p[:, None] * factors).min(0) for p in parts], axis=0) if words else factors[:0]
+            keys = [xxh64_intdigest(band.tobytes(), i) for i, band in enumerate(least.reshape(-1, ROWS))]
+            out.append(np.array(keys, np.uint64).view(np.int64))
+        return pd.Series(out, dtype=object)
+
+    print_of = F.xxhash64("text")
+    keyed = saved(docs.select(print_of.alias("print"), F.explode(bands("text")).alias("band")).distinct(), "text-bands")
+    firsts = keyed.groupBy("band").agg(F.min("print").alias("first"), F.count("*").alias("n")).where("n > 1")
+    links = keyed.join(saved(firsts, "shared-bands"), "band").select(F.col("first").alias("a"), F.col("print").alias("b"))
+    groups = connected_components(links).select(F.col("node").alias("_print"), F.col("component").alias("cluster"))
+    return docs.join(groups, print_of == F.col("_print"), "left").drop("_print")
+
+
+def pack(
+    docs: DataFrame, capacity: int = 2048, length: Column | None = None, per_task: int = 50_000, cluster: Column | None = None
+) -> DataFrame:
     """Pack ``docs`` (doc_id, text, source) into bins of ``capacity`` tokens.
 
     Returns a row for each piece: doc_id, piece (from 0), start in the document,
     length, bin and place in the bin. ``length`` counts a document's tokens; by
     default its words and an end mark. A null or empty text is its end mark; a
     null source is a source of its own; sources share bits when there are more
-    than 64, which can only add conflicts. Documents are dealt to tasks of about
+    than 64, which can only add conflicts. ``cluster`` (bigint) names a document's
+    group of near copies; where it is null, only equal texts are copies. Documents are dealt to tasks of about
     ``per_task`` at random, which spreads sources and copies evenly, and each
     task packs its longest pieces first.
     """
@@ -103,7 +140,7 @@ def pack(docs: DataFrame, capacity: int = 2048, length: Column | None = None, pe
         F.col("doc_id").cast("bigint"),
         (word_count() if length is None else F.greatest(length, F.lit(1))).cast("bigint").alias("length"),
         F.pmod(F.xxhash64("source"), F.lit(SLOTS)).cast("int").alias("slot"),
-        F.xxhash64("text").alias("cluster"),
+        F.coalesce(F.lit(None) if cluster is None else cluster, F.xxhash64("text")).alias("cluster"),
     )
     narrow = saved(narrow, "document-lengths")
     tasks = max(1, -(-narrow.count() // per_task))
@@ -130,4 +167,4 @@ def pack(docs: DataFrame, capacity: int = 2048, length: Column | None = None, pe
 
 def run_packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 words."""
-    return pack(read_documents(spark, base_dir), capacity=2048)
+    return pack(with_clusters(read_documents(spark, base_dir)), capacity=2048, cluster=F.col("cluster"))
