@@ -74,13 +74,15 @@ def test_daily_sentiment_restart_equals_batch(spark, tmp_path, base):
     assert multiset(got.collect()) == multiset(expected.select(*got.columns).collect())
 
 
-def test_bucket_counts_restart_equals_batch(spark, tmp_path, base):
+@pytest.mark.parametrize("max_inline_entries", [100_000, 3])
+def test_bucket_counts_restart_equals_batch(spark, tmp_path, base, max_inline_entries):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     vocab = an.load_vocabulary(spark, base, lexicon=False)
+    vocab.max_inline_entries = max_inline_entries  # beyond it, dictionaries are joined
     run_in_two_parts(spark, tmp_path, f"{base}/dated_lines.parquet", "line_no",
-                     lambda s: sinks.start_update_sink(line_stream.bucket_word_count_updates(s, vocab), out, ck),
+                     lambda s: line_stream.start_bucket_word_counts(s, vocab, out, ck),
                      schema=line_stream.DATED_LINE_SCHEMA)
-    got = sinks.latest_values(spark, out, ["file_name", "doc", "word"], ["n"])
+    got = line_stream.bucket_word_counts(spark, out)
     expected = an.run_bucket_word_counts(spark, base)
     assert multiset(got.collect()) == multiset(expected.select(*got.columns).collect())
 

@@ -1,42 +1,17 @@
 """Restart-safe sinks for streaming jobs.
 
-Running aggregates are emitted in ``update`` mode: each micro-batch writes the
-rows it changed to its own ``epoch=<id>`` folder, overwriting that folder if
-the batch is retried after a failure, so a restart from the checkpoint never
-duplicates or loses an update.  The current value of each key is the row
-from its latest epoch.
+Each micro-batch writes its rows to its own ``epoch=<id>`` folder, overwriting
+that folder if the batch is retried after a failure, so a restart from the
+checkpoint never duplicates or loses a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def start_update_sink(
-    updates: DataFrame,
-    output_dir: str,
-    checkpoint_dir: str,
-    available_now: bool = True,
-    query_name: str | None = None,
-) -> StreamingQuery:
-    """Start writing an aggregated stream's per-batch updates to epoch folders."""
-
-    def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir}/epoch={epoch_id}")
-
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write_epoch)
-    if query_name:
-        writer = writer.queryName(query_name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
 def read_epochs(spark: SparkSession, output_dir: str, schema: str | None = None) -> DataFrame:
     """Everything the epochs under ``output_dir`` wrote; empty when no epoch ran yet."""
     try:
@@ -47,15 +22,6 @@ def read_epochs(spark: SparkSession, output_dir: str, schema: str | None = None)
         return spark.createDataFrame([], f"{schema}, epoch int")
 
 
-def latest_values(
-    spark: SparkSession, output_dir: str, keys: Sequence[str], columns: Sequence[str], schema: str | None = None
-) -> DataFrame:
-    """The current row per key: the one written by the latest epoch."""
-    updates = read_epochs(spark, output_dir, schema)
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*columns), "epoch").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in columns])
-
-
 def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
     """Wait for an ``availableNow`` query to finish, or stop it after ``timeout_seconds``."""
     finished = query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()
