@@ -134,3 +134,19 @@ def test_near_copies_never_share_a_sequence(spark):
     clustered = packing.with_clusters(docs)
     found = packing.pack(clustered, capacity=2048, cluster=clustered["cluster"]).collect()
     assert len(found) == 26 and len({r.bin for r in found if r.doc_id < 100}) == 12
+
+
+def test_rows_without_an_id_or_with_a_repeated_one_are_cleaned(spark):
+    draw = random.Random(12)
+    item = prose(draw, 30)
+    # Made-up addresses.
+    rows = [(None, "mail a@b.example now"), (7, "c@d.example"), (7, "write to longer.name@e.example today"), (7, "nothing here")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    masked = sorted(r.text for r in personal_data.redact(docs).collect())
+    assert masked == ["<email>", "mail <email> now", "nothing here", "write to <email> today"]
+    rows = [(None, f"{prose(draw, 40)} {item}"), (7, f"{item} {prose(draw, 40)}"), (7, "clean"), (None, "clean too")]
+    rows += [(100 + i, prose(draw, 100)) for i in range(40)]
+    kept = contamination.drop_contaminated(
+        spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    )
+    assert {r.text for r in kept.collect()} == {t for _, t in rows[2:]}

@@ -232,9 +232,11 @@ def _search(docs: DataFrame, rows: list, least: dict, answer_words: int, dimensi
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Keep the documents that hold no benchmark item; rows without an id stay."""
-    found = saved(find_contamination(docs, benchmark).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """Keep the documents that hold no benchmark item; ids may be missing or repeat."""
+    key = F.xxhash64("doc_id", "text")
+    found = find_contamination(docs.select(key.alias("doc_id"), "text"), benchmark)
+    found = saved(found.select(F.col("doc_id").alias("_key")).distinct(), "contaminated")
+    return docs.join(found, key == F.col("_key"), "left_anti").select(docs.columns)
 
 
 def read_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -98,15 +98,23 @@ def mentions(text: str, spans: list[tuple[str, int, int]]) -> list[tuple]:
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """(doc_id, base, mentions) of each document's whole text, stored; a null text is empty."""
+    """(doc_id, print, base, mentions) of each document's whole text, stored; a null text is empty.
+
+    ``print`` is a hash of the text; with doc_id it names a row's text where ids are missing or repeat.
+    """
 
     @F.pandas_udf(f"struct<base: array<{SPAN}>, mentions: array<{MENTION}>>")
     def find(texts: pd.Series) -> pd.DataFrame:
         base = [base_spans(t or "") for t in texts]
         return pd.DataFrame({"base": base, "mentions": [mentions(t or "", b) for t, b in zip(texts, base)]})
 
-    found = docs.select("doc_id", find.asNondeterministic()("text").alias("found"))
-    return saved(found.select("doc_id", "found.base", "found.mentions"), "personal-data")
+    found = docs.select("doc_id", F.xxhash64("text").alias("print"), find.asNondeterministic()("text").alias("found"))
+    return saved(found.select("doc_id", "print", "found.base", "found.mentions"), "personal-data")
+
+
+def _same_text(a: DataFrame, b: DataFrame):
+    """Join condition on the id, which may be null in both, and the text's hash."""
+    return a["doc_id"].eqNullSafe(b["_id"]) & (a["print"] == b["_print"])
 
 
 def trusted_patterns(scanned: DataFrame, rounds: int = 3, trust: float = 0.8, support: int = 5) -> DataFrame:
@@ -137,20 +145,21 @@ def trusted_patterns(scanned: DataFrame, rounds: int = 3, trust: float = 0.8, su
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """(doc_id, base, spans) of every row of ``docs`` (doc_id, text).
+    """(doc_id, print, base, spans) of every row of ``docs`` (doc_id, text).
 
     ``base`` holds the fixed forms, ``spans`` these and the identifiers that
     follow a trusted pattern, both as arrays of (kind, start, end) by kind and
-    start. Rows that repeat a doc_id share the identifiers learnt for that id's texts.
+    start. ``print`` is a hash of the text. Ids may be missing or repeat.
     """
     scanned = scan(docs)
     patterns = saved(trusted_patterns(scanned), "trusted-patterns")
-    unknown = scanned.select("doc_id", F.explode("mentions").alias("m")).where("m.kind is null")
-    unknown = unknown.select("doc_id", "m.start", "m.end", "m.pattern").join(patterns, "pattern")
-    learnt = unknown.groupBy("doc_id").agg(F.collect_set(F.struct("kind", "start", "end")).alias("learnt"))
-    joined = scanned.join(saved(learnt, "learnt-identifiers"), "doc_id", "left")
+    unknown = scanned.select("doc_id", "print", F.explode("mentions").alias("m")).where("m.kind is null")
+    unknown = unknown.select("doc_id", "print", "m.start", "m.end", "m.pattern").join(patterns, "pattern")
+    learnt = unknown.groupBy(F.col("doc_id").alias("_id"), F.col("print").alias("_print")).agg(F.collect_set(F.struct("kind", "start", "end")).alias("learnt"))
+    learnt = saved(learnt, "learnt-identifiers")
+    joined = scanned.join(learnt, _same_text(scanned, learnt), "left")
     spans = F.concat("base", F.coalesce("learnt", F.array().cast(f"array<{SPAN}>")))
-    return joined.select("doc_id", "base", in_order(spans).alias("spans"))
+    return joined.select("doc_id", "print", "base", in_order(spans).alias("spans"))
 
 
 def in_order(spans):
@@ -175,8 +184,8 @@ def redact(docs: DataFrame) -> DataFrame:
     Overlapping spans become one, named for the first. ``n_chars``, where there
     is such a column, is the new length. Columns and their order stay.
     """
-    found = find_personal_data(docs).where("size(spans) > 0").select(F.col("doc_id").alias("_id"), "spans")
-    found = saved(found.dropDuplicates(["_id"]), "spans-to-redact")
+    found = find_personal_data(docs).where("size(spans) > 0").select(F.col("doc_id").alias("_id"), F.col("print").alias("_print"), "spans")
+    found = saved(found.dropDuplicates(["_id", "_print"]), "spans-to-redact")
 
     @F.pandas_udf("string")
     def mask(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -192,7 +201,8 @@ def redact(docs: DataFrame) -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    masked = docs.join(found, docs["doc_id"] == found["_id"], "left").withColumn("text", mask("text", "spans"))
+    printed = docs.withColumn("print", F.xxhash64("text"))
+    masked = printed.join(found, _same_text(printed, found), "left").withColumn("text", mask("text", "spans"))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return masked.select(docs.columns)
