@@ -150,3 +150,16 @@ def test_rows_without_an_id_or_with_a_repeated_one_are_cleaned(spark):
         spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame([(1, item)], "item_id bigint, text string")
     )
     assert {r.text for r in kept.collect()} == {t for _, t in rows[2:]}
+
+
+def test_grouped_numbers_and_patterns_of_later_rounds_are_learnt(spark):
+    # Made-up phone numbers.
+    texts = [f"see office line +1 555 010 {i:04}, thanks" for i in range(100)]
+    shared = [f"555 020 {i:04}" for i in range(20)]
+    texts += [f"see office line {n} now" for n in shared] + [f"see front desk {n} now" for n in shared]
+    texts += ["see office line (555) 123-4567.", "see front desk 555 123 9999", "the total was 555 123 8888"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    masked = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert masked[140] == "see office line <phone>."
+    assert masked[141] == "see front desk <phone>"
+    assert masked[142] == texts[142]

@@ -26,6 +26,8 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # A token that could be an identifier: a long number with marks, or a written-out address.
 _IDENTIFIER = re.compile(r"(?<!\S)(?=\S*[0-9@])\S++")
+# Several groups of digits in a row, such as a phone number without its country.
+_GROUPS = re.compile(r"(?<!\S)\(?[0-9]{1,8}\)?(?:[\x20.-]{1,2}\(?[0-9]{1,8}\)?)+(?![^\s.,;:!?)\"'])")
 _WORD = re.compile(r"\w+", re.UNICODE)
 SPAN = "struct<kind: string, start: int, end: int>"
 MENTION = "struct<kind: string, start: int, end: int, pattern: string, value: string>"
@@ -85,6 +87,12 @@ def mentions(text: str, spans: list[tuple[str, int, int]]) -> list[tuple]:
     known = [(kind, a, b, _before(text, a), text[a:b].lower()) for kind, a, b in spans]
     covered = sorted((a, b) for _, a, b in spans)
     unknown, i = [], 0
+    for m in _GROUPS.finditer(text):
+        while i < len(covered) and covered[i][1] <= m.start():
+            i += 1
+        if (i == len(covered) or covered[i][0] >= m.end()) and 7 <= sum(c.isdigit() for c in m[0]) <= 19:
+            unknown.append((None, *m.span(), _before(text, m.start()), m[0].lower()))
+    covered, i = sorted(covered + [(a, b) for _, a, b, _, _ in unknown]), 0
     for m in _IDENTIFIER.finditer(text):
         while i < len(covered) and covered[i][1] <= m.start():
             i += 1
@@ -124,23 +132,26 @@ def trusted_patterns(scanned: DataFrame, rounds: int = 3, trust: float = 0.8, su
     for known identifiers and 0 for others. In each round a pattern's score is
     the mean belief of its distinct values, over two more doubtful ones, and an
     unknown value believes the best pattern that leads to it. Patterns need
-    ``support`` distinct known identifiers and a final score of ``trust``.
+    ``support`` distinct values that are known or believed by ``trust``, so values
+    found in one round lead to new patterns in the next, and a final score of ``trust``.
     """
     rows = scanned.select(F.explode("mentions").alias("m")).select("m.pattern", "m.value", "m.kind").where("pattern <> ''")
     edges = saved(rows.distinct(), "pattern-graph")
-    seeds = edges.where("kind is not null")
-    known = seeds.groupBy("pattern", "kind").agg(F.count("*").alias("known"))
-    totals = edges.groupBy("pattern").agg(F.count("*").alias("n"))
+    known = edges.where("kind is not null").groupBy("pattern", "kind").agg(F.count("*").alias("known"))
+    known = saved(known, "known-identifiers")
+    totals = saved(edges.groupBy("pattern").agg(F.count("*").alias("n")), "pattern-sizes")
     scores = known.join(totals, "pattern").where(F.col("known") >= support)
-    scores = saved(scores.withColumn("score", F.col("known") / (F.col("n") + 2)), "pattern-scores")
+    scores = saved(scores.select("pattern", "kind", (F.col("known") / (F.col("n") + 2)).alias("score")), "pattern-scores")
     open_edges = saved(edges.where("kind is null").select("pattern", "value"), "open-edges")
     for _ in range(rounds - 1):
         belief = open_edges.join(scores, "pattern").groupBy("value", "kind").agg(F.max("score").alias("belief"))
         belief = saved(belief, "beliefs")
-        gained = open_edges.join(belief, "value").groupBy("pattern", "kind").agg(F.sum("belief").alias("gained"))
-        better = scores.drop("score").join(gained, ["pattern", "kind"], "left")
-        score = (F.col("known") + F.coalesce("gained", F.lit(0.0))) / (F.col("n") + 2)
-        scores = saved(better.withColumn("score", score).drop("gained"), "pattern-scores")
+        gained = open_edges.join(belief, "value").groupBy("pattern", "kind")
+        gained = gained.agg(F.sum("belief").alias("gained"), F.count_if(F.col("belief") >= trust).alias("trusted"))
+        better = known.join(gained, ["pattern", "kind"], "full").na.fill(0, ["known", "gained", "trusted"]).join(totals, "pattern")
+        better = better.where(F.col("known") + F.col("trusted") >= support)
+        score = (F.col("known") + F.col("gained")) / (F.col("n") + 2)
+        scores = saved(better.select("pattern", "kind", score.alias("score")), "pattern-scores")
     return scores.where(F.col("score") >= trust).groupBy("pattern").agg(F.max_by("kind", "score").alias("kind"))
 
 
