@@ -30,7 +30,7 @@ SLICE = 1_024  # chunks of one length that are ranked together
 
 
 class WordEncoder:
-    """Token ids of texts, for tokenizers that never join characters across white space.
+    """Token ids of texts, for tokenizers that never join characters across white space, or letters with punctuation.
 
     Each distinct word is encoded once while at most ``max_words`` are kept.
     """
@@ -42,12 +42,36 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.max_words = max_words
         self.words: dict[str, bytes] = {"": b""}
+        vocabulary, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
-    def _learn(self, words: list[str]) -> None:
+    def _encode(self, words: list[str]) -> Iterator[bytes]:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         packed = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
         ends = list(accumulate(4 * len(ids) for ids in found))
-        self.words.update(zip(words, (packed[a:b] for a, b in zip([0, *ends], ends))))
+        return (packed[a:b] for a, b in zip([0, *ends], ends))
+
+    def _encode_letters(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of words of letters alone, which are faster to encode together where a word's last token shows."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+        if len(ends) != len(words):  # some letters turn into several characters, or this tokenizer marks no ends
+            return self._encode(words)
+        packed, ends = ids.tobytes(), ends.tolist()
+        return (packed[a:b] for a, b in zip([0, *ends], ends))
+
+    def _learn(self, words: list[str]) -> None:
+        """Add ``words`` to those known. Punctuation after a word of letters never changes the word's ids."""
+        stems = {w: w.rstrip(",.;:!?") for w in words}
+        letters = list({stem for stem in stems.values() if stem.isalpha()})
+        ids = {}
+        for start in range(0, len(letters), 1_000):
+            some = letters[start : start + 1_000]
+            ids.update(zip(some, self._encode_letters(some)))
+        rest = list({w[len(stem) :] if stem in ids else w for w, stem in stems.items()})
+        others = dict(zip(rest, self._encode(rest)))
+        self.words.update((w, ids[stem] + others[w[len(stem) :]] if stem in ids else others[w]) for w, stem in stems.items())
 
     def __call__(self, texts: list[str], together: int = 1 << 20) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit numbers; about ``together`` characters are split at a time."""
@@ -188,7 +212,7 @@ def pack_by_length(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
     power of two. Repeated rows are documents of their own, and so are rows
     without an id.
 
-    The tokenizer must never join characters across spaces or line feeds.
+    The tokenizer must never join characters across white space, or letters with punctuation.
     """
     chunks = saved(tokenized_chunks(docs, tokenizer_path, capacity, end_id), "token-chunks")
     histogram = {r["length"]: r["count"] for r in chunks.groupBy("length").count().collect()}  # ``capacity`` rows at most
