@@ -63,17 +63,18 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Add ``words`` to those known. Punctuation after a word of letters never changes the word's ids."""
-        stems = {w: w.rstrip(",.;:!?") for w in words}
-        letters = list({stem for stem in stems.values() if stem.isalpha()})
+        stems = [w.rstrip(",.;:!?") for w in words]
+        letters = [stem for stem in set(stems) if stem.isalpha()]
         ids = {}
         for start in range(0, len(letters), 1_000):
             some = letters[start : start + 1_000]
             ids.update(zip(some, self._encode_letters(some)))
-        rest = list({w[len(stem) :] if stem in ids else w for w, stem in stems.items()})
+        tails = [w[len(stem) :] if stem in ids else w for w, stem in zip(words, stems)]
+        rest = list(set(tails))
         others = dict(zip(rest, self._encode(rest)))
-        self.words.update((w, ids[stem] + others[w[len(stem) :]] if stem in ids else others[w]) for w, stem in stems.items())
+        self.words.update(zip(words, [ids.get(stem, b"") + others[tail] for stem, tail in zip(stems, tails)]))
 
-    def __call__(self, texts: list[str], together: int = 1 << 20) -> Iterator[bytes]:
+    def __call__(self, texts: list[str], together: int = 1 << 18) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit numbers; about ``together`` characters are split at a time."""
         start, size = 0, 0
         for end, text in enumerate(texts, 1):
@@ -83,8 +84,8 @@ class WordEncoder:
             if len(self.words) > self.max_words:
                 self.words = {"": b""}
             known, split = self.words, [t.replace("\n", " ").split(" ") for t in texts[start:end]]
-            self._learn(list({w for words in split for w in words if w not in known}))
-            yield from (b"".join([known[w] for w in words]) for words in split)
+            self._learn(list(set().union(*split).difference(known)))
+            yield from (b"".join(map(known.__getitem__, words)) for words in split)
             start, size = end, 0
 
 
