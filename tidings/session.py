@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -61,3 +61,17 @@ def materialize(df: DataFrame) -> DataFrame:
     if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_root(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, purpose: str, *measures: Column) -> DataFrame | tuple[DataFrame, Row]:
+    """Write ``df`` once as Parquet under the shared folder and read it from there.
+
+    Like :func:`materialize`, but computed in a single job and with a known size
+    for later joins. ``measures`` are aggregates over the rows, taken while they
+    are written and returned beside the table.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    seen = Observation() if measures else None
+    (df.observe(seen, *measures) if seen else df).write.parquet(path)
+    out = df.sparkSession.read.schema(df.schema).parquet(path)
+    return (out, Row(**seen.get)) if seen else out
