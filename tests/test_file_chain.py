@@ -1,6 +1,7 @@
 """The file jobs fed with each other's output, and streams over tables of several part files."""
 
 import datetime
+import os
 
 from tidings.functions.dates import parse_date_token
 from tidings.plans import collection
@@ -25,8 +26,7 @@ def test_from_landed_statuses_to_weights_through_files(spark, tmp_path):
     dictionaries = [str(tmp_path / n) for n in ("lemmas", "stops", "lexicon")]
     out = f"{tmp_path}/out"
     collection.search_period_keywords_job(spark, f"{tmp_path}/csv", *dictionaries, out)
-    written = spark.read.text(f"{out}/prepared/lines")
-    assert written.groupBy("file_name").count().count() == 2
+    assert {n for n in os.listdir(f"{out}/prepared/lines") if n[0] not in "._"} == {"alpha.csv", "beta.csv"}  # a text file each
     daily = spark.read.csv(f"{out}/sentiment", sep="\t").collect()
     assert sum(int(r[2]) for r in daily) == 4
     weights = {(r.file_name, r._c1): float(r._c2) for r in spark.read.csv(f"{out}/tfidf", sep="\t").collect()}

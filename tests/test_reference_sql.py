@@ -3,11 +3,12 @@
 import pytest
 from oracle import compare
 
-from tidings.plans import analysis, analysis_sql, collection, collection_sql, corpus, corpus_sql, staged, staged_sql
+from tidings.plans import analysis, analysis_sql, collection, collection_sql, combined, combined_sql, corpus, corpus_sql
+from tidings.plans import explained, explained_sql, staged, staged_sql
 from tidings.streaming import lines, statuses
 
-JOB_MODULES = (analysis, collection, corpus, staged, statuses, lines)
-SQL_MODULES = (analysis_sql, collection_sql, corpus_sql, staged_sql)
+JOB_MODULES = (analysis, collection, combined, corpus, explained, staged, statuses, lines)
+SQL_MODULES = (analysis_sql, collection_sql, combined_sql, corpus_sql, explained_sql, staged_sql)
 
 
 def _job(name):

@@ -53,15 +53,16 @@ def parse_date_token(token: Column | str) -> Column:
 def parse_post_time(text: Column | str, optional_utc_suffix: bool = True) -> Column:
     """The UTC instant written as ``yyyy-MM-dd HH:mm:ss``, optionally ending ``+00:00``.
 
-    The form in which this library writes timestamps to CSV, with
-    microseconds and a zone, is read too. Text that does not parse gives null.  The zone is fixed in the pattern,
-    so the result does not depend on the session time zone.
+    The form in which timestamps are written to CSV, with a ``T`` and a zone, is
+    read too, whatever its fraction of a second. Text that does not parse gives
+    null.  The zone is part of the text, so the result does not depend on the session time zone.
     """
     t = _col(text)
     if optional_utc_suffix:
         t = F.regexp_replace(t, r"\+00:00$", "")
     plain = F.try_to_timestamp(F.concat(t, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
-    return F.coalesce(plain, F.try_to_timestamp(_col(text), F.lit(TIMESTAMP_FORMAT)))
+    written = _col(text).rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z")
+    return F.coalesce(plain, F.when(written, _col(text).try_cast("timestamp")))
 
 
 def day_bucket(

@@ -99,14 +99,20 @@ def _mentioned(text: Column, keywords: list[Keyword], condition=None) -> Column:
     return F.flatten(F.transform(F.array(F.coalesce(F.lower(text), F.lit(""))), holds))
 
 
+def topics_named(text: Column | str, tracked: DataFrame | Keywords) -> Column:
+    """The topics with a ``track`` keyword that occurs in ``text``, sorted; none for null text."""
+    text = F.col(text) if isinstance(text, str) else text
+    found = _mentioned(text, as_keywords(tracked).rows("track"), lambda k: text.isNotNull())
+    return F.array_sort(F.array_distinct(found["topic"]))
+
+
 def match_topics(df: DataFrame, tracked: DataFrame | Keywords, text: str = "text") -> DataFrame:
     """One row per record and topic with a matching ``track`` keyword; adds ``topic``.
 
     A record naming both topics gives two rows; one matching several
     keywords of a topic gives one.
     """
-    found = _mentioned(F.col(text), as_keywords(tracked).rows("track"), lambda k: F.col(text).isNotNull())
-    return df.select("*", F.explode(F.array_sort(F.array_distinct(found["topic"]))).alias("topic"))
+    return df.select("*", F.explode(topics_named(text, tracked)).alias("topic"))
 
 
 def match_track_keywords(df: DataFrame, tracked: DataFrame | Keywords, text: str = "text") -> DataFrame:

@@ -335,7 +335,7 @@ def tfidf_by_bucket_job(spark: SparkSession, counts_path: str, output_dir: str,
     """
     counts = tf.read_term_counts(spark, counts_path, doc_type="int")
     if "file_name" in counts.columns:
-        weights = tfidf_by_bucket(counts.withColumn("file_name", F.col("file_name").cast("string")), n_docs)
+        weights = tfidf_by_bucket(counts, n_docs)
         tf.write_results(weights.select("file_name", "doc", "word", "tfidf"), output_dir, partition_by="file_name")
     else:
         weights = tfidf_by_bucket(counts.withColumn("file_name", F.lit("")), n_docs)

@@ -31,6 +31,7 @@ from tidings.plans import analysis as an
 from tidings.session import fresh_folder, materialize
 from tidings.sources import csv_posts as cp
 from tidings.sources import text_files as tf
+from tidings.sources.single_files import write_named_files
 from tidings.sources.tables import read_table, spread
 from tidings.streaming import sinks
 from tidings.streaming import statuses as status_stream
@@ -181,14 +182,14 @@ def run_append_posts_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def prepare_search_job(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
-    """Read search CSV files, write one dated-line text folder per file and return the profile.
+    """Read search CSV files, write one text file of dated lines for each and return the profile.
 
-    Writes ``<output_dir>/lines/file_name=<name>/`` text and ``<output_dir>/profile``
-    (tab-separated), replacing earlier output.
+    Writes ``<output_dir>/lines/<name>``, lines in the order of the CSV file, and
+    ``<output_dir>/profile`` (tab-separated), replacing earlier output.
     """
     raw = cp.read_raw_csv(spark, csv_path, cp.SEARCH).withColumn("row_no", F.monotonically_increasing_id())
     lines = prepared_search_lines(raw)
-    lines.select("file_name", "value").write.mode("overwrite").partitionBy("file_name").text(f"{output_dir}/lines")
+    write_named_files(lines, f"{output_dir}/lines", "file_name", F.col("value"), ["row_no"])
     profile = describe_search_rows(raw)
     tf.write_results(profile, f"{output_dir}/profile")
     return profile
@@ -196,8 +197,12 @@ def prepare_search_job(spark: SparkSession, csv_path: str, output_dir: str) -> D
 
 def prepare_stream_job(spark: SparkSession, csv_path: str, output_path: str) -> None:
     """Read the stream capture CSV and write its dated lines as text, replacing earlier output."""
+    tf.write_lines(_captured_csv_lines(spark, csv_path).select("value"), output_path)
+
+
+def _captured_csv_lines(spark: SparkSession, csv_path: str) -> DataFrame:
     raw = cp.read_raw_csv(spark, csv_path, cp.STREAM).withColumn("row_no", F.monotonically_increasing_id())
-    tf.write_lines(prepared_stream_lines(raw).select("value"), output_path)
+    return prepared_stream_lines(raw)
 
 
 def search_daily_sentiment_job(
@@ -224,7 +229,8 @@ def capture_daily_sentiment_job(
     spark: SparkSession, csv_path: str, lemma_path: str, stopwords_path: str, lexicon_path: str, output_dir: str
 ) -> None:
     """From a stream capture's CSV to daily sentiment; its lines count as one file, ``capture``."""
-    prepare_stream_job(spark, csv_path, f"{output_dir}/prepared/lines/file_name=capture")
+    lines = _captured_csv_lines(spark, csv_path).withColumn("file_name", F.lit("capture"))
+    write_named_files(lines, f"{output_dir}/prepared/lines", "file_name", F.col("value"), ["row_no"])
     an.analyze_posts_job(spark, f"{output_dir}/prepared/lines", lemma_path, stopwords_path, lexicon_path, output_dir)
 
 

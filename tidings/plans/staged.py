@@ -121,7 +121,7 @@ def staged_sentiment_job(
 ) -> DataFrame:
     """Run the older jobs from files: cleaned, lemmatized and stop-word lines, then label counts.
 
-    Writes ``cleaned``, ``lemmatized`` and ``stopwords_removed`` as text and
+    Writes ``cleaned``, ``lemmatized`` and, by ``file_name``, ``stopwords_removed`` as text and
     ``sentiment`` tab-separated under ``output_dir``, replacing earlier output.
     """
     lines = tf.read_text_lines(spark, input_path)
@@ -136,7 +136,7 @@ def staged_sentiment_job(
     lemmatized = pp.lemmatize(two_piece, vocab, "pieces", keys=["line_no"])
     tf.write_lines(lemmatized.select(F.array_join("pieces", " ").alias("line")), f"{out}/lemmatized")
     stops = stop_word_job(staged_preprocess(lines), dic.read_stopwords_file(spark, stopwords_path))
-    tf.write_lines(stops.select("line"), f"{out}/stopwords_removed")
+    tf.write_lines(stops.select("file_name", "line"), f"{out}/stopwords_removed", partition_by="file_name")
     counts = staged_sentiment(lines, vocab)
     tf.write_results(counts, f"{out}/sentiment")
     return counts

@@ -14,10 +14,11 @@ unquoted empty field as null, so null and '' stay distinct.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.functions.dates import TIMESTAMP_FORMAT, parse_post_time
+from tidings.sources.tables import read_with_folders
 
 SEARCH = "search"
 STREAM = "stream"
@@ -61,13 +62,9 @@ def read_raw_csv(spark: SparkSession, path: str, layout: str) -> DataFrame:
     convert large captures to Parquet once and analyse that.
     """
     t, a, x = LAYOUT_COLUMNS[layout]
-    raw = (
-        spark.read.schema(f"`{t}` string, `{a}` string, `{x}` string")
-        .options(**READ_OPTIONS)
-        .csv(path)
-    )
+    raw = read_with_folders(spark.read.options(**READ_OPTIONS), "csv", path, f"`{t}` string, `{a}` string, `{x}` string")
     # A dataset written by topic has a folder, and so a column, for each topic.
-    name = F.concat(F.col("topic").cast("string"), F.lit(".csv")) if "topic" in raw.columns else F.col("_metadata.file_name")
+    name = F.concat("topic", F.lit(".csv")) if "topic" in raw.columns else F.col("_metadata.file_name")
     raw = raw.withColumn("file_name", name).drop("topic")
     return drop_header_rows(raw, layout)
 
@@ -109,6 +106,12 @@ def read_posts_csv(spark: SparkSession, path: str, layout: str = SEARCH) -> Data
     return type_stream_rows(raw)
 
 
+def csv_line(*columns: str) -> Column:
+    """The columns as one line of CSV text, as :func:`append_posts_csv` writes them."""
+    per_file = ("header", "encoding", "multiLine")
+    return F.to_csv(F.struct(*columns), {k: v for k, v in WRITE_OPTIONS.items() if k not in per_file})
+
+
 def append_posts_csv(posts: DataFrame, path: str, partition_by: str | None = "topic") -> None:
     """Append posts to a CSV dataset (one folder per topic), never overwriting earlier appends."""
     writer = posts.write.mode("append").options(**WRITE_OPTIONS)

@@ -6,7 +6,7 @@ Each table is one Parquet dataset named ``<name>.parquet``; reading through
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 # Tables of collected posts and of the dictionaries the jobs apply.
 POST_TABLES = ("statuses", "search_rows", "stream_rows", "dated_lines", "corpus_lines")
@@ -46,6 +46,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+def read_with_folders(reader: DataFrameReader, kind: str, path: str, schema: str) -> DataFrame:
+    """Files of the declared ``schema``, with a string column for each level of ``column=value`` folders.
+
+    Left to guess, Spark takes folders named ``007`` and ``7`` for one number.
+    """
+    found = reader.schema(schema).format(kind).load(path)
+    folders = found.columns[len(schema.split(",")) :]
+    return reader.schema(", ".join([schema, *[f"`{c}` string" for c in folders]])).format(kind).load(path) if folders else found
+
+
 # A table that arrives in this many splits is large, and is never dealt anew.
 LARGE_TABLE_SPLITS = 64
 

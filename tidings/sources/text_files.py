@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.sources.single_files import write_named_files
+from tidings.sources.tables import read_with_folders
+
 # Tab-separated output without quoting, so values are written exactly.
 _TSV_OPTIONS = {
     "sep": "\t",
@@ -27,8 +30,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     written by ``file_name`` keep that name; others are named for their file.
     Only a line feed ends a line, so carriage returns in posts stay.
     """
-    df = spark.read.option("lineSep", "\n").text(path)
-    name = F.col("file_name").cast("string") if "file_name" in df.columns else F.col("_metadata.file_name")
+    df = read_with_folders(spark.read.option("lineSep", "\n"), "text", path, "value string")
+    name = F.col("file_name") if "file_name" in df.columns else F.col("_metadata.file_name")
     return df.select(F.monotonically_increasing_id().alias("line_no"), name.alias("file_name"), "value")
 
 
@@ -50,13 +53,9 @@ def list_corpus_files(spark: SparkSession, path: str) -> DataFrame:
     return files.filter(is_data_file("file_name"))
 
 
-def read_term_counts(spark: SparkSession, path: str, doc_type: str = "string") -> DataFrame:
-    """``(doc, word, n)`` from headerless tab-separated triples."""
-    return (
-        spark.read.schema(f"doc {doc_type}, word string, n bigint")
-        .options(**_TSV_OPTIONS)
-        .csv(path)
-    )
+def read_term_counts(spark: SparkSession, path: str, doc_type: str = "string", value: str = "n bigint") -> DataFrame:
+    """``(doc, word, n)`` from headerless tab-separated triples (or another ``value``), with ``file_name`` where they were written by it."""
+    return read_with_folders(spark.read.options(**_TSV_OPTIONS), "csv", path, f"doc {doc_type}, word string, {value}")
 
 
 def write_lines(df: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -86,10 +85,10 @@ def write_results(df: DataFrame, path: str, partition_by: str | None = None) ->
 
 
 def write_sorted_results(df: DataFrame, path: str, *order) -> None:
-    """Write one tab-separated file in the given order, replacing earlier output.
+    """Write one tab-separated file, in the given order, replacing earlier output.
 
-    Reading and range-partitioning are distributed; the sorted partitions
-    are then merged in order by a single writer task, which a single output
-    file requires.  Use :func:`write_results` when several files will do.
+    Rows are sorted in parallel; the one task that a single file needs only appends
+    the sorted parts. Use :func:`write_results` when several files will do.
     """
-    df.orderBy(*order).coalesce(1).write.mode("overwrite").options(**_TSV_OPTIONS).csv(path)
+    line = F.to_csv(F.struct(*df.columns), _TSV_OPTIONS)
+    write_named_files(df.withColumn("_name", F.lit("part-00000.csv")), path, "_name", line, order)
