@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from tidings.llm import contamination, packing, personal_data, quality
 
 
@@ -131,8 +133,7 @@ def test_near_copies_never_share_a_sequence(spark):
         words[draw.randrange(120)] = f"edit{i}"
         rows += [(i, " ".join(words), f"s{i}"), (100 + i, prose(draw, 120), f"t{i}")]
     docs = spark.createDataFrame([*rows, (200, None, "u"), (201, "", "v")], "doc_id bigint, text string, source string")
-    clustered = packing.with_clusters(docs)
-    found = packing.pack(clustered, capacity=2048, cluster=clustered["cluster"]).collect()
+    found = packing.pack(docs.withColumn("cluster", F.lit("x")), capacity=2048, copies=packing.near_copies(docs)).collect()
     assert len(found) == 26 and len({r.bin for r in found if r.doc_id < 100}) == 12
 
 

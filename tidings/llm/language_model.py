@@ -85,16 +85,14 @@ def pack_texts(docs: DataFrame, dishes: Dishes, ranges: int) -> DataFrame:
 
         task = TaskContext.get().partitionId()
         for block, rows in enumerate(_blocks(batches)):
-            texts = [tokens(t) for t in rows["text"]]
-            sizes = np.array([len(t) + 1 for t in texts], np.int32)
-            inside = np.ones(sizes.sum(), bool)
-            inside[np.cumsum(sizes) - 1] = False
             numbers = defaultdict(count(1).__next__)  # 0 is the end of a text, which also precedes the next one
-            word = np.zeros(len(inside), np.int64)
-            word[inside] = np.fromiter(map(numbers.__getitem__, chain.from_iterable(texts)), np.int64, len(word) - len(texts))
+            # Only one text at a time is held as words.
+            parts = [np.fromiter(chain(map(numbers.__getitem__, t), (0,)), np.int32, len(t) + 1) for t in map(tokens, rows["text"])]
+            sizes, word = np.array([len(p) for p in parts], np.int32), np.concatenate(parts)
+            del parts
             hashes = np.array([xxh64_intdigest(b" "), *map(xxh64_intdigest, numbers)], np.uint64)
             dish = np.array([dishes.end, *map(dishes.words.get, numbers, repeat(dishes.rare))], np.int64)[word]
-            pairs, cells = np.unique(np.append(0, word[:-1]) * dishes.size + dish, return_inverse=True)
+            pairs, cells = np.unique(np.append(np.int64(0), word[:-1]) * dishes.size + dish, return_inverse=True)
             n = np.bincount(cells, np.repeat(rows["learn"].to_numpy(np.int8), sizes), len(pairs)).astype(np.int32)
             before, dish = np.divmod(pairs, dishes.size)
             where = (hashes[before] % np.uint64(ranges)).astype(np.int64)

@@ -91,8 +91,8 @@ def word_count(text: str = "text") -> Column:
     return F.size(F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")) + 1
 
 
-def with_clusters(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
-    """``docs`` with the ``cluster`` of near copies that each text belongs to, null if it has none.
+def near_copies(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
+    """(print, cluster) of each text of ``docs`` that has near copies; ``print`` is the text's xxhash64.
 
     Texts link when their MinHash signatures agree in a band. Some links join
     texts that are less alike, which can only add conflicts.
@@ -118,12 +118,11 @@ def with_clusters(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     keyed = saved(docs.select(print_of.alias("print"), F.explode(bands("text")).alias("band")).distinct(), "text-bands")
     firsts = keyed.groupBy("band").agg(F.min("print").alias("first"), F.count("*").alias("n")).where("n > 1")
     links = keyed.join(saved(firsts, "shared-bands"), "band").select(F.col("first").alias("a"), F.col("print").alias("b"))
-    groups = connected_components(links).select(F.col("node").alias("_print"), F.col("component").alias("cluster"))
-    return docs.join(groups, print_of == F.col("_print"), "left").drop("_print")
+    return connected_components(links).select(F.col("node").alias("print"), F.col("component").alias("cluster"))
 
 
 def pack(
-    docs: DataFrame, capacity: int = 2048, length: Column | None = None, per_task: int = 50_000, cluster: Column | None = None
+    docs: DataFrame, capacity: int = 2048, length: Column | None = None, per_task: int = 50_000, copies: DataFrame | None = None
 ) -> DataFrame:
     """Pack ``docs`` (doc_id, text, source) into bins of ``capacity`` tokens.
 
@@ -131,8 +130,8 @@ def pack(
     length, bin and place in the bin. ``length`` counts a document's tokens; by
     default its words and an end mark. A null or empty text is its end mark; a
     null source is a source of its own; sources share bits when there are more
-    than 64, which can only add conflicts. ``cluster`` (bigint) names a document's
-    group of near copies; where it is null, only equal texts are copies. Documents are dealt to tasks of about
+    than 64, which can only add conflicts. ``copies``, as :func:`near_copies` returns
+    them, are kept apart as equal texts are. Documents are dealt to tasks of about
     ``per_task`` at random, which spreads sources and copies evenly, and each
     task packs its longest pieces first.
     """
@@ -140,8 +139,12 @@ def pack(
         F.col("doc_id").cast("bigint"),
         (word_count() if length is None else F.greatest(length, F.lit(1))).cast("bigint").alias("length"),
         F.pmod(F.xxhash64("source"), F.lit(SLOTS)).cast("int").alias("slot"),
-        F.coalesce(F.lit(None) if cluster is None else cluster, F.xxhash64("text")).alias("cluster"),
+        F.xxhash64("text").alias("cluster"),
     )
+    if copies is not None:  # joined to lengths, not to texts
+        groups = copies.select(F.col("print").alias("cluster"), F.col("cluster").alias("group"))
+        grouped = saved(narrow, "document-lengths").join(groups, "cluster", "left")
+        narrow = grouped.select("doc_id", "length", "slot", F.coalesce("group", "cluster").alias("cluster"))
     narrow = saved(narrow, "document-lengths")
     tasks = max(1, -(-narrow.count() // per_task))
     rest = F.when(F.col("length") % capacity == 0, capacity).otherwise(F.col("length") % capacity)
@@ -167,4 +170,5 @@ def pack(
 
 def run_packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 words."""
-    return pack(with_clusters(read_documents(spark, base_dir)), capacity=2048, cluster=F.col("cluster"))
+    docs = read_documents(spark, base_dir)
+    return pack(docs, capacity=2048, copies=near_copies(docs))

@@ -29,6 +29,7 @@ _IDENTIFIER = re.compile(r"(?<!\S)(?=\S*[0-9@])\S++")
 # Several groups of digits in a row, such as a phone number without its country.
 _GROUPS = re.compile(r"(?<!\S)\(?[0-9]{1,8}\)?(?:[\x20.-]{1,2}\(?[0-9]{1,8}\)?)+(?![^\s.,;:!?)\"'])")
 _WORD = re.compile(r"\w+", re.UNICODE)
+MAX_PATTERNS = 100_000  # sent to every task at once
 SPAN = "struct<kind: string, start: int, end: int>"
 MENTION = "struct<kind: string, start: int, end: int, pattern: string, value: string>"
 
@@ -189,34 +190,52 @@ def _count(spans: str, kind: str):
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
 
 
+def _masked(text: str, spans: list[dict]) -> str:
+    parts, done = [], 0
+    for start, end, kind in sorted((s["start"], s["end"], s["kind"]) for s in spans):
+        if start >= done:
+            parts += [text[done:start], f"<{kind}>"]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with each span of personal data replaced by its kind in angle brackets.
 
     Overlapping spans become one, named for the first. ``n_chars``, where there
-    is such a column, is the new length. Columns and their order stay.
+    is such a column, is the new length. Columns and their order stay, whatever
+    their names; a null text stays null.
+
+    Trusted patterns are sent to the tasks that read the texts, at most
+    ``MAX_PATTERNS`` together, so that no text is shuffled.
     """
-    found = find_personal_data(docs).where("size(spans) > 0").select(F.col("doc_id").alias("_id"), F.col("print").alias("_print"), "spans")
-    found = saved(found.dropDuplicates(["_id", "_print"]), "spans-to-redact")
+    patterns = saved(trusted_patterns(scan(docs)), "trusted-patterns")
+    groups = max(1, -(-patterns.count() // MAX_PATTERNS))
+    group = F.pmod(F.xxhash64("pattern"), F.lit(groups))
+    found = [_spans_after({r["pattern"]: r["kind"] for r in patterns.where(group == g).collect()}) for g in range(groups)]
 
     @F.pandas_udf("string")
     def mask(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([t if t is None else _masked(t, s) for t, s in zip(texts, spans)], dtype=object)
+
+    out = docs.withColumn("text", mask("text", F.concat(*[find("text") for find in found])))
+    if "n_chars" in docs.columns:
+        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return out
+
+
+def _spans_after(kinds: dict[str, str]):
+    """A function of a text column: its fixed forms, and what follows one of the patterns in ``kinds``."""
+
+    @F.pandas_udf(f"array<{SPAN}>")
+    def find(texts: pd.Series) -> pd.Series:
         out = []
-        for text, found in zip(texts, spans):
-            if text is not None and found is not None:
-                parts, done = [], 0
-                for start, end, kind in sorted((s["start"], s["end"], s["kind"]) for s in found):
-                    if start >= done:
-                        parts += [text[done:start], f"<{kind}>"]
-                    done = max(done, end)
-                text = "".join([*parts, text[done:]])
-            out.append(text)
+        for text in texts:
+            base = base_spans(text or "")
+            out.append(base + [(kinds[p], a, b) for kind, a, b, p, _ in mentions(text or "", base) if kind is None and p in kinds])
         return pd.Series(out, dtype=object)
 
-    printed = docs.withColumn("print", F.xxhash64("text"))
-    masked = printed.join(found, _same_text(printed, found), "left").withColumn("text", mask("text", "spans"))
-    if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return masked.select(docs.columns)
+    return find
 
 
 def run_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
