@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidings.functions.dates import dated_line_time
 from tidings.functions.text import flatten_newlines
 from tidings.operators.rows import broadcast_if_few
-from tidings.session import materialize
+from tidings.session import materialize, stored
 
 
 # ---------------------------------------------------------------- status records
@@ -232,12 +232,14 @@ def newest_per_group(df: DataFrame, group: str, n: int | Column, ts: str = "ts",
     Exactly n rows when the group has more, all timed rows otherwise; a null n
     is no cap.  A per-second histogram (small: bounded by the time span, not
     the row count) finds, per group, the oldest second to keep and, where only
-    a part of it fits, its oldest row.  Both read narrow columns; full rows
-    are read once, cut by these limits.
+    a part of it fits, its oldest row.  ``df`` is computed once and stored: these
+    steps read its narrow columns, and full rows are read once, cut by the limits.
     """
-    sec = F.unix_seconds(F.col(ts))
     cap = F.coalesce(n if isinstance(n, Column) else F.lit(n), F.lit(2**62))
-    hist = df.groupBy(group, sec.alias("_sec")).agg(F.count(F.lit(1)).alias("_cnt"), F.max(cap).alias("_n"))
+    columns = df.columns
+    df = stored(df.withColumn("_cap", cap), "posts-to-cap")
+    sec = F.unix_seconds(F.col(ts))
+    hist = df.groupBy(group, sec.alias("_sec")).agg(F.count(F.lit(1)).alias("_cnt"), F.max("_cap").alias("_n"))
     w = Window.partitionBy(group).orderBy(F.col("_sec").desc()).rowsBetween(Window.unboundedPreceding, -1)
     hist = materialize(hist.withColumn("_above", F.coalesce(F.sum("_cnt").over(w), F.lit(0))).filter(F.col("_above") < F.col("_n")))
 
@@ -255,7 +257,7 @@ def newest_per_group(df: DataFrame, group: str, n: int | Column, ts: str = "ts",
 
     limits = materialize(hist.groupBy(group).agg(F.min("_sec").alias("_from")).join(oldest, group, "left"))
     kept = (sec >= F.col("_from")) & (F.col("_oldest").isNull() | (age >= F.col("_oldest")))
-    return df.join(broadcast_if_few(limits), group).filter(kept).select(*df.columns)
+    return df.join(broadcast_if_few(limits), group).filter(kept).select(*columns)
 
 
 # ---------------------------------------------------------------- text preparation
