@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from tidings.llm import contamination, packing, personal_data, quality
+from tidings.llm import contamination, packing, personal_data, quality, simhash
 
 
 def prose(draw, words, of=4000):
@@ -164,3 +164,23 @@ def test_grouped_numbers_and_patterns_of_later_rounds_are_learnt(spark):
     assert masked[140] == "see office line <phone>."
     assert masked[141] == "see front desk <phone>"
     assert masked[142] == texts[142]
+
+
+def test_filters_with_odd_columns_and_no_labels(spark):
+    """Without labels nothing is judged; a column that happens to be named like a result keeps its values."""
+    rows = [(1, "some plain words here", "mine"), (2, None, "mine")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, score string")
+    nothing = quality.fit_quality(docs, spark.createDataFrame([], "doc_id bigint, quality int"))
+    assert {tuple(r) for r in quality.keep_good(docs, nothing).collect()} == set(rows)
+    labels = spark.createDataFrame([(1, 1)], "doc_id bigint, quality int")
+    assert [tuple(r) for r in quality.keep_good(docs, quality.fit_quality(docs, labels)).collect()] == rows[:1]
+    named = spark.createDataFrame([(1, "call +1 555 123 4567 now", "mine", "too")], "doc_id bigint, text string, print string, spans string")
+    assert [tuple(r) for r in personal_data.redact(named).collect()] == [(1, "call <phone> now", "mine", "too")]
+
+
+def test_a_repeated_id_with_another_text_stays(spark):
+    draw = random.Random(8)
+    copy, other = prose(draw, 60), prose(draw, 60)
+    docs = spark.createDataFrame([(1, copy), (2, copy), (2, other), (None, copy)], "doc_id bigint, text string")
+    kept = {tuple(r) for r in simhash.drop_near_duplicates(docs).collect()}
+    assert kept == {(1, copy), (2, other), (None, copy)}

@@ -14,7 +14,7 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm.tables import read_documents
@@ -122,8 +122,8 @@ def fit_quality(
     return NeighbourVote(rarity[:, None] * axes, placed, np.array([y for _, y in rows], float), min(neighbours, len(rows)))
 
 
-def with_quality(docs: DataFrame, model: NeighbourVote) -> DataFrame:
-    """``docs`` with a ``score`` from 0 to 1 of its whole ``text``, higher for better text.
+def quality_of(model: NeighbourVote, text: str = "text") -> Column:
+    """Score from 0 to 1 of a whole text, higher for better text.
 
     A null text or one without words has no neighbours and scores 0.
     """
@@ -132,7 +132,17 @@ def with_quality(docs: DataFrame, model: NeighbourVote) -> DataFrame:
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(model.score(texts.to_list()), dtype="float64")
 
-    return docs.withColumn("score", score.asNondeterministic()(F.col("text").cast("binary")))
+    return score.asNondeterministic()(F.col(text).cast("binary"))
+
+
+def with_quality(docs: DataFrame, model: NeighbourVote) -> DataFrame:
+    """``docs`` with a ``score`` of its ``text`` (see :func:`quality_of`), in place of any column of that name."""
+    return docs.withColumn("score", quality_of(model))
+
+
+def keep_good(docs: DataFrame, model: NeighbourVote, least: float = 0.5) -> DataFrame:
+    """The documents that score ``least`` or more; all of them if the model has seen no good document to compare with."""
+    return docs.where(quality_of(model) >= least) if model.labels.any() else docs
 
 
 def label_fold(doc_id: str = "doc_id"):

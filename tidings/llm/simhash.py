@@ -120,18 +120,18 @@ def link_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Fingerprint and near-duplicate group of each document of ``docs`` (doc_id, text).
 
-    Returns doc_id, fingerprint (signed 64-bit) and component_id, the smallest
-    id that a chain of links reaches. Documents link when their fingerprints
+    Returns doc_id, print (a hash of the text), fingerprint (signed 64-bit) and
+    component_id, the smallest id that a chain of links reaches. Documents link when their fingerprints
     differ by ``radius`` bits or fewer; those without words link to each other.
     Rows without an id are left out, other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
-    marks = saved(with_fingerprints(docs, shingle_words).select("doc_id", "fingerprint"), "fingerprints")
+    docs = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("print")).where("doc_id is not null")
+    marks = saved(with_fingerprints(docs, shingle_words).select("doc_id", "print", "fingerprint"), "fingerprints")
     prints = saved(marks.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
     groups = connected_components(link_fingerprints(prints, radius))
     named = prints.join(groups, prints["id"] == groups["node"], "left")
     named = saved(named.select("fingerprint", F.coalesce("component", "id").alias("component_id")), "named-fingerprints")
-    return marks.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marks.join(named, "fingerprint").select("doc_id", "print", "fingerprint", "component_id")
 
 
 def as_hex(fingerprint: str | Column) -> Column:
@@ -139,10 +139,14 @@ def as_hex(fingerprint: str | Column) -> Column:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and all rows without an id."""
+    """Keep the document with the smallest id of each near-duplicate group, and all rows without an id.
+
+    Where an id repeats with another text, each text is judged by itself. Exactly repeated rows are kept or dropped together.
+    """
     groups = near_duplicates(docs, shingle_words, radius)
-    dropped = saved(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_id"), F.col("print").alias("_print"))
+    dropped = saved(dropped.distinct(), "near-duplicates")
+    return docs.join(dropped, (docs["doc_id"] == dropped["_id"]) & (F.xxhash64(docs["text"]) == dropped["_print"]), "left_anti")
 
 
 def run_simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
