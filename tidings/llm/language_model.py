@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from tidings.llm.tables import read_documents, saved
 
 RANGE = 2_000_000  # rare words of texts that one task counts, about
-BLOCK = 16_000_000  # bytes of text in a block, and for each range of contexts, about
+BLOCK = 4_000_000  # bytes of text in a block, about
+CONTEXTS = 16_000_000  # bytes of text for each range of contexts, about
 CELLS = "cell int, n bigint"
 STRENGTH = 1.0
 DISCOUNT, RARE_DISCOUNT = 0.5, 0.75  # rare words are mostly new ones
@@ -351,7 +352,7 @@ def score_texts(docs: DataFrame, learn: Column, frequent: int = 8192, chains: in
     text = F.coalesce("text", F.lit("")).cast("binary")
     docs = docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", "text").alias("key"), F.coalesce(learn, F.lit(False)).alias("learn"))
     dishes = Dishes(frequent_words(docs, frequent))
-    ranges = max(1, -(-(docs.select(F.sum(F.length("text"))).first()[0] or 0) // BLOCK))
+    ranges = max(1, -(-(docs.select(F.sum(F.length("text"))).first()[0] or 0) // CONTEXTS))
     texts = pack_texts(docs, dishes, ranges)
     contexts = gather_contexts(texts, ranges, dishes.size)
     packed = pack_rare_words(docs, dishes)
