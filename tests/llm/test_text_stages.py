@@ -153,7 +153,7 @@ def test_rows_without_an_id_or_with_a_repeated_one_are_cleaned(spark):
     assert {r.text for r in kept.collect()} == {t for _, t in rows[2:]}
 
 
-def test_grouped_numbers_and_patterns_of_later_rounds_are_learnt(spark):
+def test_grouped_numbers_and_patterns_of_later_rounds_are_learnt(spark, monkeypatch):
     # Made-up phone numbers.
     texts = [f"see office line +1 555 010 {i:04}, thanks" for i in range(100)]
     shared = [f"555 020 {i:04}" for i in range(20)]
@@ -164,6 +164,8 @@ def test_grouped_numbers_and_patterns_of_later_rounds_are_learnt(spark):
     assert masked[140] == "see office line <phone>."
     assert masked[141] == "see front desk <phone>"
     assert masked[142] == texts[142]
+    monkeypatch.setattr(personal_data, "MAX_PATTERNS", 1)  # patterns sent in groups mask the same
+    assert {r.doc_id: r.text for r in personal_data.redact(docs).collect()} == masked
 
 
 def test_filters_with_odd_columns_and_no_labels(spark):

@@ -190,9 +190,15 @@ def _count(spans: str, kind: str):
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
 
 
-def _masked(text: str, spans: list[dict]) -> str:
+def spans_after(text: str, kinds: dict[str, str]) -> list[tuple[str, int, int]]:
+    """The fixed forms in ``text``, and what follows one of the patterns in ``kinds``."""
+    base = base_spans(text)
+    return base + [(kinds[p], a, b) for kind, a, b, p, _ in mentions(text, base) if kind is None and p in kinds]
+
+
+def _masked(text: str, spans: list[tuple[str, int, int]]) -> str:
     parts, done = [], 0
-    for start, end, kind in sorted((s["start"], s["end"], s["kind"]) for s in spans):
+    for start, end, kind in sorted((start, end, kind) for kind, start, end in spans):
         if start >= done:
             parts += [text[done:start], f"<{kind}>"]
         done = max(done, end)
@@ -206,34 +212,35 @@ def redact(docs: DataFrame) -> DataFrame:
     is such a column, is the new length. Columns and their order stay, whatever
     their names; a null text stays null.
 
-    Trusted patterns are sent to the tasks that read the texts, at most
-    ``MAX_PATTERNS`` together, so that no text is shuffled.
+    Trusted patterns are sent to the tasks that read the texts, so that no text
+    is shuffled. Beyond ``MAX_PATTERNS`` they are sent in groups, and
+    each further group reads the texts once more.
     """
     patterns = saved(trusted_patterns(scan(docs)), "trusted-patterns")
     groups = max(1, -(-patterns.count() // MAX_PATTERNS))
     group = F.pmod(F.xxhash64("pattern"), F.lit(groups))
-    found = [_spans_after({r["pattern"]: r["kind"] for r in patterns.where(group == g).collect()}) for g in range(groups)]
+    first, *others = ({r["pattern"]: r["kind"] for r in patterns.where(group == g).collect()} for g in range(groups))
 
     @F.pandas_udf("string")
-    def mask(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([t if t is None else _masked(t, s) for t, s in zip(texts, spans)], dtype=object)
+    def mask(texts: pd.Series, *more: pd.Series) -> pd.Series:
+        out = []
+        for i, text in enumerate(texts):
+            further = [(s["kind"], s["start"], s["end"]) for spans in more for s in spans[i]]
+            out.append(None if text is None else _masked(text, spans_after(text, first) + further))
+        return pd.Series(out, dtype=object)
 
-    out = docs.withColumn("text", mask("text", F.concat(*[find("text") for find in found])))
+    out = docs.withColumn("text", mask("text", *[_finder(kinds)("text") for kinds in others]))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out
 
 
-def _spans_after(kinds: dict[str, str]):
-    """A function of a text column: its fixed forms, and what follows one of the patterns in ``kinds``."""
+def _finder(kinds: dict[str, str]):
+    """:func:`spans_after` as a function of a text column."""
 
     @F.pandas_udf(f"array<{SPAN}>")
     def find(texts: pd.Series) -> pd.Series:
-        out = []
-        for text in texts:
-            base = base_spans(text or "")
-            out.append(base + [(kinds[p], a, b) for kind, a, b, p, _ in mentions(text or "", base) if kind is None and p in kinds])
-        return pd.Series(out, dtype=object)
+        return pd.Series([spans_after(t or "", kinds) for t in texts], dtype=object)
 
     return find
 
