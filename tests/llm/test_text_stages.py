@@ -91,6 +91,28 @@ def test_copies_with_other_punctuation_and_case_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(base + i, i) for base in (100, 200) for i in range(8)}
 
 
+def test_latent_axes_come_from_all_documents(spark):
+    import numpy as np
+
+    draw = random.Random(12)
+    words = [f"w{c}" for c in "abcdefghijkl"]
+    items = [(i, " ".join(draw.sample(words, 6))) for i in range(5)]
+    texts = [[draw.choice(words[draw.randrange(12) :]) for _ in range(draw.choice([3, 20, 60]))] for _ in range(9000)]
+    for i in range(0, 9000, 300):  # short enough for one passage
+        texts[i] = items[i % 7 % 5][1].split() + draw.sample(words, 4)
+    counts = np.array([[t.count(w) for w in words] for t in [*texts, *(text.split() for _, text in items)]], float)
+    documents = (counts[:9000] > 0).sum(0)
+    rarity = np.log((2 + documents.max()) / (1 + documents))
+    axes = np.linalg.eigh((counts * rarity).T @ (counts * rarity))[1][:, -3:]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    items = spark.createDataFrame(items, "item_id bigint, text string")
+    found = contamination.find_contamination(docs, items, cosine=-1.0, common=1.0, dimensions=3).where("doc_id % 300 = 0").collect()
+    assert len(found) >= 30
+    for r in found:
+        a, b = counts[r.doc_id] * rarity @ axes, counts[9000 + r.item_id] * rarity @ axes
+        assert abs(a @ b / np.linalg.norm(a) / np.linalg.norm(b) - r.cosine) < 1e-4
+
+
 def test_longest_common_subsequence():
     import numpy as np
 

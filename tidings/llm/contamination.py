@@ -36,7 +36,6 @@ def words_of(text: str | None) -> list[str]:
 class LatentIndex:
     """Benchmark items in the latent space; its size is set by the benchmark, not by the corpus."""
 
-    words: dict[str, int]  # of the items
     rarity: np.ndarray  # inverse document frequency over all documents
     axes: np.ndarray  # latent axes, one row a word
     item_ids: np.ndarray
@@ -53,72 +52,98 @@ def _ids(found: list[str], words: dict[str, int]) -> np.ndarray:
     return np.fromiter(map(words.get, found, repeat(-1)), np.int32, len(found))
 
 
-def _held(found: list[str], words: dict[str, int]) -> list[int]:
-    """The item words that a text holds, each once."""
-    return [words[w] for w in words.keys() & set(found)]
+def _held(ids: np.ndarray, words: int) -> np.ndarray:
+    """Whether a text holds each of the item words."""
+    held = np.zeros(words, bool)
+    held[ids[ids >= 0]] = True
+    return held
 
 
-def document_frequency(docs: DataFrame, words: dict[str, int]) -> np.ndarray:
-    """Number of documents that hold each of ``words``, over all documents."""
+def number_words(docs: DataFrame, words: dict[str, int]) -> DataFrame:
+    """(doc_id, ids): the texts as numbers of item words, -1 for other words; texts without item words are left out."""
+
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": [_ids(words_of(t), words) for t in batch["text"]]})
+            yield out[[bool((ids >= 0).any()) for ids in out["ids"]]]
+
+    return saved(docs.mapInPandas(number, "doc_id bigint, ids array<int>"), "numbered-words")
+
+
+def document_frequency(numbered: DataFrame, words: int) -> np.ndarray:
+    """Number of documents that hold each of the item words, over all documents."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(words) + 1, np.int64)
+        total = np.zeros(words, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                total[_held(words_of(text), words)] += 1
+            for ids in batch["ids"]:
+                total += _held(ids, words)
         held = np.flatnonzero(total)
         yield pd.DataFrame({"word": held, "n": total[held]})
 
-    counted = docs.select("text").mapInPandas(count, "word int, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    out = np.zeros(len(words), np.int64)
+    counted = numbered.select("ids").mapInPandas(count, "word int, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    out = np.zeros(words, np.int64)
     for row in counted.collect():
         out[row["word"]] = row["n"]
     return out
 
 
-def fit_axes(
-    docs: DataFrame, words: dict[str, int], rarity: np.ndarray, items: list[np.ndarray], size: int, sample: int
-) -> np.ndarray:
-    """Leading axes of the TF-IDF matrix of passages and items, by distributed randomised SVD.
+def _cut(texts: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The item words of ``texts`` and the number of the passage, ``size`` words long, that each stands in."""
+    lengths = np.array([len(t) for t in texts])
+    passages = -(-lengths // size)
+    place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    ids = np.concatenate(texts)
+    return ids[ids >= 0], (np.repeat(np.cumsum(passages) - passages, lengths) + place // size)[ids >= 0]
+
+
+def _product(ids: np.ndarray, passage: np.ndarray, weighted: np.ndarray, rows: int = 128) -> np.ndarray:
+    """The matrix of word counts by passage, transposed, times itself times ``weighted``."""
+    out = np.zeros(weighted.shape)
+    ends = np.searchsorted(passage, np.arange(0, passage.max(initial=0) + rows + 1, rows))
+    for start, end in zip(ends, ends[1:]):
+        if start < end:
+            held, column = np.unique(ids[start:end], return_inverse=True)
+            counts = np.bincount(passage[start:end] % rows * len(held) + column, minlength=rows * len(held))
+            counts = counts.reshape(rows, len(held)).astype(np.float32)
+            out[held] += counts.T @ (counts @ weighted[held])
+    return out
 
-    The matrix has the 64-word passages of about ``sample`` documents, drawn
-    by hash, and the items. Each step multiplies it in tasks with a thin matrix
-    and adds up the products, which are one row for each item word.
-    """
 
-    def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            cut = [_ids(words_of(t), words) for t in batch["text"]]
-            rows = [ids[s : s + 64] for ids in cut for s in range(0, len(ids), 64)]
-            yield pd.DataFrame({"ids": [r[r >= 0] for r in rows if (r >= 0).any()]})
-
-    every = max(1, docs.count() // sample)
-    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).select("text")
-    table = saved(drawn.mapInPandas(passages, "ids array<int>").repartition(8), "passages")
-    basis = np.random.default_rng(5).standard_normal((len(words), size + 10))
-
-    def product(rows, basis: np.ndarray) -> np.ndarray:
-        out = np.zeros_like(basis)
-        for start in range(0, len(rows), 1000):
-            block = rows[start : start + 1000]
-            sizes = np.array([len(r) for r in block])
-            ids = np.concatenate(block)
-            sums = np.add.reduceat(rarity[ids, None] * basis[ids], np.cumsum(sizes) - sizes)
-            order = np.argsort(ids, kind="stable")
-            held, first = np.unique(ids[order], return_index=True)
-            row = np.repeat(np.arange(len(block)), sizes)[order]
-            out[held] += rarity[held, None] * np.add.reduceat(sums[row], first)
-        return out
+def _add_up(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    total: dict[int, np.ndarray] = {}
+    for batch in parts:
+        for first, sums in zip(batch["first"], batch["sums"]):
+            total[first] = total.get(first, 0) + np.frombuffer(sums, np.float32).astype(np.float64)
+    yield pd.DataFrame({"first": list(total), "sums": [t.astype(np.float32).tobytes() for t in total.values()]})
+
 
+def fit_axes(numbered: DataFrame, rarity: np.ndarray, items: list[np.ndarray], size: int) -> np.ndarray:
+    """Leading axes of the TF-IDF matrix of passages and items, by distributed randomised SVD.
+
+    The matrix has the 64-word passages of all documents, and the items. Each
+    step multiplies it in tasks with a thin matrix. The products have one row
+    for each item word and are added up in the cluster, some words at a time.
+    """
+    basis = np.random.default_rng(5).standard_normal((len(rarity), size + 10))
     for _ in range(3):
+        weighted = (rarity[:, None] * basis).astype(np.float32)
 
-        def multiply(batches: Iterator[pd.DataFrame], basis=basis) -> Iterator[pd.DataFrame]:
-            yield pd.DataFrame({"part": [sum((product(list(b["ids"]), basis) for b in batches), np.zeros_like(basis)).tobytes()]})
+        def multiply(batches: Iterator[pd.DataFrame], weighted=weighted) -> Iterator[pd.DataFrame]:
+            total = np.zeros(weighted.shape)
+            for batch in batches:
+                for start in range(0, len(batch), 500):
+                    total += _product(*_cut(list(batch["ids"][start : start + 500]), 64), weighted)
+            first = np.arange(0, len(total), 512)
+            yield pd.DataFrame({"first": first, "sums": [total[f : f + 512].astype(np.float32).tobytes() for f in first]})
 
-        parts = table.mapInPandas(multiply, "part binary").collect()
-        total = product(items, basis) + sum(np.frombuffer(p["part"]).reshape(basis.shape) for p in parts)
-        basis, scale, _ = np.linalg.svd(total, full_matrices=False)
-    return basis[:, : min(size, int((scale > 1e-9).sum()) or 1)].astype(np.float32)
+        schema = "first int, sums binary"
+        parts = numbered.select("ids").mapInPandas(multiply, schema).repartition("first").mapInPandas(_add_up, schema)
+        total = _product(*_cut(items, max(map(len, items))), weighted)
+        for part in parts.collect():
+            total[part["first"] : part["first"] + 512] += np.frombuffer(part["sums"], np.float32).reshape(-1, total.shape[1])
+        basis, scale, _ = np.linalg.svd(rarity[:, None] * total, full_matrices=False)
+    return basis[:, : min(size, int((scale > 1e-6 * scale[0]).sum()) or 1)].astype(np.float32)
 
 
 def common_words(item: np.ndarray, passage: np.ndarray) -> int:
@@ -134,15 +159,11 @@ def common_words(item: np.ndarray, passage: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
-def _matches(text: str, index: LatentIndex, placed: np.ndarray, sizes: np.ndarray, least: dict) -> Iterator[tuple]:
+def _matches(ids: np.ndarray, index: LatentIndex, placed: np.ndarray, sizes: np.ndarray, least: dict) -> Iterator[tuple]:
     """(item, cosine, common) of the items that one document holds."""
-    found = words_of(text)
-    held = np.zeros(len(index.rarity), bool)
-    held[_held(found, index.words)] = True
-    possible = held[index.answers].mean(1) >= 0.5  # an item whose answer the text lacks is in none of its passages
+    possible = _held(ids, len(index.rarity))[index.answers].mean(1) >= 0.5  # an item whose answer the text lacks is in none of its passages
     if not possible.any():
         return
-    ids = _ids(found, index.words)
     known = ids >= 0
     safe = np.where(known, ids, 0)
     weighted = index.axes[safe] * (index.rarity[safe] * known)[:, None]
@@ -180,7 +201,6 @@ def find_contamination(
     common: float = 0.8,
     answer_words: int = 5,
     dimensions: int = 96,
-    sample: int = 4000,
 ) -> DataFrame:
     """(doc_id, item_id, cosine, common) for each document of ``docs`` that holds an item of ``benchmark``.
 
@@ -198,21 +218,22 @@ def find_contamination(
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         rows = [r for r in rows if words_of(r["text"])]
         if rows:
-            out = out.union(_search(docs, rows, {"cosine": cosine, "common": common}, answer_words, dimensions, sample))
+            out = out.union(_search(docs, rows, {"cosine": cosine, "common": common}, answer_words, dimensions))
     return out
 
 
-def _search(docs: DataFrame, rows: list, least: dict, answer_words: int, dimensions: int, sample: int) -> DataFrame:
+def _search(docs: DataFrame, rows: list, least: dict, answer_words: int, dimensions: int) -> DataFrame:
     words: dict[str, int] = {}
     for r in rows:
         for w in words_of(r["text"]):
             words.setdefault(w, len(words))
     item_words = [_ids(words_of(r["text"]), words) for r in rows]
-    frequency = document_frequency(docs, words)
+    numbered = number_words(docs, words)
+    frequency = document_frequency(numbered, len(words))
     rarity = np.log((2 + frequency.max()) / (1 + frequency)).astype(np.float32)
-    axes = fit_axes(docs, words, rarity, item_words, dimensions, sample)
+    axes = fit_axes(numbered, rarity, item_words, dimensions)
     answers = np.array([np.resize(w[np.argsort(-rarity[w], kind="stable")[:answer_words]], answer_words) for w in item_words])
-    index = LatentIndex(words, rarity, axes, np.array([r["item_id"] for r in rows]), item_words, answers)
+    index = LatentIndex(rarity, axes, np.array([r["item_id"] for r in rows]), item_words, answers)
     lengths = np.array([len(w) for w in item_words])
     # The longest passage length covers longer items in part; the word check then looks around it.
     sizes = np.array(WINDOWS)[np.minimum(np.searchsorted(np.array(WINDOWS) * 1.25, lengths), len(WINDOWS) - 1)]
@@ -223,12 +244,12 @@ def _search(docs: DataFrame, rows: list, least: dict, answer_words: int, dimensi
         for batch in batches:
             found = [
                 (doc_id, *match)
-                for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"])
-                for match in _matches(text, index, placed, sizes, least)
+                for doc_id, ids in zip(batch["doc_id"].astype("Int64"), batch["ids"])
+                for match in _matches(ids, index, placed, sizes, least)
             ]
             yield pd.DataFrame(found, columns=["doc_id", "item_id", "cosine", "common"]).astype({"doc_id": "Int64"})
 
-    return docs.mapInPandas(search, MATCH_SCHEMA)
+    return numbered.mapInPandas(search, MATCH_SCHEMA)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
