@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidings.functions.dates import parse_date_token
 from tidings.operators import preprocess as pp
 from tidings.operators import terms
-from tidings.operators.themes import centre_words, exploded, find_themes
+from tidings.operators.themes import find_themes
 from tidings.plans import analysis as an
 from tidings.session import stored
 from tidings.sources import dictionaries as dic
@@ -51,12 +51,12 @@ def post_themes(pre: DataFrame, k: int = 10) -> tuple[DataFrame, DataFrame]:
     file, and ``(file_name, theme, rank, word, weight)``. Lines without a vector are in theme 1.
     """
     lines, vectors = line_vectors(pre)
-    themes = find_themes(vectors, k)
-    named = themes.select(F.col("group").alias("file_name"), "id", (F.col("theme") + 1).alias("theme"))
+    themes, centres = find_themes(vectors, k)
+    number = (F.col("theme") + 1).cast("int").alias("theme")
+    named = themes.select(F.col("group").alias("file_name"), "id", number)
     placed = lines.join(named, ["file_name", "id"], "left").select("line_no", "file_name", F.coalesce("theme", F.lit(1)).alias("theme"))
-    centres = centre_words(exploded(vectors), themes, k)
-    weights = centres.select(F.col("group").alias("file_name"), "word", F.posexplode("c").alias("theme", "weight")).where("weight > 0")
-    heaviest = terms.top_k(weights.withColumn("theme", F.col("theme") + 1), 10, by=("file_name", "theme"), n="weight")
+    weights = centres.select(F.col("group").alias("file_name"), "word", number, F.col("c").alias("weight"))
+    heaviest = terms.top_k(weights, 10, by=("file_name", "theme"), n="weight")
     return placed, heaviest
 
 
