@@ -87,6 +87,29 @@ def test_earliest_similar_equals_all_pairs(spark, monkeypatch):
     assert got == brute_force_sources(sets) and len(got) > 100
 
 
+def test_earliest_similar_among_sets_of_all_sizes(spark):
+    rng = random.Random(4)
+    sets = [frozenset(rng.sample(range(900), rng.choice([5, 8, 9, 12, 20, 45, 60, 90, 200, 300]))) for _ in range(60)]
+    for _ in range(300):  # up to a quarter of the words of an earlier set are left out or new
+        words = rng.choice(sets)
+        changes = rng.randrange(1, len(words) // 4 + 2)
+        lost = rng.randrange(changes + 1)
+        sets.append(words - set(rng.sample(sorted(words), min(lost, len(words) - 1))) | set(rng.sample(range(900), changes - lost)))
+    sets = dict(enumerate(dict.fromkeys(sets)))
+    rows = spark.createDataFrame([(i, [f"w{x}" for x in w]) for i, w in sets.items()], "id bigint, words array<string>")
+    got = {r["id"]: (r["source"], r["similarity"]) for r in similar_sets.earliest_similar(rows).collect()}
+    assert got == brute_force_sources(sets) and len(got) > 100
+
+
+def test_sets_of_a_small_vocabulary_hardly_meet_by_chance(spark):
+    # However many sets draw on the same 300 words, few are compared unless they are alike.
+    rng = random.Random(5)
+    rows = [(i, [f"w{x}" for x in rng.sample(range(300), rng.randrange(10, 25))]) for i in range(3000)]
+    keyed = similar_sets._keyed(similar_sets._hashed(spark.createDataFrame(rows, "id bigint, words array<string>")), 0.8)
+    pairs = keyed.groupBy("key").count().selectExpr("sum(count * (count - 1) / 2)").first()[0]
+    assert pairs < len(rows)
+
+
 def test_copied_posts(spark):
     def post(status_id, minute, text, received=0):
         at = START + timedelta(minutes=minute)
