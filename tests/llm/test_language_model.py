@@ -61,6 +61,14 @@ def test_every_preceding_word_is_a_context(spark):
     assert found[6000] > found[6001] + 1
 
 
+def test_each_task_gathers_one_range_of_contexts(spark):
+    docs = table(spark)[1].selectExpr("doc_id", "cast(coalesce(text, '') as binary) text", "xxhash64(doc_id, text) key", "true learn")
+    dishes = lm.Dishes(lm.frequent_words(docs, 50))
+    contexts = lm.gather_contexts(lm.pack_texts(docs, dishes, 12), 12, dishes.size)
+    files = contexts.groupBy(F.input_file_name()).count().collect()  # a task writes one file
+    assert [r["count"] for r in files] == [1] * 12
+
+
 def test_seating_one_by_one_has_the_same_distribution():
     draw, n, pull = np.random.default_rng(1), 40, 2.0
     fast = lm.seat(np.full(20_000, n), np.full(20_000, pull), draw)

@@ -27,7 +27,8 @@ from tidings.llm.tables import read_documents, saved
 
 RANGE = 2_000_000  # rare words of texts that one task counts, about
 BLOCK = 4_000_000  # bytes of text in a block, about
-CONTEXTS = 16_000_000  # bytes of text for each range of contexts, about
+CONTEXTS = 8_000_000  # bytes of text for each range of contexts, about
+CODEC = "zstd"  # packed numbers take about half the disk that they take with Spark's default
 CELLS = "cell int, n bigint"
 STRENGTH = 1.0
 DISCOUNT, RARE_DISCOUNT = 0.5, 0.75  # rare words are mostly new ones
@@ -114,7 +115,7 @@ def pack_texts(docs: DataFrame, dishes: Dishes, ranges: int) -> DataFrame:
 
     schema = "block string, range int, contexts binary, widths binary, dishes binary, n binary"
     schema += ", doc_ids array<bigint>, keys binary, sizes binary, cells binary"
-    return saved(docs.select(F.col("doc_id").cast("bigint"), "key", "learn", "text").mapInPandas(cut, schema), "packed-texts")
+    return saved(docs.select(F.col("doc_id").cast("bigint"), "key", "learn", "text").mapInPandas(cut, schema), "packed-texts", CODEC)
 
 
 def gather_contexts(packed: DataFrame, ranges: int, size: int) -> DataFrame:
@@ -139,9 +140,10 @@ def gather_contexts(packed: DataFrame, ranges: int, size: int) -> DataFrame:
             yield whole(list(held))
 
     parts = packed.where("range is not null").select("range", "block", "contexts", "widths", "dishes", "n")
-    parts = parts.repartition(ranges, "range").sortWithinPartitions("range")
+    # By number, since hashes would send several ranges to one task, which holds all that it gets.
+    parts = parts.repartitionById(ranges, "range").sortWithinPartitions("range")
     schema = "range int, pairs binary, n binary, blocks array<string>, lengths array<int>, entries binary"
-    return saved(parts.mapInPandas(join, schema), "contexts")
+    return saved(parts.mapInPandas(join, schema), "contexts", CODEC)
 
 
 def pack_rare_words(docs: DataFrame, dishes: Dishes) -> DataFrame:
@@ -188,7 +190,7 @@ def pack_rare_words(docs: DataFrame, dishes: Dishes) -> DataFrame:
 
     schema = "range int, keys binary, learn binary, sizes binary, words binary"
     parts = docs.select("key", "learn", "text").mapInPandas(cut, schema)
-    return saved(parts.repartition(ranges, "range").sortWithinPartitions("range").mapInPandas(join, schema), "rare-words")
+    return saved(parts.repartitionById(ranges, "range").sortWithinPartitions("range").mapInPandas(join, schema), "rare-words", CODEC)
 
 
 def _counts(learn: bytes, sizes: bytes, words: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
