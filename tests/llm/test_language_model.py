@@ -69,6 +69,24 @@ def test_each_task_gathers_one_range_of_contexts(spark):
     assert [r["count"] for r in files] == [1] * 12
 
 
+def shuffled_rows(node):
+    """Rows that the shuffles of an executed plan wrote."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+        return shuffled_rows(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+    written = node.metrics().get("shuffleRecordsWritten")
+    children = node.children()
+    return (written.get().value() if written.isDefined() else 0) + sum(shuffled_rows(children.apply(i)) for i in range(children.size()))
+
+
+def test_tasks_exchange_blocks_rather_than_a_row_for_each_text(spark):
+    # A row for each text and range of words would grow with the square of the corpus.
+    rows, docs = table(spark)
+    scores = lm.score_texts(docs, F.col("doc_id") % 7 != 2, frequent=50, chains=2)
+    assert len(scores.collect()) == len(rows)
+    assert 0 < shuffled_rows(scores._jdf.queryExecution().executedPlan()) < len(rows) / 2
+
+
 def test_seating_one_by_one_has_the_same_distribution():
     draw, n, pull = np.random.default_rng(1), 40, 2.0
     fast = lm.seat(np.full(20_000, n), np.full(20_000, pull), draw)

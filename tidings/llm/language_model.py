@@ -4,16 +4,17 @@ Words are seated in restaurants, one for each preceding word; they share a
 parent, which backs off to a uniform base. The restaurants stay distributed by
 ranges of hashes of the preceding word, and only their numbers of tables are
 summed for the parent. They tell the frequent words apart and serve all others
-as one dish. A restaurant of its own splits that dish among the rare words,
-whose counts stay distributed too: they are packed by ranges of word hashes, and
-a text's share from each range is summed. Seatings are drawn by Gibbs sampling in
-several independent chains, and predictive probabilities are averaged.
+as one dish. A restaurant of its own splits that dish among the rare words. A
+word occurs as often as its restaurant has customers, since a word or an end mark
+follows each word. So its count, too, comes from where the restaurant is. Seatings
+are drawn by Gibbs sampling in several independent chains, and predictive
+probabilities are averaged.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, count, groupby, repeat
 from operator import itemgetter
 
@@ -25,7 +26,6 @@ from pyspark.sql import functions as F
 
 from tidings.llm.tables import read_documents, saved
 
-RANGE = 2_000_000  # rare words of texts that one task counts, about
 BLOCK = 4_000_000  # bytes of text in a block, about
 CONTEXTS = 8_000_000  # bytes of text for each range of contexts, about
 CODEC = "zstd"  # packed numbers take about half the disk that they take with Spark's default
@@ -58,6 +58,18 @@ def frequent_words(docs: DataFrame, size: int) -> list[bytes]:
     return [bytes(r["word"]) for r in top.collect()]
 
 
+def to_bytes(numbers: np.ndarray) -> bytes:
+    """The numbers' lowest bytes, then their next ones, and so on; the high bytes are much alike and compress to little."""
+    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+
+
+def from_bytes(parts: Iterable[bytes], kind: type) -> np.ndarray:
+    """The numbers of all ``parts``, each made by ``to_bytes``."""
+    size = np.dtype(kind).itemsize
+    places = np.concatenate([np.frombuffer(p, np.uint8).reshape(size, len(p) // size) for p in parts], axis=1)
+    return np.ascontiguousarray(places.T).view(kind).ravel()
+
+
 class Dishes:
     """Numbers words as dishes: frequent words, then all rare ones, then the end of a text."""
 
@@ -77,9 +89,9 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def pack_texts(docs: DataFrame, dishes: Dishes, ranges: int) -> DataFrame:
     """The texts in blocks, as numbers of the block's distinct pairs of a preceding word and a dish.
 
-    A block has a row for its texts (doc_ids, keys, sizes, cells and the dish of
-    each pair) and one for its pairs in each range of hashes of the preceding
-    word (contexts, widths, dishes, n). Pairs are numbered in the order of these rows.
+    A block has a row for its texts (doc_ids, sizes, cells) and one for its
+    pairs in each range of hashes of the preceding word (contexts, rare, widths,
+    dishes, n). Pairs are numbered in the order of these rows.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -93,8 +105,8 @@ def pack_texts(docs: DataFrame, dishes: Dishes, ranges: int) -> DataFrame:
             sizes, word = np.array([len(p) for p in parts], np.int32), np.concatenate(parts)
             del parts
             hashes = np.array([xxh64_intdigest(b" "), *map(xxh64_intdigest, numbers)], np.uint64)
-            dish = np.array([dishes.end, *map(dishes.words.get, numbers, repeat(dishes.rare))], np.int64)[word]
-            pairs, cells = np.unique(np.append(np.int64(0), word[:-1]) * dishes.size + dish, return_inverse=True)
+            served = np.array([dishes.end, *map(dishes.words.get, numbers, repeat(dishes.rare))], np.int64)
+            pairs, cells = np.unique(np.append(np.int64(0), word[:-1]) * dishes.size + served[word], return_inverse=True)
             n = np.bincount(cells, np.repeat(rows["learn"].to_numpy(np.int8), sizes), len(pairs)).astype(np.int32)
             before, dish = np.divmod(pairs, dishes.size)
             where = (hashes[before] % np.uint64(ranges)).astype(np.int64)
@@ -105,114 +117,65 @@ def pack_texts(docs: DataFrame, dishes: Dishes, ranges: int) -> DataFrame:
             name, out = f"{task}-{block}", []
             for part in np.split(order, np.flatnonzero(np.diff(where[order])) + 1):
                 held, widths = np.unique(before[part], return_counts=True)
-                columns = hashes[held], widths.astype(np.int32), dish[part], n[part]
-                out.append((name, int(where[part[0]]), *(c.tobytes() for c in columns), None, None, None, None))
+                columns = hashes[held], served[held] == dishes.rare, widths.astype(np.int32), dish[part], n[part]
+                out.append((name, int(where[part[0]]), *map(to_bytes, columns), None, None, None))
             ids = rows["doc_id"].astype("Int64").astype(object).where(rows["doc_id"].notna(), None).tolist()
-            whole = rows["key"].to_numpy(np.int64).tobytes(), sizes.tobytes(), place[cells].tobytes()
-            out.append((name, None, None, None, dish[order].tobytes(), None, ids, *whole))
-            table = pd.DataFrame(out, columns=["block", "range", "contexts", "widths", "dishes", "n", "doc_ids", "keys", "sizes", "cells"])
+            out.append((name, None, None, None, None, None, None, ids, to_bytes(sizes), to_bytes(place[cells])))
+            table = pd.DataFrame(out, columns=["block", "range", "contexts", "rare", "widths", "dishes", "n", "doc_ids", "sizes", "cells"])
             yield table.astype({"range": "Int32"})
 
-    schema = "block string, range int, contexts binary, widths binary, dishes binary, n binary"
-    schema += ", doc_ids array<bigint>, keys binary, sizes binary, cells binary"
-    return saved(docs.select(F.col("doc_id").cast("bigint"), "key", "learn", "text").mapInPandas(cut, schema), "packed-texts", CODEC)
+    schema = "block string, range int, contexts binary, rare binary, widths binary, dishes binary, n binary"
+    schema += ", doc_ids array<bigint>, sizes binary, cells binary"
+    return saved(docs.select(F.col("doc_id").cast("bigint"), "learn", "text").mapInPandas(cut, schema), "packed-texts", CODEC)
 
 
 def gather_contexts(packed: DataFrame, ranges: int, size: int) -> DataFrame:
     """The pairs of all blocks by range of contexts, each once with its number of occurrences.
 
-    ``blocks``, ``lengths`` and ``entries`` tell which pairs each block asked for.
+    ``rare`` tells which contexts are rare words; ``blocks``, ``lengths`` and
+    ``entries`` tell which pairs each block asked for.
     """
 
     def whole(rows: list[tuple]) -> pd.DataFrame:
         number, blocks, *columns = zip(*rows)
-        hashes, widths, dish, n = (np.frombuffer(b"".join(c), t) for c, t in zip(columns, (np.uint64, np.int32, np.int32, np.int32)))
-        context = np.repeat(np.unique(hashes, return_inverse=True)[1], widths)
+        hashes, is_rare, widths, dish, n = map(from_bytes, columns, (np.uint64, np.bool_, np.int32, np.int32, np.int32))
+        _, first, held = np.unique(hashes, return_index=True, return_inverse=True)
+        context = np.repeat(held, widths)
         pairs, entries = np.unique(context * size + dish, return_inverse=True)
         n = np.bincount(entries, n, len(pairs)).astype(np.int64)
-        lengths = [len(d) // 4 for d in columns[2]]
-        row = number[0], pairs.tobytes(), n.tobytes(), list(blocks), lengths, entries.astype(np.int32).tobytes()
-        return pd.DataFrame([row], columns=["range", "pairs", "n", "blocks", "lengths", "entries"])
+        lengths = [len(d) // 4 for d in columns[3]]
+        packed = map(to_bytes, (pairs, n, is_rare[first], entries.astype(np.int32)))
+        return pd.DataFrame([(number[0], list(blocks), lengths, *packed)], columns=["range", "blocks", "lengths", "pairs", "n", "rare", "entries"])
 
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
         for _, held in groupby(rows, key=itemgetter(0)):
             yield whole(list(held))
 
-    parts = packed.where("range is not null").select("range", "block", "contexts", "widths", "dishes", "n")
+    parts = packed.where("range is not null").select("range", "block", "contexts", "rare", "widths", "dishes", "n")
     # By number, since hashes would send several ranges to one task, which holds all that it gets.
     parts = parts.repartitionById(ranges, "range").sortWithinPartitions("range")
-    schema = "range int, pairs binary, n binary, blocks array<string>, lengths array<int>, entries binary"
+    schema = "range int, blocks array<string>, lengths array<int>, pairs binary, n binary, rare binary, entries binary"
     return saved(parts.mapInPandas(join, schema), "contexts", CODEC)
 
 
-def pack_rare_words(docs: DataFrame, dishes: Dishes) -> DataFrame:
-    """The rare words of all texts, one row for each range of word hashes.
+def word_counts(pairs: np.ndarray, n: np.ndarray, size: int) -> np.ndarray:
+    """How often each context's word occurs in the texts to learn from."""
+    return np.bincount(pairs // size, n).astype(np.int64)
 
-    A row lists the texts that hold such words (key, learn), how many each
-    holds, and the words' hashes.
-    """
-    total = docs.select(F.sum(F.length("text"))).first()[0] or 0
-    ranges = max(1, -(-total // (20 * RANGE)))  # about every third word of six bytes is rare
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from xxhash import xxh64_intdigest
-
-        for batch in batches:
-            rare = [[w for w in tokens(t) if w not in dishes.words] for t in batch["text"]]
-            owner = np.repeat(np.arange(len(rare)), [len(r) for r in rare])
-            words = np.fromiter((xxh64_intdigest(w) for r in rare for w in r), np.uint64, len(owner))
-            where = words % np.uint64(ranges)
-            order = np.argsort(where, kind="stable")
-            keys, learn = batch["key"].to_numpy(), batch["learn"].to_numpy(np.int8)
-            out = []
-            for part in np.split(order, np.flatnonzero(np.diff(where[order])) + 1):
-                if len(part):
-                    held, sizes = np.unique(owner[part], return_counts=True)
-                    columns = keys[held], learn[held], sizes.astype(np.int32), words[part]
-                    out.append((int(where[part[0]]), *(c.tobytes() for c in columns)))
-            yield pd.DataFrame(out, columns=["range", "keys", "learn", "sizes", "words"])
-
-    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[tuple] = []
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                if held and held[0][0] != row[0]:
-                    yield whole(held)
-                    held = []
-                held.append(row)
-        if held:
-            yield whole(held)
-
-    def whole(rows: list[tuple]) -> pd.DataFrame:
-        number, *columns = zip(*rows)
-        return pd.DataFrame([(number[0], *map(b"".join, columns))], columns=["range", "keys", "learn", "sizes", "words"])
-
-    schema = "range int, keys binary, learn binary, sizes binary, words binary"
-    parts = docs.select("key", "learn", "text").mapInPandas(cut, schema)
-    return saved(parts.repartitionById(ranges, "range").sortWithinPartitions("range").mapInPandas(join, schema), "rare-words", CODEC)
-
-
-def _counts(learn: bytes, sizes: bytes, words: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(times, which, sizes): times each distinct word occurs in texts to learn from, and each token's distinct word."""
-    sizes = np.frombuffer(sizes, np.int32)
-    learn = np.repeat(np.frombuffer(learn, np.int8), sizes)
-    distinct, which = np.unique(np.frombuffer(words, np.uint64), return_inverse=True)
-    return np.bincount(which, learn, len(distinct)).astype(np.int64), which, sizes
-
-
-def count_of_counts(packed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Each number of occurrences of a rare word, from 1, and how many words have it."""
+def count_of_counts(contexts: DataFrame, size: int) -> pd.DataFrame:
+    """Each number of occurrences (times), from 1, and how many rare and how many other words have it (rare, words)."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for learn, sizes, words in batch.itertuples(index=False):
-                times, words_with = np.unique(_counts(learn, sizes, words)[0], return_counts=True)
-                yield pd.DataFrame({"times": times, "words": words_with})
+            for pairs, n, rare in batch.itertuples(index=False):
+                counts = word_counts(from_bytes([pairs], np.int64), from_bytes([n], np.int64), size)
+                found = pd.DataFrame({"rare": from_bytes([rare], np.bool_), "times": counts})
+                yield found.groupby(["rare", "times"]).size().reset_index(name="words")
 
-    found = packed.select("learn", "sizes", "words").mapInPandas(count, "times bigint, words bigint").where("times > 0")
-    found = found.groupBy("times").agg(F.sum("words").alias("words")).orderBy("times").toPandas()
-    return found["times"].to_numpy(np.int64), found["words"].to_numpy(np.int64)
+    found = contexts.select("pairs", "n", "rare").mapInPandas(count, "rare boolean, times bigint, words bigint").where("times > 0")
+    return found.groupBy("rare", "times").agg(F.sum("words").alias("words")).orderBy("times").toPandas()
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, draw: np.random.Generator, discount: float = DISCOUNT) -> np.ndarray:
@@ -289,7 +252,7 @@ def sample_parents(contexts: DataFrame, size: int, chains: int, sweeps: int) ->
         def count_tables(batches: Iterator[pd.DataFrame], parents=parents) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for number, pairs, n in batch.itertuples(index=False):
-                    pairs, n = np.frombuffer(pairs, np.int64), np.frombuffer(n, np.int64)
+                    pairs, n = from_bytes([pairs], np.int64), from_bytes([n], np.int64)
                     for chain_no, chain_parents in enumerate(parents):
                         seated = Restaurants(pairs, n, size, [chain_no, number])
                         for parent in chain_parents:
@@ -315,18 +278,6 @@ def sum_cells(counted: DataFrame, size: int) -> np.ndarray:
     return out
 
 
-def count_dishes(contexts: DataFrame, size: int) -> np.ndarray:
-    """Tokens to learn from by dish."""
-
-    def count_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for pairs, n in batch.itertuples(index=False):
-                total = np.bincount(np.frombuffer(pairs, np.int64) % size, np.frombuffer(n, np.int64), size)
-                yield pd.DataFrame({"cell": np.arange(size), "n": total.astype(np.int64)})
-
-    return sum_cells(contexts.select("pairs", "n").mapInPandas(count_all, CELLS), size)
-
-
 def rare_predictions(times: np.ndarray, words: np.ndarray, distinct: int, sweeps: int, seed: int = 1) -> tuple[np.ndarray, float]:
     """Probability of a rare word by its number of occurrences, and of an unknown one, given that it is rare."""
     draw, tables = np.random.default_rng(seed), np.ones(len(times))
@@ -352,70 +303,48 @@ def score_texts(docs: DataFrame, learn: Column, frequent: int = 8192, chains: in
     word is a context of its own.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
-    docs = docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", "text").alias("key"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    docs = docs.select("doc_id", text.alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     dishes = Dishes(frequent_words(docs, frequent))
     ranges = max(1, -(-(docs.select(F.sum(F.length("text"))).first()[0] or 0) // CONTEXTS))
     texts = pack_texts(docs, dishes, ranges)
     contexts = gather_contexts(texts, ranges, dishes.size)
-    packed = pack_rare_words(docs, dishes)
-    times, words = count_of_counts(packed)
-    known = count_dishes(contexts, dishes.size)
-    train = int(known.sum())
-    known[dishes.rare] = 0
-    distinct = int((known > 0).sum() + words.sum())
+    counts = count_of_counts(contexts, dishes.size)
+    train, distinct = int((counts["times"] * counts["words"]).sum()), int(counts["words"].sum())
+    times, words = counts.loc[counts["rare"].astype(bool), ["times", "words"]].to_numpy(np.int64).T
     rare, unknown = rare_predictions(times, words, distinct, sweeps)
     parents = sample_parents(contexts, dishes.size, chains, sweeps)
-    smooth = np.log10(known + 1.0) - np.log10(train + distinct + 1.0)
-    smooth[dishes.rare] = 0  # added from the rare words' own counts
 
     def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for number, pairs, n, blocks, lengths, entries in batch.itertuples(index=False):
-                mean = mean_predictions(np.frombuffer(pairs, np.int64), np.frombuffer(n, np.int64), parents, burn_in, number)
-                logs = np.log10(mean).astype(np.float32)[np.frombuffer(entries, np.int32)]
-                parts = np.split(logs, np.cumsum(lengths)[:-1])
-                yield pd.DataFrame({"block": blocks, "range": number, "logs": [p.tobytes() for p in parts]})
+            for number, blocks, lengths, pairs, n, is_rare, entries in batch.itertuples(index=False):
+                pairs, n, entries = from_bytes([pairs], np.int64), from_bytes([n], np.int64), from_bytes([entries], np.int32)
+                logs = np.log10(mean_predictions(pairs, n, parents, burn_in, number)).astype(np.float32)
+                counts, is_rare, context = word_counts(pairs, n, dishes.size), from_bytes([is_rare], np.bool_), pairs // dishes.size
+                columns, cuts = {"logs": logs, "counts": counts[context], "rare": is_rare[context]}, np.cumsum(lengths)[:-1]
+                parts = {c: list(map(to_bytes, np.split(x[entries], cuts))) for c, x in columns.items()}
+                yield pd.DataFrame({"block": blocks, "range": number} | parts)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        by_count = np.log10(np.append(unknown, rare))
         for batch in batches:
-            for ids, keys, sizes, cells, dish, logs in batch.itertuples(index=False):
-                sizes, cells, dish = (np.frombuffer(c, np.int32) for c in (sizes, cells, dish))
-                logs = np.frombuffer(b"".join(logs), np.float32).astype(np.float64)
+            for ids, sizes, cells, logs, counts, is_rare in batch.itertuples(index=False):
+                sizes, cells = from_bytes([sizes], np.int32), from_bytes([cells], np.int32)
+                # The words and end marks that precede a text's tokens are, in another order, the tokens themselves.
+                logs, counts, is_rare = map(from_bytes, (logs, counts, is_rare), (np.float32, np.int64, np.bool_))
+                logs = logs.astype(np.float64)
+                logs[is_rare] += by_count[np.searchsorted(np.append(0, times), counts[is_rare])]  # their shares of the rare words' dish
+                smooth = np.log10(counts + 1.0) - np.log10(train + distinct + 1.0)
                 first = np.cumsum(sizes) - sizes
-                is_known, base, log = (np.add.reduceat(x[cells], first) for x in ((known > 0)[dish].astype(np.int64), smooth[dish], logs))
-                columns = {"doc_id": pd.array([None if pd.isna(i) else int(i) for i in ids], "Int64"), "key": np.frombuffer(keys, np.int64)}
-                yield pd.DataFrame(columns | {"n_tokens": sizes, "n_known": is_known, "base_score": base, "score": log})
-
-    def score_rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        by_count = np.append(np.log10(unknown), np.log10(rare))
-        for batch in batches:
-            for keys, learn, sizes, hashes in batch.itertuples(index=False):
-                n, which, sizes = _counts(learn, sizes, hashes)
-                place = np.where(n > 0, np.searchsorted(times, n) + 1, 0)
-                each = np.stack([n > 0, np.log10(n + 1.0) - np.log10(train + distinct + 1.0), by_count[place]])[:, which]
-                sums = np.add.reduceat(each, np.cumsum(sizes) - sizes, axis=1)
-                columns = {"key": np.frombuffer(keys, np.int64), "known": sums[0].astype(np.int64), "base": sums[1], "log": sums[2]}
-                yield pd.DataFrame(columns)
-
-    answers = contexts.mapInPandas(answer, "block string, range int, logs binary").groupBy("block")
-    answers = answers.agg(F.array_sort(F.collect_list(F.struct("range", "logs"))).alias("answers"))
-    asked = texts.where("range is null").select("block", "doc_ids", "keys", "sizes", "cells", "dishes").join(answers, "block")
-    frequent_part = asked.select("doc_ids", "keys", "sizes", "cells", "dishes", "answers.logs").mapInPandas(
-        score, "doc_id bigint, key bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-    )
-    frequent_part = saved(frequent_part, "frequent-scores")
-    # Equal rows share a key and have equal sums, which then count once for each of them.
-    copies = frequent_part.groupBy("key").agg(F.count("*").alias("copies"))
-    rare_part = packed.select("keys", "learn", "sizes", "words").mapInPandas(score_rare, "key bigint, known bigint, base double, log double")
-    rare_part = rare_part.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("known", "base", "log"))).join(copies, "key")
-    zero = F.lit(0.0)
-    return frequent_part.join(rare_part, "key", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce(F.col("known") / F.col("copies"), zero)).cast("bigint").alias("n_known"),
-        F.lit(train).cast("bigint").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce(F.col("base") / F.col("copies"), zero)).alias("base_score"),
-        (F.col("score") + F.coalesce(F.col("log") / F.col("copies"), zero)).alias("score"),
+                each = (counts > 0).astype(np.int64), smooth, logs
+                is_known, base, log = (np.add.reduceat(x[cells], first) for x in each)
+                columns = {"doc_id": pd.array([None if pd.isna(i) else int(i) for i in ids], "Int64"), "n_tokens": sizes, "n_known": is_known}
+                yield pd.DataFrame(columns | {"train_tokens": train, "base_score": base, "score": log})
+
+    answers = contexts.mapInPandas(answer, "block string, range int, logs binary, counts binary, rare binary").groupBy("block")
+    answers = answers.agg(F.array_sort(F.collect_list(F.struct("range", "logs", "counts", "rare"))).alias("answers"))
+    asked = texts.where("range is null").select("block", "doc_ids", "sizes", "cells").join(answers, "block")
+    return asked.select("doc_ids", "sizes", "cells", "answers.logs", "answers.counts", "answers.rare").mapInPandas(
+        score, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     )
 
 
